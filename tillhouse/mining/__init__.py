@@ -1 +1 @@
-"""Which products go together: in baskets, in the co-purchase network and under one identity."""
+"""What goes together: products in baskets, codes of one article, and warehouse notes."""

@@ -1,8 +1,8 @@
-"""Product mining on the warehouse snapshot or the raw export of a data folder."""
+"""Mining jobs on the warehouse snapshot or the raw export of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.mining import associations, centrality, identity
+from tillhouse.mining import associations, centrality, identity, notes
 from tillhouse.mining.baskets import Baskets
 from tillhouse.reports.inputs import purchases
 from tillhouse.sources.data_folder import DataFolder
@@ -29,5 +29,10 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(clean_invoice_lines(spark, data_dir))
 
 
+def warehouse_note_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes in the export's unclassified warehouse notes, as proposals for new adjustment types."""
+    return notes.note_themes(clean_invoice_lines(spark, data_dir))
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
     return Baskets.of(purchases(DataFolder(spark, data_dir)))

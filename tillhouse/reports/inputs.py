@@ -40,6 +40,13 @@ def known_purchases(warehouse: Tables, *fields: str) -> DataFrame:
     return lookup(dated, buyers, "customer_key", "left_semi", probe=bought)
 
 
+def aged_purchases(warehouse: Tables) -> DataFrame:
+    """Purchases on stored days, with their `age`: 0 on the calendar's last day."""
+    _, today = calendar_span(warehouse)
+    dated = with_calendar(purchases(warehouse), warehouse, "date")
+    return dated.withColumn("age", F.date_diff(F.lit(today), "date"))
+
+
 def of_known_customers(per_customer: DataFrame, warehouse: Tables) -> DataFrame:
     """Keep known customers in rows that are already reduced to a few per customer."""
     return per_customer.join(known_customers(warehouse), "customer_key", "left_semi")
