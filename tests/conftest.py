@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_data import write_empty_folder, write_odd_folder
 from tests.support import settings
 from tillhouse.operators import joins, running
 from tillhouse.session import build_session
@@ -42,6 +43,16 @@ def medium(sample_data) -> str:
     return str(sample_data / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    return write_odd_folder(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return write_empty_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -112,7 +112,9 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(type_), str(type_).lower()) for type_ in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(frame.collect(), expected.fetchall())
+        rows = expected.fetchall()
+        assert rows, "an empty result would prove nothing"
+        assert_same_rows(frame.collect(), rows)
 
 
 def plan_of(frame: DataFrame) -> str:

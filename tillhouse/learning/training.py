@@ -25,12 +25,13 @@ DECIMALS = 8
 def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     """Examples with an array of `features`, cached as vectors for an iterative fit.
 
-    MLlib's sampling and summing depend on how rows are laid out, so the layout is derived from
-    the rows alone: not from the input's files, its order or the size of the cluster.
+    MLlib's sampling and summing depend on how rows are laid out. So the layout is derived from the
+    other columns, which identify an example: not from the input's order or the cluster's size.
     """
+    identity = examples.drop("features").columns
     with materialized(examples) as rows:
         partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
-        laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+        laid_out = rows.repartition(partitions, *identity).sortWithinPartitions(*identity, "features")
         with cached(laid_out.withColumn("features", array_to_vector(F.col("features")))) as vectors:
             yield vectors
 
