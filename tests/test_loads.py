@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, raw_lines, rows_of
 from tillhouse import cli, schema
-from tillhouse.errors import ConstraintViolation, LoadRefused, MissingSetting, MissingSource
+from tillhouse.errors import ConstraintViolation, MissingSetting, MissingSource
 from tillhouse.plans import load, purge, queries, staged, summary
 from tillhouse.plans.drills import restart_drill
 from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS, STAR
@@ -145,10 +145,10 @@ def test_keeping_dimensions_twice_inserts_no_member(spark, small, tmp_path):
 
 def test_a_refusal_counts_its_reasons_and_writes_nothing(spark, store):
     raw = raw_lines(spark, {}, {"quantity": "x"}, {"invoice_date": "x"}, {"quantity": "x"})
-    with pytest.raises(LoadRefused) as refusal:
+    with pytest.raises(load.LoadRefused) as refusal:
         load.refresh(store, raw, strict=True)
-    assert refusal.value.reasons == {"invoice_date": 1, "quantity": 2}
-    assert (refusal.value.lines_read, refusal.value.first_rejected_row) == (4, 2)
+    assert refusal.value.lines == load.LineCounts(4, {"invoice_date": 1, "quantity": 2}, 2)
+    assert rows_of(refusal.value.rejected, "src_row") == [(2,), (3,), (4,)]
     assert not store.root.exists()
 
 
@@ -160,7 +160,6 @@ def test_a_constraint_violation_stops_the_publish(spark, store):
     assert {(found["rule"], found["column_name"]) for found in violation.value.findings} == {
         ("not_null", "description"),
         ("unique", "stock_code"),
-        ("unique", "sales_key"),
     }
     assert store.current().number == 1
 

@@ -58,10 +58,19 @@ def test_numbering_follows_code_points_whatever_the_partitioning(spark, as_if_la
     names = ["", "-1", "100", "99", "A", "a", 'q"\\', "é", "～", "😀", "\x00", "a\n"]
     rows = spark.createDataFrame([(name,) for name in names], "name string")
     for layout in (rows.coalesce(1), rows.repartition(5, "name")):
-        numbered = running.number_rows(layout, "key", ["name"], after=10)
+        slices = running.Slices.of(layout, [], ["name"])
+        numbered = running.number_rows(layout, "key", slices, after=10)
         assert rows_of(numbered, "key", "name") == list(enumerate(sorted(names), start=11))
 
 
+def test_the_plan_stays_small_with_thousands_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(running, "MAX_SLICE_ROWS", 50)
+    rows = spark.range(200_000)
+    slices = running.Slices.of(rows, [], ["id"])
+    assert len(slices.cuts) == 3999
+    assert plan_of(running.number_rows(rows, "n", slices)).count("CASE WHEN") < 40
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, as_if_large):
     measures = {"n": running.running_count()}
     result = running.accumulate(frame(spark, skewed_rows(1500)), ["key"], ["at"], measures)

@@ -33,20 +33,6 @@ class IncompleteWrite(TillhouseError):
     """A table that was read back does not hold the rows that were written to it."""
 
 
-class LoadRefused(TillhouseError):
-    """A strict load met lines that the warehouse cannot hold."""
-
-    def __init__(self, lines_read: int, reasons: Mapping[str, int], first_rejected_row: int):
-        self.lines_read = lines_read
-        self.reasons = dict(reasons)
-        self.lines_rejected = sum(reasons.values())
-        self.first_rejected_row = first_rejected_row
-        super().__init__(
-            f"{self.lines_rejected} of {lines_read} lines rejected, "
-            f"the first at row {first_rejected_row}: {self.reasons}"
-        )
-
-
 class ConstraintViolation(TillhouseError):
     """Rows break the warehouse's constraints, so they may not be published."""
 

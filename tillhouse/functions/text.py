@@ -30,11 +30,15 @@ MISSING_TOKENS = (
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
 
-def present(raw: Column) -> Column:
-    """The field unchanged, or null if it is exactly one of the missing-value tokens."""
-    return F.when(~raw.isin(*MISSING_TOKENS), raw)
+def present(column: str) -> Column:
+    """The named column unchanged, or null where it is exactly one of the missing-value tokens."""
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"CASE WHEN {column} NOT IN ({tokens}) THEN {column} END")
 
 
 def strip(text: Column) -> Column:
     """The text without surrounding white space; `trim` alone would remove only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Searching the white space list is slow, and needless where both ends are visible ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    is_bare = text.between("!", "~") & last_byte.between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))

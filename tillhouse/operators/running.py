@@ -11,9 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from tillhouse.operators.frames import computed_once
 
 MIN_SLICE_ROWS = 25_000
 MAX_SLICE_ROWS = 4_000_000
@@ -22,6 +27,7 @@ SAMPLES_PER_SLICE = 40
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -49,16 +55,89 @@ def running_max(value: Column, includes_row: bool = True) -> Running:
     return Running(value, F.max, F.greatest, includes_row)
 
 
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[str | Column],
-    after: int = 0,
-    row_count: int | None = None,
-) -> DataFrame:
-    """Add the numbers `after + 1`, `after + 2`... without gaps, in the given order."""
-    numbered = accumulate(rows, [], order, {name: running_count()}, row_count)
-    return numbered.withColumn(name, F.col(name) + after)
+@dataclass(frozen=True)
+class Slices:
+    """An order of rows within groups, and the positions at which it is cut, each as JSON."""
+
+    by: tuple[str, ...]
+    order: tuple[str | Column, ...]
+    position_type: StructType
+    cuts: tuple[str, ...]
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str | Column],
+        row_count: int | None = None,
+    ) -> Slices:
+        """Count the rows, unless `row_count` is given, and sample them for even cut points."""
+        row_count = rows.count() if row_count is None else row_count
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        slice_rows = min(max(row_count / cores, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+        count = min(math.ceil(row_count / slice_rows), MAX_SLICES)
+        positions = rows.select(_position([*by, *order]).alias(_POSITION))
+        cuts = _cut_points(positions, row_count, count) if count > 1 else ()
+        return cls(tuple(by), tuple(order), positions.schema[0].dataType, cuts)
+
+    def accumulate(
+        self, rows: DataFrame, measures: dict[str, Running], probe: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the measures; the result has one partition per slice, in order.
+
+        Slice totals are taken from `probe`, by default the rows. Pass the same rows as they were
+        before any costly step that left their group, order and measures alone.
+        """
+        window = Window.partitionBy(_SLICE, *self.by).orderBy(*self.order)
+        within = {
+            name: measure.aggregate(measure.value).over(_so_far(window, measure.includes_row))
+            for name, measure in measures.items()
+        }
+        sliced = self._sliced(rows).repartitionById(len(self.cuts) + 1, F.col(_SLICE))
+        if not self.cuts:
+            return sliced.withColumns(within).drop(_SLICE)
+
+        # One row per slice at most, so the broadcast is bounded by MAX_SLICES.
+        carried = self._carried(rows if probe is None else probe, measures)
+        continues = (F.col(_SLICE) == F.col("_into")) & self._is_in_group(F.col(_GROUP))
+        merged = {name: m.merge(F.col(name), F.col(f"_{name}")) for name, m in measures.items()}
+        return (
+            sliced.withColumns(within)
+            .join(F.broadcast(carried), continues, "left")
+            .withColumns(merged)
+            .select(*rows.columns, *measures)
+        )
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice by binary search, one bit per projection, all in generated code."""
+        search = rows.withColumns({_POSITION: _position([*self.by, *self.order]), _SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = _literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], self.position_type)
+            is_above = F.when(F.get(pivots, _SLICE) < F.col(_POSITION), 1).otherwise(0)
+            search = search.withColumn(_SLICE, 2 * F.col(_SLICE) + is_above)
+        return search.select(*rows.columns, computed_once(**{_SLICE: F.col(_SLICE)}))
+
+    def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
+        """For each slice, what the group that runs into it has accumulated in earlier slices."""
+        group_at_cut = F.get(_literal(self.cuts, self.position_type[: len(self.by)]), _SLICE)
+        totals = (
+            self._sliced(rows)
+            .where(self._is_in_group(group_at_cut))
+            .groupBy(_SLICE)
+            .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
+            .withColumn(_GROUP, group_at_cut)
+        )
+        window = _so_far(Window.partitionBy(_GROUP).orderBy(_SLICE), includes_row=True)
+        return totals.select(
+            _GROUP,
+            *(m.aggregate(name).over(window).alias(f"_{name}") for name, m in measures.items()),
+            (F.col(_SLICE) + 1).alias("_into"),
+        )
+
+    def _is_in_group(self, group: Column) -> Column:
+        matches = (F.col(name).eqNullSafe(group[f"_{i}"]) for i, name in enumerate(self.by))
+        return reduce(and_, matches, F.lit(True))
 
 
 def accumulate(
@@ -71,95 +150,41 @@ def accumulate(
     """Add running measures within each group of `by`, or over all rows if `by` is empty.
 
     `order` is ascending and should identify a row within its group; negate a number to descend.
-    The rows are shuffled once, but their group, order and measure columns are also read to count
-    (unless `row_count` is given), to sample and to sum up slices, so materialize costly input.
+    The rows are shuffled once, but their group, order and measure columns are also read to count,
+    to sample and to sum up slices, so materialize costly input.
     """
-    slices = _slice_count(rows, rows.count() if row_count is None else row_count)
-    group = F.struct(*by) if by else F.lit(0)
-    order = [F.col(column) if isinstance(column, str) else column for column in order]
-    position = F.struct(group.alias(_GROUP), *(c.alias(f"_{i}") for i, c in enumerate(order)))
-    cuts = _cut_points(rows, position, slices)
-    sliced = rows.withColumn(_SLICE, _cuts_below(position, cuts, slices.count))
-
-    window = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    within = sliced.repartitionById(slices.count, F.col(_SLICE)).withColumns(
-        {
-            name: measure.aggregate(measure.value).over(_so_far(window, measure.includes_row))
-            for name, measure in measures.items()
-        }
-    )
-    if slices.count == 1:
-        return within.drop(_SLICE)
-
-    # One row per slice at most, so the broadcast is bounded by MAX_SLICES.
-    carried = _carried(sliced.withColumn(_GROUP, group), cuts, measures)
-    merged = {
-        name: measure.merge(F.col(name), F.col(f"_{name}")) for name, measure in measures.items()
-    }
-    return (
-        within.withColumn(_GROUP, group)
-        .join(F.broadcast(carried), [_SLICE, _GROUP], "left")
-        .withColumns(merged)
-        .select(*(column for column in within.columns if column != _SLICE))
-    )
-
-
-@dataclass(frozen=True)
-class _Slices:
-    count: int
-    rows: int
-
-
-def _slice_count(rows: DataFrame, row_count: int) -> _Slices:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    slice_rows = min(max(row_count / cores, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return _Slices(min(max(math.ceil(row_count / slice_rows), 1), MAX_SLICES), row_count)
+    return Slices.of(rows, by, order, row_count).accumulate(rows, measures)
 
 
-def _cut_points(rows: DataFrame, position: Column, slices: _Slices) -> Column:
-    """A sorted array literal of the positions at which the slices but the last one end."""
-    positions = rows.select(position.alias("position"))
-    encoded = "[]"
-    if slices.count > 1:
-        fraction = min(slices.count * SAMPLES_PER_SLICE / slices.rows, 1.0)
-        sample = positions.sample(fraction, seed=0).agg(
-            F.sort_array(F.collect_list("position")).alias("sample")
-        )
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(slices.count - 1)),
-            lambda cut: F.get("sample", (cut / slices.count * F.size("sample")).cast("int")),
-        )
-        encoded = sample.select(F.to_json(F.array_compact(evenly_spaced))).first()[0]
-    array_type = f"array<{positions.schema['position'].dataType.simpleString()}>"
-    return F.sort_array(F.from_json(F.lit(encoded), array_type))
+def number_rows(
+    rows: DataFrame, name: str, slices: Slices, after: int = 0, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add the numbers `after + 1`, `after + 2`... without gaps, in the order of the slices."""
+    numbered = slices.accumulate(rows, {name: running_count()}, probe)
+    return numbered.withColumn(name, F.col(name) + after)
 
 
-def _cuts_below(position: Column, cuts: Column, slice_count: int) -> Column:
-    """Binary search for the number of cut points that sort before the position."""
-    steps = [1 << bit for bit in reversed(range(max(slice_count - 1, 1).bit_length()))]
+def _position(columns: Sequence[str | Column]) -> Column:
+    parts = (F.col(column) if isinstance(column, str) else column for column in columns)
+    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, found + step) < position, found + step).otherwise(found)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _cut_points(positions: DataFrame, row_count: int, slices: int) -> tuple[str, ...]:
+    """Evenly spaced values of a sample whose size depends only on the number of slices."""
+    # Sorted in the form that comes back from JSON, in case that is coarser than the original.
+    restored = F.from_json(F.to_json(_POSITION), positions.schema[0].dataType)
+    sample = positions.sample(min(slices * SAMPLES_PER_SLICE / row_count, 1.0), seed=0)
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(1), F.lit(slices - 1)),
+        lambda cut: F.to_json(F.get("sample", (cut / slices * F.size("sample")).cast("int"))),
+    )
+    ordered = sample.agg(F.sort_array(F.collect_list(restored)).alias("sample"))
+    return tuple(ordered.select(F.array_compact(evenly_spaced)).first()[0])
 
 
-def _carried(sliced: DataFrame, cuts: Column, measures: dict[str, Running]) -> DataFrame:
-    """For each slice, what the group that runs into it has accumulated in earlier slices."""
-    crosses_cut = F.col(_GROUP) == F.get(cuts, F.col(_SLICE))[_GROUP]
-    totals = (
-        sliced.where(crosses_cut)
-        .groupBy(_SLICE)
-        .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-        .withColumn(_GROUP, F.get(cuts, F.col(_SLICE))[_GROUP])
-    )
-    window = _so_far(Window.partitionBy(_GROUP).orderBy(_SLICE), includes_row=True)
-    return totals.select(
-        _GROUP,
-        *(m.aggregate(F.col(name)).over(window).alias(f"_{name}") for name, m in measures.items()),
-        (F.col(_SLICE) + 1).alias(_SLICE),
-    )
+def _literal(cuts: Sequence[str], position_type: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type))
 
 
-def _so_far(window, includes_row: bool):
+def _so_far(window: WindowSpec, includes_row: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1)

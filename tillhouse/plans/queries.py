@@ -132,7 +132,7 @@ def refresh_product_month_summary(
     draft = store.draft()
     with scratch.materialized(clean_lines(raw)) as lines:
         extend_dimensions(draft, [DIM_PRODUCT], lines)
-        sold = facts.sales_lines(lines, draft.read(DIM_PRODUCT))
+        sold = facts.sales_lines(lines, draft.base.read(DIM_PRODUCT))
         summary.apply_load(
             draft,
             load_id=f"release {draft.number}",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.quality.constraints import misfits
+from tillhouse.quality.constraints import lacks_value, misfits
 from tillhouse.schema import Table, Tables
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize, materialized
@@ -55,7 +55,7 @@ def judge_rows(staged: DataFrame, fact: Table, warehouse: Tables) -> DataFrame:
         flagged = lookup(flagged, members, dimension.key, probe=staged)
 
     faults = {
-        "null_value": [F.isnull(field.name) for field in fact.fields if field.required],
+        "null_value": [lacks_value(fact)],
         "out_of_domain": misfits(fact, staged).values(),
         "repeated_key": [F.isnotnull("copies")],
         "orphan": [F.isnull(f"in_{dimension.name}") for dimension in fact.dimensions],

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintViolation
 from tillhouse.functions.numbers import overflows, unit_sum
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.schema import DIMENSIONS, Table, Tables
-from tillhouse.session import run_together
 
 _CHECKED = ("table_name", "column_name")
 
@@ -56,6 +56,11 @@ def check_nulls(tables: Mapping[Table, DataFrame]) -> Verdict:
     return Verdict(union_all(counts(table, rows) for table, rows in tables.items()))
 
 
+def lacks_value(table: Table) -> Column:
+    """Whether a row is null in any required column."""
+    return F.expr(" OR ".join(f"{field.name} IS NULL" for field in table.fields if field.required))
+
+
 def misfits(table: Table, rows: DataFrame) -> dict[str, Column]:
     """Per column that could be too long or too large for the table, the test for that."""
     tests = {}
@@ -141,23 +146,58 @@ def check_orphans(facts: Mapping[Table, DataFrame], warehouse: Tables) -> Verdic
 def enforce_constraints(warehouse: Tables, new_facts: Mapping[Table, DataFrame]) -> None:
     """Raise `ConstraintViolation` unless the dimensions and the new fact rows pass all checks.
 
-    Fact rows of earlier loads are not read again: new keys start above theirs.
+    Fact rows of earlier loads are not read again: new keys start above theirs. The four reports
+    are computed only if a cheaper screening of everything at once has raised a doubt.
     """
     tables = {table: warehouse.read(table) for table in DIMENSIONS} | dict(new_facts)
-    checks = {
-        "not_null": lambda: check_nulls(tables).findings,
-        "domain": lambda: check_domains(tables).findings,
-        "unique": lambda: check_uniqueness(tables).findings,
-        "foreign_key": lambda: check_orphans(new_facts, warehouse).findings,
+    if _passes_screening(tables):
+        return
+    verdicts = {
+        "not_null": check_nulls(tables),
+        "domain": check_domains(tables),
+        "unique": check_uniqueness(tables),
+        "foreign_key": check_orphans(new_facts, warehouse),
     }
-    results = run_together(_session_of(tables), checks)
-    findings = [{"rule": rule} | row for rule, rows in results.items() for row in rows]
+    findings = [{"rule": rule} | row for rule, found in verdicts.items() for row in found.findings]
     if findings:
         raise ConstraintViolation(findings)
 
 
-def _session_of(tables: Mapping[Table, DataFrame]) -> SparkSession:
-    return next(iter(tables.values())).sparkSession
+def _passes_screening(tables: Mapping[Table, DataFrame]) -> bool:
+    """Test all constraints with one scan per table and one small shuffle; never a false pass.
+
+    Each row claims a bit for each of its own keys and demands one for each foreign key. Runs of
+    64 keys share a word, so dense keys shrink that much before the shuffle. A word is sound if
+    its claims all set different bits and these cover its demands.
+    """
+    claimed = F.coalesce(F.bit_or("claim"), F.lit(0))
+    words = union_all(_key_bits(*entry) for entry in tables.items()).groupBy("space", "word")
+    doubts = words.agg(
+        (
+            F.bool_or("is_unfit")
+            | (F.count("claim") > F.bit_count(claimed))
+            | (F.bit_or("demand").bitwiseOR(claimed) != claimed)
+        ).alias("doubt")
+    )
+    return doubts.where("doubt").count() == 0
+
+
+def _key_bits(table: Table, rows: DataFrame) -> DataFrame:
+    def entry(column: str, is_own: bool) -> Column:
+        key = f"xxhash64({column})" if table.types[column] == "string" else f"bigint({column})"
+        bit, none = f"shiftleft(1L, int({key} & 63))", "bigint(NULL)"
+        claim, demand = (bit, none) if is_own else (none, bit)
+        return F.expr(
+            f"struct(xxhash64('{column}') AS space, shiftright({key}, 6) AS word,"
+            f" {claim} AS claim, {demand} AS demand)"
+        )
+
+    own = [entry(column, True) for column in table.unique_columns]
+    foreign = [entry(dimension.key, False) for dimension in table.dimensions]
+    is_unfit = reduce(or_, misfits(table, rows).values(), lacks_value(table))
+    return rows.select(is_unfit.alias("is_unfit"), F.array(*own, *foreign).alias("keys")).select(
+        "is_unfit", F.inline_outer("keys")
+    )
 
 
 def _label(table: Table, column: str) -> list[Column]:
@@ -170,7 +210,7 @@ def _per_column(table: Table, rows: DataFrame, figures: Mapping[str, list[Column
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def _grouped_by_column(values: DataFrame, keys: list[tuple[Table, str]]):
+def _grouped_by_column(values: DataFrame, keys: list[tuple[Table, str]]) -> GroupedData:
     """Group by checked column, adding a blank row to each so that clean columns appear too."""
     labels = [dict(zip(_CHECKED, (table.name, column))) for table, column in keys]
     blanks = literal_rows(values.sparkSession, "table_name string, column_name string", labels)

@@ -72,7 +72,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .unpivot([], None, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("copies"))
-        .withColumn("value", present(value))
+        .withColumn("value", present("value"))
     )
     labels = ({"column_name": name} for name in RAW_FIELDS)
     blanks = literal_rows(raw.sparkSession, "column_name string", labels)

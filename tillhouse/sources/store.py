@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Container, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentPublish, require_settings
@@ -123,10 +123,14 @@ class Draft(Release):
         super().__init__(base.store, base.number + 1, dict(base.folders), dict(base.notes))
         self.base = base
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows in the table's columns, types and layout, and return them as written."""
+    def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> DataFrame:
+        """Add rows in the table's columns, types and layout, and return them as written.
+
+        A monthly table is first rebalanced, which splits busy months over many tasks and merges
+        quiet ones. Turn that off for rows whose partitions are even and span few months each.
+        """
         root, write = self.store.table_folder(table), f"write={uuid.uuid4().hex}"
-        _writer(conform(rows, table), table).parquet((root / write).path)
+        _writer(conform(rows, table), table, rebalance).parquet((root / write).path)
         folders = _data_folders(root, write, table)
         self.folders[table.name] = self.folders_of(table) + folders
         return self._scan(table, folders).select(*table.columns)
@@ -171,16 +175,12 @@ def months_in(rows: DataFrame, table: Table) -> set[int]:
     return {month for (month,) in rows.select(month_of_row(table)).distinct().collect()}
 
 
-def _writer(rows: DataFrame, table: Table):
+def _writer(rows: DataFrame, table: Table, rebalance: bool) -> DataFrameWriter:
     if not table.layout:
         return rows.write
-    # Rebalancing splits busy months over many tasks and merges quiet ones, so files come out
-    # evenly sized however the rows were partitioned before.
-    arranged = (
-        rows.withColumn(MONTH, month_of_row(table))
-        .hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, *table.layout.sorted_by)
-    )
+    dated = rows.withColumn(MONTH, month_of_row(table))
+    balanced = dated.hint("rebalance", MONTH) if rebalance else dated
+    arranged = balanced.sortWithinPartitions(MONTH, *table.layout.sorted_by)
     filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.layout.bloom_filters}
     return (
         arranged.write.partitionBy(MONTH)

@@ -60,22 +60,13 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     """All lines with their cleaned fields, `total_amount` and `reason`.
 
     `reason` is null on accepted lines. Elsewhere it names the first field that does not fit, and
-    the struct `raw` keeps the eight fields as they came. A `reason` that the source has already
+    the array `raw` keeps the eight fields as they came. A `reason` that the source has already
     given a line stands.
     """
-    return _judged(raw).withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw")))
-
-
-def acceptable_raw_lines(raw: DataFrame) -> DataFrame:
-    """The lines that would be accepted, still raw: what to send again after a refused load."""
-    return _judged(raw).where(F.isnull("reason")).select("src_row", "raw.*")
-
-
-def _judged(raw: DataFrame) -> DataFrame:
     others = [column for column in raw.columns if column not in (*RAW_FIELDS, "reason")]
     earlier_fault = ["reason"] if "reason" in raw.columns else []
-    given = raw.withColumn("raw", F.struct(*RAW_FIELDS)).withColumns(
-        {name: present(F.col(name)) for name in RAW_FIELDS}
+    given = raw.withColumn("raw", F.array(*RAW_FIELDS)).withColumns(
+        {name: present(name) for name in RAW_FIELDS}
     )
     stripped = given.withColumns(
         {name: strip(F.col(name)) for name in RAW_FIELDS if name != "invoice_no"}
@@ -108,7 +99,8 @@ def _judged(raw: DataFrame) -> DataFrame:
             reason=F.coalesce(*earlier_fault, _first_fault()),
         ),
     )
-    return judged.select(*others, *CLEAN_FIELDS, "total_amount", "reason", "raw")
+    kept_raw = F.when(F.isnotnull("reason"), F.col("raw")).alias("raw")
+    return judged.select(*others, *CLEAN_FIELDS, "total_amount", "reason", kept_raw)
 
 
 def _first_fault() -> Column:
@@ -135,7 +127,8 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The other lines, with their raw fields and the reason."""
     faulty = parsed.where(F.isnotnull("reason")).drop(*CLEAN_FIELDS, "total_amount")
-    return faulty.select("*", "raw.*").drop("raw")
+    fields = {name: F.get("raw", index) for index, name in enumerate(RAW_FIELDS)}
+    return faulty.withColumns(fields).drop("raw")
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
@@ -159,7 +152,8 @@ def explain_timestamps(raw: DataFrame) -> DataFrame:
     )
     swappable = (F.dayofmonth(moment) <= 12) & (F.dayofmonth(moment) != F.month(moment))
     return (
-        raw.select("src_row", strip(present(F.col("invoice_date"))).alias("text"))
+        raw.select("src_row", present("invoice_date").alias("text"))
+        .withColumn("text", strip(text))
         .withColumn("invoice_ts", read_timestamp(text))
         .withColumn("date_form", form)
         .withColumn("is_ambiguous", (F.col("date_form") == MONTH_FIRST) & swappable)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
-from tillhouse.operators.running import number_rows
+from tillhouse.operators.running import Slices, number_rows
 from tillhouse.schema import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_TIME, Table
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import cached
@@ -62,8 +62,8 @@ def insert_absent(draft: Draft, dimension: Table, offered: DataFrame) -> int:
 def _with_keys(new: DataFrame, count: int, draft: Draft, dimension: Table) -> DataFrame:
     if dimension not in _KEY_ORDER:
         return new
-    after = highest_key(draft, dimension)
-    return number_rows(new, dimension.key, [_KEY_ORDER[dimension]], after, row_count=count)
+    slices = Slices.of(new, [], [_KEY_ORDER[dimension]], count)
+    return number_rows(new, dimension.key, slices, after=highest_key(draft, dimension))
 
 
 def upsert_products(draft: Draft, lines: DataFrame) -> None:

@@ -15,7 +15,7 @@ from tillhouse.functions import rules
 from tillhouse.functions.calendar import date_key
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import number_rows
+from tillhouse.operators.running import Slices, number_rows
 from tillhouse.schema import (
     AMOUNT,
     DIM_COUNTRY,
@@ -33,6 +33,7 @@ from tillhouse.schema import (
     Tables,
 )
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import Draft
 
 # What a reader wants to see of each dimension beside a fact row.
 _DESCRIBED_BY = {
@@ -44,18 +45,19 @@ _DESCRIBED_BY = {
 }
 
 
-def sales_lines(lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
+def sales_lines(lines: DataFrame, stored_products: DataFrame | None = None) -> DataFrame:
     """Priced lines of physical products, returns included.
 
-    Any code but a service code is physical. Where flags may have been changed by hand, pass a
-    product dimension that covers the lines, and its flags decide instead.
+    Any code but a service code is physical, unless `stored_products` flags it otherwise.
     """
-    if products is None:
-        sold = lines.where(rules.is_sale())
-    else:
+    priced, is_physical = lines.where(rules.is_priced()), ~rules.is_service()
+    if stored_products is not None:
+        by_hand = stored_products.where(F.col("is_physical") != is_physical)
         # Written out so that their small size is known, and the lines need no shuffle.
-        services = materialize(products.where(~F.col("is_physical")).select("stock_code"))
-        sold = lookup(lines.where(rules.is_priced()), services, "stock_code", "left_anti")
+        overrides = materialize(by_hand.select("stock_code", "is_physical"))
+        priced = lookup(priced, overrides, "stock_code")
+        is_physical = F.coalesce("is_physical", is_physical)
+    sold = priced.where(is_physical).drop("is_physical")
     return _in_cents(sold).withColumn("is_cancelled", rules.is_cancellation())
 
 
@@ -75,10 +77,10 @@ def adjustment_lines(lines: DataFrame) -> DataFrame:
     return adjusted.withColumn("adjustment_type", rules.adjustment_type())
 
 
-def route(lines: DataFrame, fact: Table, products: DataFrame | None = None) -> DataFrame:
-    """The lines that one fact takes; `products` is as in `sales_lines`."""
+def route(lines: DataFrame, fact: Table, stored_products: DataFrame | None = None) -> DataFrame:
+    """The lines that one fact takes; `stored_products` is as in `sales_lines`."""
     if fact == FACT_SALES:
-        return sales_lines(lines, products)
+        return sales_lines(lines, stored_products)
     return {FACT_FEES: fee_lines, FACT_ADJUSTMENTS: adjustment_lines}[fact](lines)
 
 
@@ -98,32 +100,37 @@ def _in_cents(lines: DataFrame) -> DataFrame:
 
 
 def with_surrogate_keys(
-    lines: DataFrame,
-    warehouse: Tables,
-    dimensions: Iterable[Table] = KEYED_DIMENSIONS,
-    probe: DataFrame | None = None,
+    lines: DataFrame, warehouse: Tables, dimensions: Iterable[Table] = KEYED_DIMENSIONS
 ) -> DataFrame:
     """Add the lines' dimension keys, null for unknown members, and the product's `is_physical`.
 
-    Date and time keys are computed, not looked up. `probe` is as in `lookup`.
+    Date and time keys are computed, not looked up.
     """
-    moment = F.col("invoice_ts")
-    keyed = lines.withColumns({"date_key": date_key(moment), "time_key": F.hour(moment)})
+    keyed = lines
     for dimension in dimensions:
         if dimension.natural_key:
             flags = ["is_physical"] if dimension == DIM_PRODUCT else []
             keys = warehouse.read(dimension).select(*dimension.unique_columns, *flags)
-            keyed = lookup(
-                keyed, keys, dimension.natural_key, probe=lines if probe is None else probe
-            )
-    return keyed
+            keyed = lookup(keyed, keys, dimension.natural_key, probe=lines)
+    moment = F.col("invoice_ts")
+    return keyed.withColumns({"date_key": date_key(moment), "time_key": F.hour(moment)})
 
 
-def fact_rows(routed: DataFrame, fact: Table, warehouse: Tables, after: int = 0) -> DataFrame:
-    """Routed lines as rows of their fact, numbered in file order from `after + 1`."""
-    numbered = number_rows(routed, fact.key, ["src_row"], after)
-    keyed = with_surrogate_keys(numbered, warehouse, fact.dimensions, probe=routed)
-    return keyed.select(*fact.columns)
+def file_order(lines: DataFrame) -> Slices:
+    """The lines' order in the file, cut into slices that serve for numbering all three facts."""
+    return Slices.of(lines, [], ["src_row"])
+
+
+def append_fact(
+    draft: Draft, fact: Table, routed: DataFrame, order: Slices, after: int = 0
+) -> DataFrame:
+    """Key routed lines, number them in `file_order` from `after + 1`, and write them.
+
+    Numbering comes last, and its slices are written as they are: exports run roughly in time
+    order, so a slice touches few months. With broadcast dimensions that is the only shuffle.
+    """
+    keyed = with_surrogate_keys(routed, draft, fact.dimensions)
+    return draft.append(fact, number_rows(keyed, fact.key, order, after, routed), rebalance=False)
 
 
 def kind_of(fact: Table) -> Column:
@@ -141,16 +148,12 @@ def ledger(facts: Mapping[Table, DataFrame], *extra: str) -> DataFrame:
 
 def described_ledger(warehouse: Tables) -> DataFrame:
     """All fact rows, with their dimension keys replaced by what those stand for."""
-
-    def described(fact: Table) -> DataFrame:
-        rows = stored = warehouse.read(fact)
-        for dimension in fact.dimensions:
-            labels = warehouse.read(dimension).select(dimension.key, *_DESCRIBED_BY[dimension])
-            rows = lookup(rows, labels, dimension.key, probe=stored)
-        return _labelled(rows, fact)
-
+    rows = stored = ledger({fact: warehouse.read(fact) for fact in FACTS})
+    for dimension, columns in _DESCRIBED_BY.items():
+        labels = warehouse.read(dimension).select(dimension.key, *columns)
+        rows = lookup(rows, labels, dimension.key, probe=stored)
     attributes = [column for columns in _DESCRIBED_BY.values() for column in columns]
-    return union_all(map(described, FACTS)).select(
+    return rows.select(
         "fact_table",
         "fact_key",
         "invoice_no",

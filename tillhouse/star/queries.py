@@ -162,8 +162,8 @@ def _build_fact(spark: SparkSession, data_dir: str, output: str | None, fact: Ta
     keyed = [dimension for dimension in fact.dimensions if dimension.natural_key]
     with materialized(clean_invoice_lines(spark, data_dir)) as lines:
         draft = Store.at(spark, output).draft()
-        for dimension in keyed:
-            draft.clear(dimension)
+        for table in (*keyed, fact):
+            draft.clear(table)
         dimensions.extend_dimensions(draft, keyed, lines)
-        draft.replace(fact, facts.fact_rows(facts.route(lines, fact), fact, draft))
+        facts.append_fact(draft, fact, facts.route(lines, fact), facts.file_order(lines))
     return draft.publish().read(fact)
