@@ -26,7 +26,7 @@ from tillhouse.star.cleaning import RAW_FIELDS, RAW_LINES
 ODD_FIELDS = {
     "invoice_no": [None, "", "NA", " C7", "c7", "7 ", " ", "9" * 50, "9" * 51, "😀" * 50],
     "stock_code": [None, "n/a", " ", " A1\t", "a1", "É1", "é1", "d", "X" * 50, "X" * 51],
-    "description": [None, "NULL", " ", "unknown", "straße", 'a "b",\r\nc\n', "y" * 256, "\x1fé　"],
+    "description": [None, "NULL", " ", "unknown", "\x1fß\u3000", 'a "b",\r\nc\n', "y" * 256],
     "quantity": [None, "+7.", "6.0", "6.5", "-.0", ".", "1e3", "٣", "2147483647", "-2147483648"],
     "invoice_date": [
         None,
@@ -90,10 +90,8 @@ def odd_tables(rng: random.Random) -> dict[Table, list[dict]]:
     sales = _fact_rows(rng, "sales_key", 500)
     for sale in sales:
         sale["is_cancelled"] = (sale["quantity"] < 0) != (rng.random() < 0.1)
-    fees = [
-        fee | {"fee_type": rng.choice(["Shipping", "Discount", "Sample", "Financial Fee", "shipping"])}
-        for fee in _fact_rows(rng, "fee_key", 60)
-    ]
+    fee_types = ["Shipping", "Discount", "Sample", "Financial Fee", "shipping"]
+    fees = [fee | {"fee_type": rng.choice(fee_types)} for fee in _fact_rows(rng, "fee_key", 60)]
     adjustments = [
         row
         | {
@@ -102,6 +100,7 @@ def odd_tables(rng: random.Random) -> dict[Table, list[dict]]:
         }
         for row in _fact_rows(rng, "adj_key", 60)
     ]
+    offered = [(2, "A1 ", "é" * 255, None), (None, "A1", "é" * 256, True), (99, None, None, False)]
     return {
         RAW_LINES: [line | {"src_row": row} for line, row in zip(lines, positions)],
         data_folder.INVOICE_FILES: _deliveries(rng),
@@ -113,10 +112,7 @@ def odd_tables(rng: random.Random) -> dict[Table, list[dict]]:
         schema.FACT_FEES: fees,
         schema.FACT_ADJUSTMENTS: adjustments,
         data_folder.STAGED_SALES: _staged_sales(rng),
-        data_folder.STAGED_PRODUCTS: named(
-            schema.DIM_PRODUCT,
-            [(2, "A1 ", "é" * 255, None), (None, "A1", "é" * 256, True), (99, None, None, False)] * 2,
-        ),
+        data_folder.STAGED_PRODUCTS: named(schema.DIM_PRODUCT, offered * 2),
     }
 
 

@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import literal_rows
-from tillhouse.schema import Table
 from tillhouse.star.cleaning import RAW_LINES
 
 GOOD_LINE = {
@@ -38,17 +37,6 @@ def raw_lines(spark: SparkSession, *changes: Mapping, first_row: int = 1) -> Dat
     return literal_rows(spark, RAW_LINES.ddl, lines)
 
 
-class TablesInMemory:
-    """Serves warehouse tables from lists of partial rows; other columns and tables stay empty."""
-
-    def __init__(self, spark: SparkSession, tables: Mapping[Table, list[dict]]):
-        self.spark = spark
-        self.tables = tables
-
-    def read(self, table: Table) -> DataFrame:
-        return literal_rows(self.spark, table.ddl, self.tables.get(table, []))
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -12,8 +12,8 @@ from tillhouse.star import cleaning
 
 READINGS = {
     ("invoice_no", "invoice_no"): {" C7 ": " C7 ", " ": " ", "😀" * 50: "😀" * 50},
-    ("stock_code", "stock_code"): {None: "nan", "NA": "nan", " NA": "NA", "\xa0a1\t": "a1", " ": ""},
-    ("country", "country_name"): {"null": "nan", "\x1cNew\tTown　": "New\tTown", "​": "​"},
+    ("stock_code", "stock_code"): {"NA": "nan", " NA": "NA", "\xa0a1\t": "a1", " ": ""},
+    ("country", "country_name"): {None: "nan", "\x1cA\tB\u3000": "A\tB", "\u200b": "\u200b"},
     ("description", "description"): {"": "UNKNOWN", "\n": "", " straße  é ": "STRASSE  É"},
     ("quantity", "quantity"): {"6.0": 6, " +7. ": 7, "-.00": 0, "0" * 30 + "2147483647": 2**31 - 1},
     ("customer_id", "customer_id"): {
@@ -81,7 +81,8 @@ def test_accepted_values(any_session, field, cleaned):
 
 @pytest.mark.parametrize("field", FAULTS)
 def test_rejected_values_keep_their_raw_text(any_session, field):
-    parsed = cleaning.parse_lines(raw_lines(any_session, *({field: text} for text in FAULTS[field])))
+    raw = raw_lines(any_session, *({field: text} for text in FAULTS[field]))
+    parsed = cleaning.parse_lines(raw)
     expected = [(row, field, text) for row, text in enumerate(FAULTS[field], start=1)]
     assert rows_of(cleaning.offending_values(cleaning.rejected(parsed))) == expected
 

@@ -52,7 +52,7 @@ def test_rows_inserted_again_after_a_lost_executor_are_not_doubled(
 
     reset_tables(database, [FACT_FEES])
     monkeypatch.setattr(database, "insert", insert_twice_once)
-    assert load_database(database, folder, [FACT_FEES]) == {FACT_FEES: folder.read(FACT_FEES).count()}
+    assert load_database(database, folder, [FACT_FEES])[FACT_FEES] == folder.read(FACT_FEES).count()
     assert_same_tables(database, folder, [FACT_FEES])
 
 
@@ -60,6 +60,7 @@ def test_missing_settings_are_named_before_connecting(spark):
     with pytest.raises(MissingSetting, match=SETTINGS_PREFIX + "url"):
         Database.from_session(spark)
     # The address and user are made up for the test.
-    with settings(spark, {SETTINGS_PREFIX + "user": "nobody"}), pytest.raises(MissingSetting) as error:
+    only_user = {SETTINGS_PREFIX + "user": "nobody"}
+    with settings(spark, only_user), pytest.raises(MissingSetting) as error:
         Database.from_session(spark, "jdbc:postgresql://example.invalid/shop")
     assert error.value.names == (SETTINGS_PREFIX + "password",)

@@ -14,7 +14,6 @@ from tillhouse.plans.drills import restart_drill
 from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS, STAR
 from tillhouse.quality.constraints import check_orphans
 from tillhouse.sources.data_folder import STAGED_SALES, DataFolder
-from tillhouse.sources.store import Store
 from tillhouse.star import dimensions
 from tillhouse.star.cleaning import QUARANTINE, clean_lines
 
@@ -100,8 +99,8 @@ def test_an_export_checked_by_hand_through_the_command_line(spark, store, tmp_pa
     noted = ["Damaged", "Lost", "Found", "Destroyed", "Stock Check"]
     assert [row[-1] for row in adjustments] == [other, debt, debt, other, *noted]
 
-    quarantined = rows_of(release.read(QUARANTINE), "record_no", "reason", "invoice_date", "country")
-    assert quarantined == [(22, "invoice_date", "soon", "Nowhere")]
+    set_aside = rows_of(release.read(QUARANTINE), "record_no", "reason", "invoice_date", "country")
+    assert set_aside == [(22, "invoice_date", "soon", "Nowhere")]
     audit = set(rows_of(release.read(load.LOAD_AUDIT), "measure", "subject", "value"))
     assert audit >= {
         ("lines_read", None, 22),
@@ -209,9 +208,7 @@ def test_an_upsert_rewrites_only_months_that_lose_rows(spark, store):
 def test_the_summary_follows_upserts_and_counts_a_load_once(spark, odd, tmp_path):
     folder = DataFolder(spark, odd)
     store = folder.restore(str(tmp_path))
-    draft = store.draft()
-    summary.write_summary(draft, draft.read(FACT_SALES))
-    draft.publish()
+    store.publish({summary.PRODUCT_MONTHS: summary.summarise(folder.read(FACT_SALES))})
     report = load.upsert_invoices(store, folder.invoice_lines())
     changes = (report.deleted_facts[FACT_SALES], report.new_facts[FACT_SALES])
     for is_first in (True, False):
@@ -227,6 +224,13 @@ def test_the_summary_follows_upserts_and_counts_a_load_once(spark, odd, tmp_path
     assert_same_rows(summary.read_summary(store.current()).collect(), afresh.collect())
 
 
+def test_the_summary_knows_an_export_that_is_offered_again(spark, odd, store):
+    queries.refresh_product_month_summary(spark, odd, store.root.path)
+    folder, before = DataFolder(spark, odd), store.current()
+    again = summary.apply_export(store, folder.read(FACT_SALES), folder.invoice_lines().coalesce(1))
+    assert (again.number, again.folders) == (before.number, before.folders)
+
+
 def test_staged_rows_offered_again_are_not_appended(spark, small, tmp_path):
     folder = DataFolder(spark, small)
     store, offered = folder.restore(str(tmp_path), STAR), folder.read(STAGED_SALES)
@@ -243,8 +247,9 @@ def test_a_purge_keeps_exactly_the_members_in_use(spark, odd, tmp_path):
     store = DataFolder(spark, odd).restore(str(tmp_path), STAR)
     before = store.current()
     assert cli.main(["purge", str(tmp_path)]) == 0
-    after = Store(spark, str(tmp_path)).current()
+    after = store.current()
     facts = {fact: after.read(fact) for fact in FACTS}
-    assert rows_of(check_orphans(facts, after).report) == rows_of(check_orphans(facts, before).report)
+    orphans = [rows_of(check_orphans(facts, release).report) for release in (before, after)]
+    assert orphans[0] == orphans[1]
     assert not purge.member_usage(before).where("is_deleted").isEmpty()
     assert purge.member_usage(after).where("is_deleted").isEmpty()

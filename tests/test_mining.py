@@ -49,9 +49,10 @@ def brute_force_rank(contents) -> list[tuple]:
 @pytest.fixture(params=[0, 4, 63], ids=["no_masks", "some_masks", "all_masks"])
 def baskets(spark, request, monkeypatch) -> Baskets:
     monkeypatch.setattr(basket_module, "MAX_GIANTS", request.param)
+    monkeypatch.setattr(basket_module, "BLOCK_SIZE", 5)
     rows = [(str(n), product) for n, basket in enumerate(made_up_baskets()) for product in basket]
     purchases = spark.createDataFrame(rows + rows[:20], "invoice_no string, product_key bigint")
-    return Baskets.of(purchases, block_size=5)
+    return Baskets.of(purchases)
 
 
 @pytest.mark.parametrize("needed", [1, 3])
@@ -85,8 +86,8 @@ def test_rank_with_unlinked_products_and_salted_joins(baskets, as_if_large):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_rank_on_stored_sales(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = f"SELECT list_sort(list(product_key)) FROM ({sql_for('basket_items')}) GROUP BY invoice_no"
-    expected = brute_force_rank([basket for (basket,) in sql_rows(data_dir, sql)])
+    sql = f"SELECT list(product_key) FROM ({sql_for('basket_items')}) GROUP BY invoice_no"
+    expected = brute_force_rank([sorted(basket) for (basket,) in sql_rows(data_dir, sql)])
     assert_same_rows(queries.product_copurchase_rank(spark, data_dir).collect(), expected)
 
 

@@ -25,7 +25,8 @@ def any_size(request):
 def skewed_rows(count: int) -> list[tuple]:
     rng = random.Random(count)
     groups, values = ["hot"] * 6 + ["a", "é", "😀", None], [None, -3, 0, 1, 1, 1, 7]
-    return [(rng.choice(groups), at, rng.choice(values)) for at in rng.sample(range(-999, 999), count)]
+    times = rng.sample(range(-999, 999), count)
+    return [(rng.choice(groups), at, rng.choice(values)) for at in times]
 
 
 def frame(spark, rows):
@@ -85,7 +86,7 @@ def test_lookup_equals_a_plain_join(spark, any_size, how):
 
 
 def test_lookup_spreads_identical_rows_when_it_cannot_broadcast(spark, as_if_large):
-    rows = spark.range(4000, numPartitions=8).select(F.least(F.col("id") % 10, F.lit(2)).alias("id"))
+    rows = spark.range(4000, numPartitions=8).selectExpr("least(id % 10, 2) AS id")
     with settings(spark, NO_COALESCING):
         joined = lookup(rows, spark.range(5).withColumn("n", F.col("id") * 2), "id")
         assert "Broadcast" not in plan_of(joined)

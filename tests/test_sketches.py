@@ -57,7 +57,8 @@ def test_quantiles_are_real_orders_near_their_rank(spark, data_dir):
     found = queries.approx_invoice_value_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in found}) == len(found) == 5 * len(values)
     for country, percent, count, value in found:
-        low, high = math.floor(count * (percent - 0.5) / 100), math.ceil(count * (percent + 0.5) / 100)
+        low = math.floor(count * (percent - 0.5) / 100)
+        high = math.ceil(count * (percent + 0.5) / 100)
         assert count == len(values[country])
         assert value in values[country][max(low - 1, 0) : high]
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from dataclasses import replace
+from operator import methodcaller
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,16 +75,16 @@ def test_a_key_once_given_stays(feed):
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publish", "after_publish"])
 @pytest.mark.parametrize(
-    "job, result, expected",
+    "job, read, column, expected",
     [
-        (loading.FACT_ROUTING, lambda r: rows_of(loading.routed_lines(r), "src_row"), [0, 100, 200]),
-        (loading.DIMENSION_UPKEEP, lambda r: rows_of(r.read(DIM_CUSTOMER), "customer_key"), [1, 2]),
-        (totals.HOURLY_SALES, lambda r: rows_of(totals.HOURS.read(r), "line_count"), [3]),
-        (repeats.REPEATED_LINE_ALERTS, lambda r: rows_of(r.read(repeats.ALERTS), "copy_no"), [2, 3]),
+        (loading.FACT_ROUTING, loading.routed_lines, "src_row", [0, 100, 200]),
+        (loading.DIMENSION_UPKEEP, methodcaller("read", DIM_CUSTOMER), "customer_key", [1, 2]),
+        (totals.HOURLY_SALES, totals.HOURS.read, "line_count", [3]),
+        (repeats.REPEATED_LINE_ALERTS, methodcaller("read", repeats.ALERTS), "copy_no", [2, 3]),
     ],
     ids=["routing", "dimensions", "hours", "alerts"],
 )
-def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, job, result, expected, published):
+def test_a_crash_in_a_batch_loses_and_doubles_nothing(feed, job, read, column, expected, published):
     def crash(draft, batch):
         job.apply(draft, batch)
         if published:
@@ -94,11 +95,12 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, job, result, exp
     feed(job, {})
     with pytest.raises(StreamingQueryException):
         feed(replace(job, apply=crash), {}, {"customer_id": "7", "unit_price": "-1"})
-    assert [value for (value,) in result(feed(job, {}))] == expected
+    assert [value for (value,) in rows_of(read(feed(job, {})), column)] == expected
 
 
 def test_rejected_lines_do_not_stop_the_routing(feed):
-    release = feed(loading.FACT_ROUTING, {"quantity": "two"}, {"stock_code": "D", "unit_price": "0"})
+    free_discount = {"stock_code": "D", "unit_price": "0"}
+    release = feed(loading.FACT_ROUTING, {"quantity": "two"}, free_discount)
     assert rows_of(release.read(QUARANTINE), "src_row", "reason") == [(0, "quantity")]
     assert rows_of(loading.routed_lines(release), "kind", "quantity") == [
         ("Discount", -2),
@@ -112,7 +114,7 @@ def test_alerts_come_in_the_batch_that_brings_the_copy(feed, monkeypatch):
     seen = []
     for batch in ([unpriced, other, other], [unpriced] * 5, [other]):
         alerts = feed(repeats.REPEATED_LINE_ALERTS, *batch).read(repeats.ALERTS)
-        seen.append([f"{code}:{number}" for code, number in rows_of(alerts, "stock_code", "copy_no")])
+        seen.append([f"{code}:{no}" for code, no in rows_of(alerts, "stock_code", "copy_no")])
     flood = [f"A1:{number}" for number in range(2, 7)]
     assert seen == [["A2:2"], [*flood, "A2:2"], [*flood, "A2:2", "A2:3"]]
 

@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Retail warehouse jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Retail warehouse jobs.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, summary: str) -> argparse.ArgumentParser:

@@ -1 +1 @@
-"""Models trained with MLlib on the warehouse, and tested on its latest days, which they never see."""
+"""Models trained with MLlib, and tested on the warehouse's latest days, which they never see."""

@@ -71,7 +71,8 @@ def _candidates(events: DataFrame, age: int, best_sellers: int) -> DataFrame:
         .fillna({"times": 0, "is_hit": False})
         .where((F.col("times") > 0) | F.col("is_leader"))
     )
-    return lookup(candidates, popularity, "product_key").withColumn("features", F.array(*_features()))
+    rated = lookup(candidates, popularity, "product_key")
+    return rated.withColumn("features", F.array(*_features()))
 
 
 def _features() -> list[Column]:

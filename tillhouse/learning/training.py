@@ -31,7 +31,8 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     identity = examples.drop("features").columns
     with materialized(examples) as rows:
         partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
-        laid_out = rows.repartition(partitions, *identity).sortWithinPartitions(*identity, "features")
+        dealt = rows.repartition(partitions, *identity)
+        laid_out = dealt.sortWithinPartitions(*identity, "features")
         with cached(laid_out.withColumn("features", array_to_vector(F.col("features")))) as vectors:
             yield vectors
 

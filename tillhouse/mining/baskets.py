@@ -3,6 +3,7 @@
 A basket is the set of products bought on one invoice. Every basket counts, whatever its size.
 The largest ones are not expanded into pairs: each gets a bit, each product carries the `giants`
 mask of those that hold it, and the giants that two products share are read off their masks.
+Other baskets are worked through in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_width
 from tillhouse.sources.scratch import materialize
@@ -25,38 +26,38 @@ MAX_GIANTS = 63
 class Baskets:
     """All baskets, written to the shared folder because every analysis reads them several times.
 
-    `items` has one row per `invoice_no` and `product_key`, with the basket's `size` and its `bit`
-    (0 unless it is a giant). `products` has each product's number of `baskets` and its `giants`.
+    `items` has one row per `invoice_no` and `product_key`, with the basket's `bit` (0 unless it
+    is a giant) and the number of `blocks` it is cut into. `sizes` has each basket's `size`, and
+    `products` each product's number of `baskets` and its `giants`.
     """
 
     items: DataFrame
+    sizes: DataFrame
     products: DataFrame
     count: int
-    block_size: int
 
     @classmethod
-    def of(cls, purchases: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
+    def of(cls, purchases: DataFrame) -> Baskets:
         contents = materialize(purchases.select("invoice_no", "product_key").distinct())
         sizes = materialize(contents.groupBy("invoice_no").agg(F.count("*").alias("size")))
-        giants = sizes.where(F.col("size") > block_size).orderBy(F.desc("size"), "invoice_no")
-        # The lowest bit belongs to the largest basket.
-        bits = literal_rows(
-            purchases.sparkSession,
-            "invoice_no string, bit bigint",
-            (
-                {"invoice_no": giant["invoice_no"], "bit": 1 << place}
-                for place, giant in enumerate(giants.take(MAX_GIANTS))
-            ),
-        )
-        items = materialize(
-            lookup(contents, sizes, "invoice_no")
-            .join(F.broadcast(bits), "invoice_no", "left")
-            .fillna(0, ["bit"])
-        )
+        large = materialize(_large_baskets(sizes))
+        items = lookup(contents, large, "invoice_no").fillna({"bit": 0, "blocks": 1})
         products = items.groupBy("product_key").agg(
             F.count("*").alias("baskets"), F.bit_or("bit").alias("giants")
         )
-        return cls(items, materialize(products), sizes.count(), block_size)
+        return cls(items, sizes, materialize(products), sizes.count())
+
+
+def _large_baskets(sizes: DataFrame) -> DataFrame:
+    """The baskets of more than one block. The lowest bit goes to the largest of them."""
+    large = sizes.where(F.col("size") > BLOCK_SIZE)
+    giants = large.orderBy(F.desc("size"), "invoice_no").take(MAX_GIANTS)
+    names = F.lit([giant["invoice_no"] for giant in giants]).cast("array<string>")
+    return large.withColumn("place", F.array_position(names, F.col("invoice_no"))).select(
+        "invoice_no",
+        F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)").alias("bit"),
+        F.ceil(F.col("size") / BLOCK_SIZE).alias("blocks"),
+    )
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
@@ -69,34 +70,23 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     bit = F.col("bit")
     common = baskets.products.where(F.col("baskets") >= min_baskets)
     in_larger_giants = F.bit_count(F.col("giants").bitwiseAND(bit - 1))
-    members = (
-        lookup(baskets.items, common, "product_key", "inner")
-        .where((bit == 0) | (in_larger_giants >= min_baskets - 1))
-        .select(
-            F.struct("invoice_no", "bit").alias("group"),
-            F.struct("product_key", "giants").alias("member"),
-        )
+    members = lookup(baskets.items, common, "product_key", "inner").where(
+        (bit == 0) | (in_larger_giants >= min_baskets - 1)
     )
+    together = F.count_if(bit == 0) + F.max(F.bit_count(_shared_giants()))
     return (
-        _meetings(members, baskets.block_size)
-        .groupBy(F.col("a.product_key").alias("product_a"), F.col("b.product_key").alias("product_b"))
-        .agg(
-            (F.count_if(F.col("group.bit") == 0) + F.max(F.bit_count(_shared_giants()))).alias(
-                "pair_baskets"
-            )
-        )
+        _meetings(members, ["invoice_no", "bit"], ["product_key", "giants"])
+        .groupBy(*(F.col(f"{side}.product_key").alias(f"product_{side}") for side in "ab"))
+        .agg(together.alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
     )
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """For each product, exactly how many other products (`neighbours`) share a basket with it."""
-    ordinary = baskets.items.where((F.col("bit") == 0) & (F.col("size") > 1))
-    members = lookup(ordinary, baskets.products, "product_key").select(
-        F.col("invoice_no").alias("group"), F.struct("product_key", "giants").alias("member")
-    )
+    members = lookup(baskets.items.where(F.col("bit") == 0), baskets.products, "product_key")
     met_outside_giants = (
-        _meetings(members, baskets.block_size)
+        _meetings(members, ["invoice_no"], ["product_key", "giants"])
         .where(_shared_giants() == 0)
         .select(F.col("a.product_key").alias("a"), F.col("b.product_key").alias("b"))
         .distinct()
@@ -116,65 +106,56 @@ def _companions_in_giants(baskets: Baskets) -> DataFrame:
     Products with equal masks are interchangeable, so masks meet instead of products: a basket
     that holds the whole range is a single row here.
     """
+    bit = F.col("bit")
     masks = baskets.products.where(F.col("giants") != 0).groupBy("giants").count()
-    members = (
-        masks.withColumn("group", F.explode(F.lit([1 << place for place in range(MAX_GIANTS)])))
-        .where(F.col("giants").bitwiseAND(F.col("group")) != 0)
-        .select("group", F.struct("giants", "count").alias("member"))
-    )
+    every_bit = F.explode(F.lit([1 << place for place in range(MAX_GIANTS)]))
+    in_giants = masks.withColumn("bit", every_bit).where(F.col("giants").bitwiseAND(bit) != 0)
+    blocks = in_giants.groupBy(bit).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    meetings = _meetings(lookup(in_giants, blocks, "bit"), ["bit"], ["giants", "count"])
+
     # Two masks may meet in several giants, and count only in the first.
-    is_first = _shared_giants().bitwiseAND(F.col("group") - 1) == 0
+    first_meetings = meetings.where(_shared_giants().bitwiseAND(bit - 1) == 0)
     both_ways = F.array(
-        *(F.struct(f"{own}.giants", F.col(f"{other}.count").alias("met")) for own, other in ("ab", "ba"))
+        F.struct("a.giants", F.col("b.count").alias("met")),
+        F.struct("b.giants", F.col("a.count").alias("met")),
     )
-    others = _meetings(members, baskets.block_size).where(is_first).select(F.inline(both_ways))
+    unlike = first_meetings.select(F.inline(both_ways))
     alike = masks.select("giants", (F.col("count") - 1).alias("met"))
-    return materialize(union_all([others, alike]).groupBy("giants").agg(F.sum("met").alias("met")))
+    return materialize(union_all([unlike, alike]).groupBy("giants").agg(F.sum("met").alias("met")))
 
 
 def _shared_giants() -> Column:
     return F.col("a.giants").bitwiseAND(F.col("b.giants"))
 
 
-def _meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """`group`, `a`, `b` for members `a` < `b` of one group, produced in tiles of bounded size.
+def _meetings(rows: DataFrame, group: list[str], member: list[str]) -> DataFrame:
+    """The `group` columns with the structs `a` < `b` of two of its members, tile by tile.
 
-    A large group is hashed into blocks, and each two blocks form a tile that any task can take.
-    No row holds much more than `block_size` members.
+    A group is hashed into its number of `blocks`. Each block, and each two blocks, form a tile
+    that any task can take, so no row holds much more than two blocks of members.
     """
-    width = shuffle_width(members.sparkSession)
-    block, blocks = F.col("block"), F.col("blocks")
-    members = materialize(members)
-    large = (
-        members.groupBy("group")
-        .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-        .where(blocks > 1)
-    )
+    width = shuffle_width(rows.sparkSession)
+    block, blocks, partner = F.col("block"), F.col("blocks"), F.col("partner")
     packed = (
-        lookup(members, materialize(large), "group")
-        .fillna(1, ["blocks"])
-        .withColumn("block", F.pmod(F.xxhash64("member"), blocks))
-        .repartition(width, "group", "block")
-        .groupBy("group", "block", "blocks")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        rows.withColumn("block", F.pmod(F.xxhash64(*member), blocks))
+        .repartition(width, *group, block)
+        .groupBy(*group, block, blocks)
+        .agg(F.sort_array(F.collect_list(F.struct(*member))).alias("members"))
     )
     later = F.slice("members", F.col("index") + 2, F.size("members"))
     within = packed.select("*", F.posexplode("members").alias("index", "a")).select(
-        "group", "a", F.explode(later).alias("b")
+        *group, "a", F.explode(later).alias("b")
     )
-
-    partner = F.col("partner")
-    tiles = (
-        packed.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    across = (
+        packed.where(blocks > 1)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .where(partner != block)
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
-        .repartition(width, "group", "low", "high")
-        .groupBy("group", "low", "high")
+        .repartition(width, *group, "low", "high")
+        .groupBy(*group, "low", "high")
         .agg(F.collect_list("members").alias("sides"))
-    )
-    across = (
-        tiles.withColumn("one", F.explode(F.get("sides", 0)))
+        .withColumn("one", F.explode(F.get("sides", 0)))
         .withColumn("other", F.explode(F.get("sides", 1)))
-        .select("group", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .select(*group, F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )
     return within.unionByName(across)

@@ -31,7 +31,7 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
 
 
 def _scores(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
-    shared = baskets.items.where(F.col("size") > 1)
+    shared = lookup(baskets.items, baskets.sizes.where(F.col("size") > 1), "invoice_no", "inner")
     linked = materialize(
         shared.groupBy("product_key").agg(
             F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight")

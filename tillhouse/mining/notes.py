@@ -36,7 +36,7 @@ def note_themes(lines: DataFrame, min_share: float = 0.01, min_lines: int = 3) -
     """
     notes = materialize(_unclassified_notes(lines))
     total = notes.agg(unit_sum("line_count")).first()[0]
-    terms = notes.where(~F.col("is_name")).select("note", "line_count", F.explode("terms").alias("term"))
+    terms = notes.where(~F.col("is_name")).withColumn("term", F.explode("terms"))
     anchored = materialize(notes.join(_keywords(terms), "note", "left"))
     popular = (
         anchored.groupBy("keyword")
@@ -56,9 +56,10 @@ def note_themes(lines: DataFrame, min_share: float = 0.01, min_lines: int = 3) -
         *(F.sum(name).alias(name) for name in _FIGURES),
     )
     is_proposal = ~F.col("theme").isin(NO_NOTE, PRODUCT_NAME, RARE)
+    title = F.initcap(F.array_join(_words("typical_note"), " "))
     return summary.join(_top_terms(themed), "theme", "left").select(
         "theme",
-        F.when(is_proposal, F.initcap(F.array_join(_words("typical_note"), " "))).alias("proposed_type"),
+        F.when(is_proposal, title).alias("proposed_type"),
         "top_terms",
         "typical_note",
         "distinct_notes",
@@ -100,8 +101,8 @@ def _stems(text: Column) -> Column:
 def _keywords(terms: DataFrame) -> DataFrame:
     """Each note's most widespread term; of equals the longest, which makes the safest rule."""
     reach = terms.groupBy("term").agg(F.sum("line_count").alias("reach"))
-    preference = F.struct(-F.col("reach"), -F.length("term"), "term")
-    return lookup(terms, reach, "term").groupBy("note").agg(F.min_by("term", preference).alias("keyword"))
+    keyword = F.min_by("term", F.struct(-F.col("reach"), -F.length("term"), "term"))
+    return lookup(terms, reach, "term").groupBy("note").agg(keyword.alias("keyword"))
 
 
 def _top_terms(themed: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_note_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes in the export's unclassified warehouse notes, as proposals for new adjustment types."""
+    """Themes in the export's unclassified warehouse notes, to propose new adjustment types."""
     return notes.note_themes(clean_invoice_lines(spark, data_dir))
 
 

@@ -8,7 +8,8 @@ traits AS MATERIALIZED (
     UNION
     SELECT
         stock_code,
-        'coded ' || translate(stock_code, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+        'coded '
+            || translate(stock_code, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
     FROM sold
 ),
 reached AS (

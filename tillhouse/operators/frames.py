@@ -46,10 +46,15 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(converted).select(*table.columns)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a file scan that has fewer splits than there are cores; leave others alone."""
+def spread(scan: DataFrame, key: str, run_length: int = 128) -> DataFrame:
+    """Repartition a file scan that has fewer splits than there are cores; leave others alone.
+
+    Runs of neighbouring keys stay together, which keeps partial aggregation effective.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, F.expr(f"{key} div {run_length}"))
 
 
 def computed_once(**columns: Column) -> Column:

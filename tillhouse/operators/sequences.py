@@ -70,7 +70,8 @@ def runs(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -
     starts = accumulate(rows, by, order, looking_back).where(~continues)
     # Each run is reported by the boundary after it, so every group gets one past its end.
     ends = rows.groupBy(*by).agg((F.count("*") + 1).alias("row_no"))
-    boundaries = materialize(union_all([starts.select(*by, "row_no", position.alias("start")), ends]))
+    openings = starts.select(*by, "row_no", position.alias("start"))
+    boundaries = materialize(union_all([openings, ends]))
     opening = running_max(F.struct("row_no", "start"), includes_row=False)
     swept = accumulate(boundaries, by, ["row_no"], {"turn": running_count(), "opening": opening})
     return swept.where(F.col("turn") > 1).select(

@@ -24,7 +24,11 @@ from tillhouse.sources.store import Draft
 
 PURGEABLE = (DIM_DATE, *KEYED_DIMENSIONS)
 
-_USE_COLUMNS = {FACT_SALES: "sales_refs", FACT_FEES: "fee_refs", FACT_ADJUSTMENTS: "adjustment_refs"}
+_USE_COLUMNS = {
+    FACT_SALES: "sales_refs",
+    FACT_FEES: "fee_refs",
+    FACT_ADJUSTMENTS: "adjustment_refs",
+}
 
 
 def member_usage(warehouse: Tables) -> DataFrame:

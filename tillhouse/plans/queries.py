@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
 from tillhouse.plans import database_load, drills, figures, load, lookups, purge, staged, summary
 from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS
 from tillhouse.sources import scratch
@@ -22,8 +21,8 @@ from tillhouse.sources.database import SETTINGS_PREFIX, Database, trial_database
 from tillhouse.sources.deliveries import unpack_deliveries
 from tillhouse.sources.store import Store
 from tillhouse.star import facts
-from tillhouse.star.cleaning import RAW_LINES, clean_lines
-from tillhouse.star.dimensions import extend_dimensions, highest_key
+from tillhouse.star.cleaning import RAW_LINES
+from tillhouse.star.dimensions import highest_key
 
 
 def warehouse_full_refresh(
@@ -37,7 +36,7 @@ def warehouse_full_refresh(
 def warehouse_load_from_files(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Unpack the deliveries to CSV files and rebuild the warehouse from those; returns its facts."""
+    """Unpack the deliveries to CSV files and rebuild the warehouse from them; returns its facts."""
     csv_folder = scratch.new_folder(spark, "deliveries")
     unpack_deliveries(DataFolder(spark, data_dir).invoice_files(), csv_folder)
     raw = read_csv_files(spark, csv_folder.path, allow_empty=True)
@@ -124,22 +123,11 @@ def refresh_product_month_summary(
     """Summarise the stored sales, then apply the sales rows that the export deletes and inserts."""
     folder = DataFolder(spark, data_dir)
     raw, sales = folder.invoice_lines(), folder.read(FACT_SALES)
-    store = folder.restore(warehouse, [DIM_PRODUCT])
-    draft = store.draft()
-    summary.write_summary(draft, sales)
-    draft.publish()
-
-    draft = store.draft()
-    with scratch.materialized(clean_lines(raw)) as lines:
-        extend_dimensions(draft, [DIM_PRODUCT], lines)
-        sold = facts.sales_lines(lines, draft.base.read(DIM_PRODUCT))
-        summary.apply_load(
-            draft,
-            load_id=f"release {draft.number}",
-            deleted=lookup(sales, lines.select("invoice_no").distinct(), "invoice_no", "left_semi"),
-            inserted=facts.with_surrogate_keys(sold, draft, [DIM_PRODUCT]),
-        )
-    return summary.read_summary(draft.publish())
+    store = Store.at(spark, warehouse)
+    store.publish(
+        {DIM_PRODUCT: folder.read(DIM_PRODUCT), summary.PRODUCT_MONTHS: summary.summarise(sales)}
+    )
+    return summary.read_summary(summary.apply_export(store, sales, raw))
 
 
 def load_staged_sales(

@@ -3,9 +3,9 @@ WITH judged AS (
         *,
         CASE
             WHEN sales_key IS NULL OR invoice_no IS NULL OR customer_key IS NULL
-                OR product_key IS NULL OR date_key IS NULL OR time_key IS NULL OR country_key IS NULL
-                OR quantity IS NULL OR unit_price IS NULL OR total_amount IS NULL
-                OR is_cancelled IS NULL THEN 'null_value'
+                OR product_key IS NULL OR date_key IS NULL OR time_key IS NULL
+                OR country_key IS NULL OR quantity IS NULL OR unit_price IS NULL
+                OR total_amount IS NULL OR is_cancelled IS NULL THEN 'null_value'
             WHEN length(invoice_no) > 50 OR quantity NOT BETWEEN -2147483648 AND 2147483647
                 OR abs(unit_price) >= 99999999.995
                 OR abs(total_amount) >= 9999999999.995 THEN 'out_of_domain'

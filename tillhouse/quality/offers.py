@@ -24,10 +24,8 @@ class Offer:
     @property
     def staging_table(self) -> Table:
         """The target's columns. Supplied ones keep their types, as values may not fit yet."""
-        supplied = dict(self.rows.dtypes)
-        fields = (
-            replace(field, type=supplied.get(field.name, field.type)) for field in self.target.fields
-        )
+        types = self.target.types | dict(self.rows.dtypes)
+        fields = (replace(field, type=types[field.name]) for field in self.target.fields)
         return Table(self.name, tuple(fields))
 
 

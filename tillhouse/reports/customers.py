@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
@@ -71,7 +71,8 @@ def cohort_retention(warehouse: Tables) -> DataFrame:
         inputs.of_known_customers(monthly, warehouse)
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", "month")
-        .agg(F.struct(F.count("*").alias("buyers"), money_sum("amount").alias("amount")).alias("sums"))
+        .agg(F.count("*").alias("buyers"), money_sum("amount").alias("amount"))
+        .withColumn("sums", F.struct("buyers", "amount"))
     )
     # A cohort's map has at most one entry per calendar month.
     cohorts = activity.groupBy("cohort_month").agg(
@@ -105,8 +106,8 @@ def rolling_active(warehouse: Tables) -> DataFrame:
         dated.select("customer_key", day).distinct(), warehouse
     ).withColumns({"previous": F.lag(day).over(history), "next": F.lead(day).over(history)})
 
-    def change(counter: str, on, by):
-        return F.struct(F.lit(counter).alias("counter"), on.alias("date"), F.lit(by).alias("change"))
+    def change(name: str, on: Column, by: Column | int) -> Column:
+        return F.struct(F.lit(name).alias("counter"), on.alias("date"), F.lit(by).alias("change"))
 
     windows = {f"active_{days}": days for days in ACTIVE_WINDOWS}
     events = {
@@ -129,7 +130,8 @@ def rolling_active(warehouse: Tables) -> DataFrame:
         )
     )
     levels = {name: running_sum(F.col(name)) for name in windows}
-    return accumulate(materialize(daily), [], [day], levels).where("is_stored").select(day, *counters)
+    counted = accumulate(materialize(daily), [], [day], levels)
+    return counted.where("is_stored").select(day, *counters)
 
 
 def running_statement(warehouse: Tables) -> DataFrame:

@@ -53,6 +53,6 @@ def of_known_customers(per_customer: DataFrame, warehouse: Tables) -> DataFrame:
 
 
 def calendar_span(warehouse: Tables) -> tuple[date, date]:
-    """The first and last stored day. An empty calendar, which dates no row, spans 1 January 1970."""
+    """The first and last stored day. An empty calendar dates no row, so any day does for it."""
     first, last = warehouse.read(DIM_DATE).agg(F.min("date"), F.max("date")).first()
     return (first, last) if first else (date(1970, 1, 1),) * 2

@@ -20,13 +20,16 @@ _ACCOUNT = ("customer_key", "product_key")
 
 def totals(warehouse: Tables) -> DataFrame:
     """One row per invoice of the sales or the fee fact, with its goods and fees."""
-    rows = union_all([warehouse.read(FACT_SALES), warehouse.read(FACT_FEES)])
+    sales, fees = warehouse.read(FACT_SALES), warehouse.read(FACT_FEES)
+    # Made distinct on their own, so that the sums need not be carried through that shuffle.
+    products = sales.select("invoice_no", F.col("product_key").alias("product")).distinct()
+    rows = union_all([sales, fees, products])
     is_goods, fee_type = F.isnotnull("sales_key"), F.col("fee_type")
     return rows.groupBy("invoice_no").agg(
         F.min("date_key").alias("date_key"),
         F.count("sales_key").alias("sales_lines"),
         F.count("fee_key").alias("fee_lines"),
-        F.count_distinct(F.when(is_goods, F.col("product_key"))).alias("products"),
+        F.count("product").alias("products"),
         money_sum("total_amount", is_goods).alias("goods_amount"),
         money_sum("total_amount", fee_type == "Shipping").alias("shipping"),
         money_sum("total_amount", fee_type == "Discount").alias("discounts"),

@@ -33,7 +33,8 @@ def abc_classes(warehouse: Tables) -> DataFrame:
     measures = {"place": running_count(), "running": running_sum(contribution)}
     ranked = accumulate(products, [], [-F.col("net"), "stock_code"], measures, count)
     before = F.col("running") - contribution
-    classes = (F.when(before * 100 < F.lit(total) * share, name) for name, share in ABC_SHARES.items())
+    limits = {name: F.lit(total) * percent for name, percent in ABC_SHARES.items()}
+    classes = (F.when(before * 100 < limit, name) for name, limit in limits.items())
     return ranked.select(
         "product_key",
         "stock_code",
@@ -104,7 +105,10 @@ def value_adjustments(warehouse: Tables) -> DataFrame:
 
 
 def price_history(warehouse: Tables) -> DataFrame:
-    """Periods of each product's list price: per selling day the commonest price, the lowest on a tie."""
+    """Periods of each product's list price.
+
+    A selling day's price is its commonest one, the lowest on a tie. The windows run over days.
+    """
     price = F.col("unit_price")
     daily = (
         inputs.purchases(warehouse)
@@ -135,13 +139,13 @@ def price_outliers(warehouse: Tables, factor: int = 5, min_rows: int = 5) -> Dat
     """Sales priced at least `factor` times above or below their product's exact median price."""
     sales = warehouse.read(FACT_SALES)
     price, median = F.col("unit_price"), F.col("median_price")
-    suspects = _price_ranges(sales).where(
-        (F.col("rows") >= min_rows)
-        & (median > 0)
-        & ((F.col("highest") >= median * factor) | (F.col("lowest") * factor <= median))
+    # Only a product whose extremes lie that far apart can have an outlier, and few do.
+    ranges = sales.groupBy("product_key").agg(
+        F.count("*").alias("rows"), (F.max(price) >= F.min(price) * factor).alias("is_wide")
     )
-    # Few products have an outlier. Written out, they are seen to be few, and sales stay in place.
-    medians = materialize(suspects.select("product_key", "median_price"))
+    suspects = materialize(ranges.where(F.col("is_wide") & (F.col("rows") >= min_rows)))
+    suspect_sales = lookup(sales, suspects, "product_key", "inner")
+    medians = materialize(_medians(suspect_sales).where(median > 0))
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     excess = (F.col("quantity") * (price - median)).cast("decimal(38,3)")
     return (
@@ -158,19 +162,13 @@ def price_outliers(warehouse: Tables, factor: int = 5, min_rows: int = 5) -> Dat
     )
 
 
-def _price_ranges(sales: DataFrame) -> DataFrame:
-    """Rows, extremes and median per product, read off a count of rows per distinct price."""
+def _medians(sales: DataFrame) -> DataFrame:
+    """Each product's median, read off its running count of rows by price; `rows` is their total."""
     price, rows, through = F.col("unit_price"), F.col("rows"), F.col("through")
-    product = Window.partitionBy("product_key")
-    histogram = (
-        sales.groupBy("product_key", price)
-        .count()
-        .withColumn("through", F.sum("count").over(product.orderBy(price)))
-        .withColumn("rows", F.sum("count").over(product))
-    )
-    middle = F.when((through * 2 >= rows) & ((through - F.col("count")) * 2 <= rows), price)
-    return histogram.groupBy("product_key", "rows").agg(
-        F.min(price).alias("lowest"),
-        F.max(price).alias("highest"),
-        ((F.min(middle) + F.max(middle)) / 2).cast("decimal(11,3)").alias("median_price"),
+    histogram = materialize(sales.groupBy("product_key", rows, price).count())
+    return (
+        accumulate(histogram, ["product_key"], [price], {"through": running_sum(F.col("count"))})
+        .where((through * 2 >= rows) & ((through - F.col("count")) * 2 <= rows))
+        .groupBy("product_key")
+        .agg(((F.min(price) + F.max(price)) / 2).cast("decimal(11,3)").alias("median_price"))
     )

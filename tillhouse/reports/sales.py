@@ -68,7 +68,8 @@ def calendar_rollup(warehouse: Tables) -> DataFrame:
     named = lookup(invoices, warehouse.read(DIM_COUNTRY), "country_key", "inner", probe=sales)
     period = ["year", "quarter", "month"]
     groupings = [period[:depth] + place for depth in range(4) for place in ([], ["country_name"])]
-    level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in period[::-1]), F.lit("all"))
+    finest_first = (F.when(F.grouping(name) == 0, name) for name in reversed(period))
+    level = F.coalesce(*finest_first, F.lit("all"))
     totals = named.groupingSets(groupings, *period, "country_name").agg(
         level.alias("period_level"),
         F.sum("lines").alias("line_count"),

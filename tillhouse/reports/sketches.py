@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_TOTAL
@@ -98,13 +98,12 @@ def heavy_keys(lines: DataFrame, columns: Sequence[str], share: float = 0.005) -
     tenth of `share`. So cutting at nine tenths misses none, and admits none below eight tenths.
     """
     counters, leaders = math.ceil(40 / share), math.ceil(1 / (0.8 * share))
-    sketches = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(leaders), F.lit(counters)).alias("top"),
-        )
-        for name in columns
-    )
+
+    def sketch(name: str) -> Column:
+        top = F.call_function("approx_top_k", F.col(name), F.lit(leaders), F.lit(counters))
+        return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
+
+    sketches = map(sketch, columns)
     return (
         lines.agg(F.count("*").alias("total_lines"), F.array(*sketches).alias("sketches"))
         .select("total_lines", F.inline("sketches"))

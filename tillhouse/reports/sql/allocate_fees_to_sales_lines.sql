@@ -28,6 +28,7 @@ topped_up AS (
 SELECT
     sales_key,
     invoice_no,
-    ((sign(cents) * (whole_cents + gets_cent::INT))::BIGINT * 0.01)::DECIMAL(38, 2) AS allocated_fee,
+    ((sign(cents) * (whole_cents + gets_cent::INT))::BIGINT * 0.01)::DECIMAL(38, 2)
+        AS allocated_fee,
     total_amount + allocated_fee AS net_amount
 FROM topped_up

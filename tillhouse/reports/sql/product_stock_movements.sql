@@ -1,7 +1,8 @@
 SELECT
     *,
     units_back + units_adjusted - units_out AS net_movement,
-    (sum(net_movement) OVER (PARTITION BY product_key ORDER BY date_key))::BIGINT AS running_movement
+    (sum(net_movement) OVER (PARTITION BY product_key ORDER BY date_key))::BIGINT
+        AS running_movement
 FROM (
     SELECT
         product_key,

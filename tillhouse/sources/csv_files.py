@@ -125,8 +125,8 @@ def _broken_lines(lines: DataFrame) -> DataFrame:
     unbalanced = lines.where("is_unbalanced").select(
         "source", "line_no", F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("could_start")
     )
-    turn = F.col("turn")
-    counted = accumulate(materialize(unbalanced), ["source"], ["line_no"], {"turn": running_count()})
+    turn, turns = F.col("turn"), {"turn": running_count()}
+    counted = accumulate(materialize(unbalanced), ["source"], ["line_no"], turns)
     resets = {"reset": running_max(F.when(F.col("could_start"), 0).otherwise(turn))}
     starts = (turn - F.col("reset")) % 2 == 1
     spans = (

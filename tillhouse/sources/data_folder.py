@@ -67,7 +67,7 @@ class DataFolder:
         return read_export(self.spark, self._path(RAW_LINES.name))
 
     def invoice_files(self) -> DataFrame:
-        return spread(self.read(INVOICE_FILES), "file_id")
+        return spread(self.read(INVOICE_FILES), "file_id", run_length=1)
 
     def read(self, table: Table) -> DataFrame:
         """An input table, or a warehouse table of the snapshot, whose hours are implied."""

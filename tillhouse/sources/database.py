@@ -54,8 +54,9 @@ class Database:
             return spark.conf.get(SETTINGS_PREFIX + name, default)
 
         connections = int(setting("connections", str(DEFAULT_CONNECTIONS)))
+        url = url or setting("url")
         try:
-            return cls(spark, url or setting("url"), setting("user"), setting("password"), connections)
+            return cls(spark, url, setting("user"), setting("password"), connections)
         except MissingSetting as missing:
             raise MissingSetting(*(SETTINGS_PREFIX + name for name in missing.names)) from None
 

@@ -8,6 +8,7 @@ SELECT
     isodow(d)::INT AS day_of_week,
     isodow(d) IN (6, 7) AS is_weekend
 FROM (
-    SELECT unnest(generate_series(min(invoice_ts)::DATE, max(invoice_ts)::DATE, INTERVAL 1 DAY)) AS d
+    SELECT unnest(generate_series(min(invoice_ts)::DATE, max(invoice_ts)::DATE, INTERVAL 1 DAY))
+        AS d
     FROM accepted_lines
 )

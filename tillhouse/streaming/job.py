@@ -9,6 +9,7 @@ grows with the data, and is kept in RocksDB on the executors' disks instead of o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.errors import TillhouseError
+from tillhouse.operators.frames import spread
 from tillhouse.schema import Table
 from tillhouse.session import default_settings
 from tillhouse.sources import scratch
@@ -89,16 +91,25 @@ def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def replay(job: StreamJob, rows: DataFrame, store: Store, batches: int = 3) -> Release:
     """Backfill a new store by feeding existing rows through a job, as if they were arriving.
 
-    The rows are dealt into batches by a hash of their key. The job is stopped after each batch,
-    and resumes from its saved progress for the next.
+    The rows arrive in the order of their key, in batches of about equal size. The job is stopped
+    after each batch, and resumes from its saved progress for the next.
     """
     folder = scratch.new_folder(store.spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
-    dealt = rows.withColumn("batch", F.pmod(F.xxhash64(job.source.key), F.lit(batches)))
-    dealt.write.partitionBy("batch").parquet(waiting.path)
+    _write_batches(rows, job.source.key, batches, waiting.path)
     inbox.make_folder()
     arrivals = watch_folder(store.spark, inbox.path, job.source)
-    for number, name in enumerate(waiting.names("batch=*")):
-        (waiting / name).move_to(inbox / str(number))
+    for number in sorted(int(name.removeprefix("batch=")) for name in waiting.names("batch=*")):
+        (waiting / f"batch={number}").move_to(inbox / str(number))
         job.start(arrivals, store).awaitTermination()
     return store.current()
+
+
+def _write_batches(rows: DataFrame, key: str, batches: int, path: str) -> None:
+    """Write one folder per batch, in files small enough to give every core one."""
+    shares = [number / batches for number in range(1, batches + 1)]
+    count, last_keys = rows.agg(F.count("*"), F.percentile_approx(key, shares, 100)).first()
+    batch = sum(((F.col(key) > last).cast("int") for last in (last_keys or [])[:-1]), F.lit(0))
+    files = batches * rows.sparkSession.sparkContext.defaultParallelism
+    writer = spread(rows, key).withColumn("batch", batch).write.partitionBy("batch")
+    writer.option("maxRecordsPerFile", math.ceil(count / files)).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.schema import AMOUNT, FACTS, KEYED_DIMENSIONS, PRICE, Layout, Table
+from tillhouse.schema import AMOUNT, FACTS, KEYED_DIMENSIONS, PRICE, Table
 from tillhouse.session import run_together
 from tillhouse.sources.data_folder import INVOICE_FILES
 from tillhouse.sources.deliveries import content_digest, read_deliveries

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import KEYED_DIMENSIONS
-from tillhouse.sources.data_folder import DataFolder
+from tillhouse.sources.data_folder import INVOICE_FILES, DataFolder
 from tillhouse.sources.store import Release, Store
+from tillhouse.star.cleaning import RAW_LINES
 from tillhouse.star.dimensions import mark_new
 from tillhouse.streaming import loading, repeats, returns, totals
 from tillhouse.streaming.job import StreamJob, replay
@@ -20,7 +21,7 @@ from tillhouse.streaming.job import StreamJob, replay
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accepted lines of all deliveries, loading the same content only once."""
-    files = DataFolder(spark, data_dir).invoice_files()
+    files = DataFolder(spark, data_dir).read(INVOICE_FILES)
     return replay(loading.FILE_INGEST, files, Store.at(spark, output)).read(loading.LANDED_LINES)
 
 
@@ -45,7 +46,7 @@ def stream_dimension_upkeep(
 ) -> DataFrame:
     """The stored countries, customers and products, plus those that the lines bring."""
     folder = DataFolder(spark, data_dir)
-    lines, store = folder.invoice_lines(), folder.restore(output, KEYED_DIMENSIONS)
+    lines, store = folder.read(RAW_LINES), folder.restore(output, KEYED_DIMENSIONS)
     before = store.current()
     after = replay(loading.DIMENSION_UPKEEP, lines, store)
     return union_all(
@@ -86,5 +87,7 @@ def stream_repeated_line_alerts(
     return _replay_lines(repeats.REPEATED_LINE_ALERTS, spark, data_dir, output).read(repeats.ALERTS)
 
 
-def _replay_lines(job: StreamJob, spark: SparkSession, data_dir: str, output: str | None) -> Release:
-    return replay(job, DataFolder(spark, data_dir).invoice_lines(), Store.at(spark, output))
+def _replay_lines(
+    job: StreamJob, spark: SparkSession, data_dir: str, output: str | None
+) -> Release:
+    return replay(job, DataFolder(spark, data_dir).read(RAW_LINES), Store.at(spark, output))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import Table
 from tillhouse.session import shuffle_width
 from tillhouse.sources.store import Draft
@@ -25,11 +26,15 @@ def repeated_so_far(raw: DataFrame) -> DataFrame:
 
 def _raise_alerts(draft: Draft, changed: DataFrame) -> None:
     """Alert on the copies between a line's previous count and its new one."""
-    earlier = draft.read(COPIES).withColumnRenamed("copies", "before")
+    history = draft.read(COPIES).withColumnRenamed("copies", "before")
+    counts = draft.append(COPIES, changed)
+    earlier = lookup(history, counts.select("invoice_no").distinct(), "invoice_no", "left_semi")
+    alerted = F.coalesce(F.max("before"), F.lit(1))
     spans = (
-        union_all([draft.append(COPIES, changed), earlier])
+        union_all([counts, earlier])
         .groupBy(*CLEAN_FIELDS)
-        .agg((F.coalesce(F.max("before"), F.lit(1)) + 1).alias("first"), F.max("copies").alias("last"))
+        .agg((alerted + 1).alias("first"), F.max("copies").alias("last"))
+        .where(F.col("first") <= F.col("last"))
     )
     # A flood of copies is cut into pieces that different tasks expand.
     start = F.col("start")

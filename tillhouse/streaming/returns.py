@@ -35,7 +35,9 @@ _BY_MONTH = Layout("invoice_ts", tuple(_ACCOUNT))
 _RETURN = ("src_row", *_ACCOUNT, "invoice_ts", "returned_units")
 
 PURCHASES = Table.of(
-    "recent_purchases", _ACCOUNT | {"invoice_ts": "timestamp_ntz", "units": "bigint"}, _BY_MONTH
+    "known_purchases",
+    {"src_row": "bigint"} | _ACCOUNT | {"invoice_ts": "timestamp_ntz", "units": "bigint"},
+    _BY_MONTH,
 )
 VERDICTS = UpsertTable.of(
     "return_verdicts",
@@ -64,20 +66,18 @@ def movements(raw: DataFrame) -> DataFrame:
 def _revise_verdicts(draft: Draft, batch: DataFrame) -> None:
     with materialized(batch) as arrived:
         bought = arrived.where(~F.col("is_cancelled"))
-        per_moment = bought.groupBy(*_ACCOUNT, "invoice_ts").agg(F.sum("units").alias("units"))
         steps = {
             "months": partial(months_in, arrived, PURCHASES),
-            "stored": partial(draft.append, PURCHASES, per_moment),
+            "stored": partial(draft.append, PURCHASES, bought),
         }
         return_months = _within_reach(run_together(draft.spark, steps)["months"], +1)
 
-        judged_before = draft.read(VERDICTS.table, return_months)
-        affected = VERDICTS.latest(_of_accounts(judged_before, bought)).select(*_RETURN)
+        affected = VERDICTS.latest(_of_accounts(draft.read(VERDICTS.table, return_months), bought))
         new = arrived.where("is_cancelled").withColumnRenamed("units", "returned_units")
-        with materialized(affected.unionByName(new.select(*_RETURN))) as returns:
-            purchases = draft.read(PURCHASES, _within_reach(return_months, -1))
-            with materialized(_timeline(returns, _of_accounts(purchases, returns))) as timeline:
-                VERDICTS.upsert(draft, _verdicts(timeline))
+        returns = union_all(rows.select(*_RETURN) for rows in (affected, new))
+        purchases = _of_accounts(draft.read(PURCHASES, _within_reach(return_months, -1)), returns)
+        with materialized(_timeline(returns, purchases)) as timeline:
+            VERDICTS.upsert(draft, _verdicts(timeline))
 
 
 def _of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -86,17 +86,18 @@ def _of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def _timeline(returns: DataFrame, purchases: DataFrame) -> DataFrame:
     """Purchases, and two markers per return: `sign` -1 before its window and +1 after it."""
-    moment = F.col("invoice_ts")
-    edges = F.array(
-        F.struct((moment - F.make_dt_interval(F.lit(BACKING_DAYS))).alias("at"), F.lit(-1).alias("sign")),
-        F.struct(moment.alias("at"), F.lit(1).alias("sign")),
-    )
-    return union_all(
-        [
-            returns.select("*", F.inline(edges)),
-            purchases.select(*_ACCOUNT, "units", moment.alias("at"), F.lit(0).alias("sign")),
-        ]
-    )
+
+    def events(rows: DataFrame, *offsets: tuple[int, int]) -> DataFrame:
+        marks = (
+            F.struct(
+                (F.col("invoice_ts") - F.make_dt_interval(F.lit(days_back))).alias("at"),
+                F.lit(sign).alias("sign"),
+            )
+            for days_back, sign in offsets
+        )
+        return rows.select("*", F.inline(F.array(*marks)))
+
+    return union_all([events(returns, (BACKING_DAYS, -1), (0, +1)), events(purchases, (0, 0))])
 
 
 def _verdicts(timeline: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def _verdicts(timeline: DataFrame) -> DataFrame:
 def _within_reach(months: Iterable[int], direction: int) -> set[int]:
     """The months (yyyymm), and those that a backing window can reach forward or back from them."""
     counted = (month // 100 * 12 + month % 100 - 1 for month in months)
-    reached = {index + direction * step for index in counted for step in range(_MONTHS_IN_REACH + 1)}
+    reached = {index + direction * n for index in counted for n in range(_MONTHS_IN_REACH + 1)}
     return {index // 12 * 100 + index % 12 + 1 for index in reached}
 
 
