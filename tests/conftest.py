@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_data import write_empty_folder, write_odd_folder
-from tests.support import settings
-from tillhouse.operators import joins, running
+from tests.support import large_scale_paths
 from tillhouse.session import build_session
 from tillhouse.sources.store import Store
 
@@ -59,10 +58,6 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small inputs down the paths meant for large ones: slices, salts and no broadcasts."""
-    monkeypatch.setattr(running, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with large_scale_paths(spark):
         yield

@@ -8,8 +8,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators import joins, running
 from tillhouse.operators.frames import literal_rows
 from tillhouse.star.cleaning import RAW_LINES
 
@@ -52,6 +54,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def large_scale_paths(spark: SparkSession):
+    """Send small inputs down the paths meant for large ones: slices, salts and no broadcasts."""
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, no_broadcasts):
+        patch.setattr(running, "MIN_SLICE_ROWS", 3)
+        patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(joins, "MIN_SAMPLED_ROWS", 2)
+        yield
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as sorted tuples. Floats sort last, so that rounding noise cannot reorder rows."""
 

@@ -2,12 +2,14 @@
 
 import importlib
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_scale_paths
 from tillhouse.crosscheck import has_sql, sql_for
+from tillhouse.sources.scratch import materialize
 
 PACKAGES = ("sources", "star", "quality", "plans", "reports", "mining", "learning", "streaming")
 QUERIES = {
@@ -25,6 +27,7 @@ ROWS_WITHOUT_DATA = {
     "check_unique_keys": 10,
     "check_foreign_keys": 13,
     "check_column_domains": 6,
+    "check_fact_rules": 10,
     "reconcile_line_routes": 7,
     "profile_raw_columns": 8,
     "warehouse_refresh_keep_dimensions": 8,
@@ -34,19 +37,47 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use this fixture, a few at a time."""
+    items = (item for item in request.session.items if request.fixturename in item.fixturenames)
+
+    def run(name: str):
+        return materialize(QUERIES[name](spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        names = [item.callspec.params["name"] for item in items]
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small):
+    return run_selected(request, spark, small)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd):
+    with large_scale_paths(spark):
+        return run_selected(request, spark, odd)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty):
+    return run_selected(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_agrees_on_sample_tables(spark, small, name):
-    assert_matches_sql(QUERIES[name](spark, small), small, sql_for(name))
+def test_agrees_on_sample_tables(sample_results, small, name):
+    assert_matches_sql(sample_results[name].result(), small, sql_for(name))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_agrees_on_odd_rows_with_slices_and_salts(spark, odd, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd), odd, sql_for(name))
+def test_agrees_on_odd_rows_with_slices_and_salts(odd_results, odd, name):
+    assert_matches_sql(odd_results[name].result(), odd, sql_for(name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_runs_on_empty_tables(empty_results, name):
+    assert empty_results[name].result().count() == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_comparison_notices_one_cent_and_one_extra_row(spark, small):

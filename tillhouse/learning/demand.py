@@ -2,7 +2,8 @@
 
 Most products sell too rarely for a model of their own. So the forecast is made top-down: one
 regression over all products learns how to split demand among them, and the shop's weekly total,
-which is far steadier, sets the level.
+which is far steadier, sets the level. The split leans toward products that are likely to sell
+at all, which lowers the absolute error at the price of understating the slowest movers.
 """
 
 from __future__ import annotations
@@ -62,7 +63,8 @@ def forecast(history: DataFrame) -> DataFrame:
     """
     history = history.withColumn("units", F.least("units", F.lit(BULK_UNITS)))
     weights = _fit_weights(_snapshots(history, TRAINING_LAGS))
-    rate = F.greatest(weighted_sum(weights), F.lit(0.0))
+    chance_to_sell = 1 - F.exp(-HORIZON_WEEKS * F.col("orders_per_week"))
+    rate = F.greatest(weighted_sum(weights), F.lit(0.0)) * chance_to_sell
     rates = materialize(_snapshots(history, [0]).select("product_key", rate.alias("rate")))
     total_rate = rates.agg(F.sum("rate")).first()[0] or 1.0
     levels = F.posexplode(F.lit(_shop_levels(history))).alias("ahead", "level")
@@ -84,6 +86,7 @@ def _snapshots(history: DataFrame, lags: Sequence[int]) -> DataFrame:
         .agg(
             F.array(*rates).alias("features"),
             rate("units", -HORIZON_WEEKS, HORIZON_WEEKS).alias("label"),
+            rate("orders", 0, WEEKS_PER_YEAR).alias("orders_per_week"),
             F.max(ago).alias("weeks_known"),
         )
         .where(F.col("weeks_known") >= 0)

@@ -15,7 +15,6 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans import database_load, drills, figures, load, lookups, purge, staged, summary
 from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS
 from tillhouse.sources import scratch
-from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.data_folder import SNAPSHOT_TABLES, STAGED_SALES, DataFolder
 from tillhouse.sources.database import SETTINGS_PREFIX, Database, trial_database
 from tillhouse.sources.deliveries import unpack_deliveries
@@ -39,9 +38,8 @@ def warehouse_load_from_files(
     """Unpack the deliveries to CSV files and rebuild the warehouse from them; returns its facts."""
     csv_folder = scratch.new_folder(spark, "deliveries")
     unpack_deliveries(DataFolder(spark, data_dir).invoice_files(), csv_folder)
-    raw = read_csv_files(spark, csv_folder.path, allow_empty=True)
-    release = load.refresh(Store.at(spark, warehouse), raw).release
-    return facts.ledger({fact: release.read(fact) for fact in FACTS})
+    report = load.refresh_from_csv(Store.at(spark, warehouse), csv_folder.path, allow_empty=True)
+    return facts.ledger({fact: report.release.read(fact) for fact in FACTS})
 
 
 def warehouse_refresh_keep_dimensions(

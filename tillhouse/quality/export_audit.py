@@ -10,9 +10,16 @@ from tillhouse.functions.numbers import MONEY_TOTAL, unit_sum
 from tillhouse.functions.text import present, strip
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sequences import as_of
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, Table, Tables
 from tillhouse.sources.scratch import materialize
-from tillhouse.star.cleaning import CLEAN_FIELDS, RAW_FIELDS, clean_lines, parse_lines
+from tillhouse.star.cleaning import (
+    CLEAN_FIELDS,
+    RAW_FIELDS,
+    clean_lines,
+    explain_timestamps,
+    parse_lines,
+)
 from tillhouse.star.facts import sales_lines
 
 FINE_TOTAL = "decimal(38,4)"
@@ -131,6 +138,28 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
     return invoices.where(F.greatest("customers", "countries", "days") > 1)
 
 
+def swapped_dates(raw: DataFrame, tolerance_days: int = 3) -> DataFrame:
+    """Ambiguous dates that were read month first, but fit their place in the file day first.
+
+    Exports run roughly in time order. So a line is suspect if swapping its day and month brings
+    it within the tolerance of the last line before it whose date leaves no doubt.
+    """
+    day, neighbour = F.col("date_as_read"), F.col("neighbour.date_as_read")
+    dated = materialize(
+        explain_timestamps(raw).select(
+            "src_row", "is_ambiguous", F.col("invoice_ts").cast("date").alias("date_as_read")
+        )
+    )
+    doubtful = dated.where("is_ambiguous").select("src_row", day)
+    certain = dated.where(~F.col("is_ambiguous") & day.isNotNull()).select("src_row", day)
+    swapped = F.make_date(F.year(day), F.dayofmonth(day), F.month(day))
+    return (
+        as_of(doubtful, certain, [], ["src_row"], "neighbour")
+        .where(F.abs(F.date_diff(swapped, neighbour)) <= tolerance_days)
+        .select("src_row", day, swapped.alias("likely_date"), neighbour.alias("neighbour_date"))
+    )
+
+
 def resent_changes(raw: DataFrame, warehouse: Tables) -> DataFrame:
     """Old and new sales, product by product, of the stored invoices that an export sends again."""
     sales = warehouse.read(FACT_SALES)

@@ -11,7 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import constraints, export_audit
+from tillhouse.quality import constraints, export_audit, fact_rules
 from tillhouse.quality.constraints import Verdict
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, FACTS, Table
 from tillhouse.sources.data_folder import (
@@ -71,6 +71,11 @@ def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return _announced("domains", constraints.check_domains(offers))
 
 
+def check_fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fact rows that today's routing and pricing rules would not have produced."""
+    return fact_rules.check_rules(DataFolder(spark, data_dir))
+
+
 def reconcile_line_routes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -95,6 +100,11 @@ def invoice_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_audit.header_conflicts(clean_lines(DataFolder(spark, data_dir).invoice_lines()))
 
 
+def suspect_date_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the export whose day and month were probably read the wrong way."""
+    return export_audit.swapped_dates(DataFolder(spark, data_dir).invoice_lines())
+
+
 def resent_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the export would change in invoices that the warehouse already holds."""
     folder = DataFolder(spark, data_dir)

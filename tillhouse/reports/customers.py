@@ -78,10 +78,10 @@ def cohort_retention(warehouse: Tables) -> DataFrame:
     cohorts = activity.groupBy("cohort_month").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "sums"))).alias("months")
     )
-    later_months = F.sequence("cohort_month", F.lit(today), F.expr("INTERVAL 1 MONTH"))
-    grid = cohorts.select("*", F.posexplode(later_months).alias("months_since", "month"))
+    age = 12 * (today.year - F.year("cohort_month")) + today.month - F.month("cohort_month")
+    grid = cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), age)))
     size = F.try_element_at("months", "cohort_month")["buyers"]
-    sums = F.try_element_at("months", "month")
+    sums = F.try_element_at("months", F.add_months("cohort_month", "months_since"))
     active = F.coalesce(sums["buyers"], F.lit(0))
     return grid.select(
         "cohort_month",

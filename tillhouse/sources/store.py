@@ -28,6 +28,14 @@ from tillhouse.sources.filesystem import Location
 
 MONTH = "year_month"
 
+# Bloom filters are sized to the values they hold, from 2 KB up to Parquet's limit of 1 MB, which
+# stays selective for row groups of up to a million rows.
+_BLOOM_OPTIONS = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number": 10,
+    "parquet.block.row.count.limit": 1_000_000,
+}
+
 
 class Store:
     """The tables under one root folder, which need not exist yet."""
@@ -182,11 +190,7 @@ def _writer(rows: DataFrame, table: Table, rebalance: bool) -> DataFrameWriter:
     balanced = dated.hint("rebalance", MONTH) if rebalance else dated
     arranged = balanced.sortWithinPartitions(MONTH, *table.layout.sorted_by)
     filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.layout.bloom_filters}
-    return (
-        arranged.write.partitionBy(MONTH)
-        .option("parquet.bloom.filter.adaptive.enabled", True)
-        .options(**filters)
-    )
+    return arranged.write.partitionBy(MONTH).options(**_BLOOM_OPTIONS, **filters)
 
 
 def _data_folders(root: Location, write: str, table: Table) -> list[str]:

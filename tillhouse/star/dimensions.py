@@ -15,7 +15,7 @@ from tillhouse.functions import rules
 from tillhouse.operators.running import Slices, number_rows
 from tillhouse.schema import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_TIME, Table
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.store import Draft, Release
 from tillhouse.star import members
 
@@ -52,7 +52,7 @@ def insert_absent(draft: Draft, dimension: Table, offered: DataFrame) -> int:
     """Append the offered members that the dimension lacks. With none, nothing is written."""
     identity = dimension.natural_key or dimension.key
     absent = offered.join(draft.read(dimension).select(identity), identity, "left_anti")
-    with cached(absent) as new:
+    with materialized(absent) as new:
         count = new.count()
         if count:
             draft.append(dimension, _with_keys(new, count, draft, dimension))
@@ -71,7 +71,7 @@ def upsert_products(draft: Draft, lines: DataFrame) -> None:
 
     An unknown or blank description never replaces a stored one. Keys and flags stay.
     """
-    with cached(members.products(lines)) as offered:
+    with materialized(members.products(lines)) as offered:
         named = offered.where(~F.col("description").isin(rules.UNKNOWN_DESCRIPTION, ""))
         compared = draft.read(DIM_PRODUCT).join(
             named.select("stock_code", F.col("description").alias("offered")), "stock_code", "left"

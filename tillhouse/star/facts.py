@@ -126,11 +126,13 @@ def append_fact(
 ) -> DataFrame:
     """Key routed lines, number them in `file_order` from `after + 1`, and write them.
 
-    Numbering comes last, and its slices are written as they are: exports run roughly in time
-    order, so a slice touches few months. With broadcast dimensions that is the only shuffle.
+    Numbering comes last, and the sales are written slice by slice: exports run roughly in time
+    order, so a slice touches few months. With broadcast dimensions that is their only shuffle.
+    The other facts are too thin per slice for that, and are gathered by month.
     """
     keyed = with_surrogate_keys(routed, draft, fact.dimensions)
-    return draft.append(fact, number_rows(keyed, fact.key, order, after, routed), rebalance=False)
+    numbered = number_rows(keyed, fact.key, order, after, probe=routed)
+    return draft.append(fact, numbered, rebalance=fact != FACT_SALES)
 
 
 def kind_of(fact: Table) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.errors import TillhouseError
 from tillhouse.operators.frames import spread
 from tillhouse.schema import Table
-from tillhouse.session import default_settings
+from tillhouse.session import default_settings, shuffle_width
 from tillhouse.sources import scratch
 from tillhouse.sources.store import Draft, Release, Store
 
@@ -50,7 +50,7 @@ class StreamJob:
         arrived and then stops.
         """
         progress = store.root / "progress" / self.name
-        if self._last_batch(store.current()) is not None and not progress.exists():
+        if self.last_batch(store.current()) is not None and not progress.exists():
             # Batch ids would start again, and new data would be taken for replays.
             raise TillhouseError(f"{self.name} has published batches, but {progress.path} is gone")
         writer = (
@@ -60,13 +60,13 @@ class StreamJob:
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(partial(self.commit, store))
         )
-        with default_settings(store.spark, _STATE_SETTINGS):
+        with default_settings(store.spark, _stream_defaults(store.spark)):
             return writer.start()
 
     def commit(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish one batch of the plan's output, unless it is published already."""
         draft = store.draft()
-        last = self._last_batch(draft)
+        last = self.last_batch(draft)
         if last is not None and batch_id <= last:
             # Stateful operators save their state only once their output has been consumed.
             batch.write.format("noop").mode("append").save()
@@ -79,10 +79,18 @@ class StreamJob:
     def _note(self) -> str:
         return f"last_batch_of_{self.name}"
 
-    def _last_batch(self, release: Release) -> int | None:
+    def last_batch(self, release: Release) -> int | None:
+        """The id of this job's latest batch in the release, if any."""
         return release.notes.get(self._note)
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """A stream keeps its first partition count for life, and each partition opens a state store."""
+    is_local = scratch.runs_in_one_process(spark)
+    partitions = spark.sparkContext.defaultParallelism if is_local else shuffle_width(spark)
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that appear below a folder, as a stream in the table's schema."""
     return spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(folder)
@@ -94,6 +102,8 @@ def replay(job: StreamJob, rows: DataFrame, store: Store, batches: int = 3) -> R
     The rows arrive in the order of their key, in batches of about equal size. The job is stopped
     after each batch, and resumes from its saved progress for the next.
     """
+    if job.last_batch(store.current()) is not None:
+        raise TillhouseError(f"{job.name} has run on {store.root.path}; a replay would count twice")
     folder = scratch.new_folder(store.spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     _write_batches(rows, job.source.key, batches, waiting.path)
