@@ -100,18 +100,21 @@ def _in_cents(lines: DataFrame) -> DataFrame:
 
 
 def with_surrogate_keys(
-    lines: DataFrame, warehouse: Tables, dimensions: Iterable[Table] = KEYED_DIMENSIONS
+    lines: DataFrame,
+    warehouse: Tables,
+    dimensions: Iterable[Table] = KEYED_DIMENSIONS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the lines' dimension keys, null for unknown members, and the product's `is_physical`.
 
-    Date and time keys are computed, not looked up.
+    Date and time keys are computed, not looked up. `probe` is as in `lookup`.
     """
-    keyed = lines
+    keyed, probe = lines, lines if probe is None else probe
     for dimension in dimensions:
         if dimension.natural_key:
             flags = ["is_physical"] if dimension == DIM_PRODUCT else []
             keys = warehouse.read(dimension).select(*dimension.unique_columns, *flags)
-            keyed = lookup(keyed, keys, dimension.natural_key, probe=lines)
+            keyed = lookup(keyed, keys, dimension.natural_key, probe=probe)
     moment = F.col("invoice_ts")
     return keyed.withColumns({"date_key": date_key(moment), "time_key": F.hour(moment)})
 

@@ -77,8 +77,11 @@ def build_dim_product(spark: SparkSession, data_dir: str, output: str | None = N
 
 def map_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted line's keys in the stored dimensions; null shows a member not yet known."""
-    lines = clean_invoice_lines(spark, data_dir)
-    return facts.with_surrogate_keys(lines, DataFolder(spark, data_dir)).select(
+    folder = DataFolder(spark, data_dir)
+    lines = cleaning.clean_lines(folder.invoice_lines())
+    # Hot keys show in a fraction of the export, so looking for them need not parse all of it.
+    probe = cleaning.clean_lines(folder.read(cleaning.RAW_LINES).sample(0.05, seed=1))
+    return facts.with_surrogate_keys(lines, folder, probe=probe).select(
         "src_row",
         "country_key",
         "customer_key",
