@@ -118,7 +118,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         assert_same_rows(frame.collect(), rows)
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The physical plan, as `explain('formatted')` prints it."""
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan, as `explain` prints it."""
     execution = frame._jdf.queryExecution()
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, mode)

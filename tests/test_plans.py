@@ -11,6 +11,8 @@ from tests.test_crosscheck import QUERIES
 from tillhouse.plans.lookups import find_rows, lay_out_facts
 from tillhouse.schema import FACT_SALES, FACTS
 from tillhouse.sources.data_folder import DataFolder
+from tillhouse.sources.deliveries import read_deliveries
+from tillhouse.star.cleaning import parse_lines
 
 FORBIDDEN = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
@@ -61,6 +63,13 @@ def test_filters_on_cleaned_lines_do_not_repeat_the_parsing(spark, small):
     assert "description" not in plan
 
 
+def test_reading_and_cleaning_csv_stay_within_what_the_jvm_compiles(spark, small):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parsed = parse_lines(read_deliveries(DataFolder(spark, small).invoice_files()))
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_report_filters_and_columns_reach_the_scan(spark, small):
     plan = plan_of(QUERIES["product_price_history"](spark, small))
     assert "GreaterThan(quantity,0), GreaterThan(unit_price,0.00)" in plan
