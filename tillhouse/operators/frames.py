@@ -58,9 +58,10 @@ def spread(scan: DataFrame, key: str, run_length: int = 128) -> DataFrame:
 
 
 def computed_once(**columns: Column) -> Column:
-    """Columns for a `select` that later filters cannot be pushed through.
+    """Columns for a `select`, behind a barrier that later filters cannot be pushed through.
 
     Catalyst copies a projection's expressions into every filter that it moves below it, which
-    repeats costly parsing many times per row. It does not move filters below a generator.
+    repeats costly parsing many times per row. It does not move filters below a generator, which
+    also starts a new generated method and so keeps each short enough for the JVM to compile.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

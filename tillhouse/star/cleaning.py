@@ -68,8 +68,11 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     given = raw.withColumn("raw", F.array(*RAW_FIELDS)).withColumns(
         {name: present(name) for name in RAW_FIELDS}
     )
-    stripped = given.withColumns(
-        {name: strip(F.col(name)) for name in RAW_FIELDS if name != "invoice_no"}
+    # The description decides nothing, so it stays outside both barriers and can be pruned.
+    tested = [name for name in RAW_FIELDS if name not in ("invoice_no", "description")]
+    stripped = given.withColumn("description", strip(F.col("description"))).select(
+        *(column for column in given.columns if column not in tested),
+        computed_once(**{name: strip(F.col(name)) for name in tested}),
     )
     typed = stripped.withColumns(
         {

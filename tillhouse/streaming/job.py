@@ -91,9 +91,15 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
 
 
-def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The Parquet files that appear below a folder, as a stream in the table's schema."""
-    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(folder)
+def watch_folder(
+    spark: SparkSession, folder: str, table: Table, max_files: int = 100_000
+) -> DataFrame:
+    """The Parquet files that appear below a folder, as a stream in the table's schema.
+
+    A backlog is worked off in batches of `max_files`, so that a failure repeats only one of them.
+    """
+    reader = spark.readStream.schema(table.ddl)
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).parquet(folder)
 
 
 def replay(job: StreamJob, rows: DataFrame, store: Store, batches: int = 3) -> Release:
