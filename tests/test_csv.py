@@ -1,5 +1,6 @@
 """CSV deliveries, in a table and on disk, against Python's own CSV reader."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -109,6 +110,22 @@ def test_inch_marks_do_not_swallow_lines(spark, tmp_path, as_if_large, large_fil
     assert fields_in_file_order(spark, tmp_path / "export.csv", large_file_bytes) == expected
 
 
+def test_gzipped_and_plain_files_keep_their_order(spark, tmp_path):
+    def export(invoice: str) -> bytes:
+        return "\n".join([HEADER, *[f"{invoice},A1,café,1,1/2/2023,2,3,X"] * 900]).encode("latin-1")
+
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(export("first")))
+    (tmp_path / "2.csv").write_bytes(export("second"))
+    expected = [line[1:] for name in ("first", "second") for line in lines_in(export(name))]
+    assert fields_in_file_order(spark, tmp_path, 10**9) == expected
+
+
+def test_a_large_file_is_never_read_whole(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *["1,A1,mug,1,1/2/2023,2,3,X"] * 99]))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert len(fields_in_file_order(spark, tmp_path, large_file_bytes=1000)) == 99
+
+
 def test_a_huge_quoted_field_is_read_whole(spark, tmp_path):
     text = 'a"b,\n' * 100_000
     quoted = text.replace('"', '""')

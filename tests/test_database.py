@@ -25,7 +25,8 @@ def assert_same_tables(database, warehouse, tables=STAR):
 def test_keys_text_nulls_and_cents_survive_two_loads(spark, odd, database):
     folder = DataFolder(spark, odd)
     reset_tables(database)
-    first, second = load_database(database, folder), load_database(database, folder)
+    tables = {table: folder.read(table) for table in STAR}
+    first, second = load_database(database, tables), load_database(database, tables)
     assert (first[DIM_CUSTOMER], second[DIM_CUSTOMER]) == (12, 0)
     assert first[FACT_FEES] == second[FACT_FEES] == 60
     assert_same_tables(database, folder)
@@ -52,7 +53,8 @@ def test_rows_inserted_again_after_a_lost_executor_are_not_doubled(
 
     reset_tables(database, [FACT_FEES])
     monkeypatch.setattr(database, "insert", insert_twice_once)
-    assert load_database(database, folder, [FACT_FEES])[FACT_FEES] == folder.read(FACT_FEES).count()
+    fees = folder.read(FACT_FEES)
+    assert load_database(database, {FACT_FEES: fees}) == {FACT_FEES: fees.count()}
     assert_same_tables(database, folder, [FACT_FEES])
 
 

@@ -103,9 +103,10 @@ def _sql(store: Store, options: argparse.Namespace) -> None:
 
 def _to_database(store: Store, options: argparse.Namespace) -> None:
     database, release = Database.from_session(store.spark, options.url), _published(store)
+    tables = {table: release.read(table) for table in STAR}
     if not options.keep_tables:
         database_load.reset_tables(database, constraints=options.constraints)
-    inserted = database_load.load_database(database, release)
+    inserted = database_load.load_database(database, tables)
     print(json.dumps({table.name: rows for table, rows in inserted.items()}))
 
 

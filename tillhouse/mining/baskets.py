@@ -27,8 +27,8 @@ class Baskets:
     """All baskets, written to the shared folder because every analysis reads them several times.
 
     `items` has one row per `invoice_no` and `product_key`, with the basket's `bit` (0 unless it
-    is a giant) and the number of `blocks` it is cut into. `sizes` has each basket's `size`, and
-    `products` each product's number of `baskets` and its `giants`.
+    is a giant) and the number of `blocks` it is cut into. `sizes` has each basket's `size` and
+    a numeric `id`, and `products` each product's number of `baskets` and its `giants`.
     """
 
     items: DataFrame
@@ -39,7 +39,8 @@ class Baskets:
     @classmethod
     def of(cls, purchases: DataFrame) -> Baskets:
         contents = materialize(purchases.select("invoice_no", "product_key").distinct())
-        sizes = materialize(contents.groupBy("invoice_no").agg(F.count("*").alias("size")))
+        counted = contents.groupBy("invoice_no").agg(F.count("*").alias("size"))
+        sizes = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
         large = materialize(_large_baskets(sizes))
         items = lookup(contents, large, "invoice_no").fillna({"bit": 0, "blocks": 1})
         products = items.groupBy("product_key").agg(

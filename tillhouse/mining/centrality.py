@@ -33,9 +33,9 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
 def _scores(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     shared = lookup(baskets.items, baskets.sizes.where(F.col("size") > 1), "invoice_no", "inner")
     linked = materialize(
-        shared.groupBy("product_key").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight")
-        )
+        shared.groupBy("product_key")
+        .agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight"))
+        .withColumn("private_pool", -1 - F.monotonically_increasing_id())
     )
     channels = materialize(_channels(shared, linked))
     hot_products, hot_pools = (hot_keys(channels, [key]) for key in ("product_key", "pool"))
@@ -73,13 +73,13 @@ def _channels(shared: DataFrame, linked: DataFrame) -> DataFrame:
     in_baskets = lookup(shared, linked, "product_key").select(
         "product_key",
         "link_weight",
-        F.concat(F.lit("b"), "invoice_no").alias("pool"),
+        F.col("id").alias("pool"),
         F.lit(1).alias("draws"),
     )
     private = linked.select(
         "product_key",
         "link_weight",
-        F.concat(F.lit("p"), F.col("product_key").cast("string")).alias("pool"),
+        F.col("private_pool").alias("pool"),
         (-F.col("baskets")).alias("draws"),
     )
     return in_baskets.unionByName(private)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import database_load, drills, figures, load, lookups, purge, staged, summary
-from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS
+from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS, Table
 from tillhouse.sources import scratch
 from tillhouse.sources.data_folder import SNAPSHOT_TABLES, STAGED_SALES, DataFolder
 from tillhouse.sources.database import SETTINGS_PREFIX, Database, trial_database
@@ -79,15 +79,16 @@ def warehouse_database_load(
     database inside its own process.
     """
     folder = DataFolder(spark, data_dir)
+    tables = {table: folder.read(table) for table in SNAPSHOT_TABLES}
     is_named = url or spark.conf.get(SETTINGS_PREFIX + "url", None)
     opened = nullcontext(Database.from_session(spark, url)) if is_named else trial_database(spark)
     with opened as database:
         database_load.reset_tables(database, SNAPSHOT_TABLES)
-        return union_all([_verified_load(database, folder, number) for number in (1, 2)])
+        return union_all([_verified_load(database, tables, number) for number in (1, 2)])
 
 
-def _verified_load(database: Database, folder: DataFolder, number: int) -> DataFrame:
-    inserted = database_load.load_database(database, folder, SNAPSHOT_TABLES)
+def _verified_load(database: Database, tables: dict[Table, DataFrame], number: int) -> DataFrame:
+    inserted = database_load.load_database(database, tables)
     totals = scratch.materialize(database_load.control_totals(database, SNAPSHOT_TABLES))
     counts = (F.when(F.col("table_name") == table.name, rows) for table, rows in inserted.items())
     return totals.select(

@@ -23,7 +23,7 @@ HALF_CENT = Decimal("0.005")
 def check_rules(warehouse: Tables) -> DataFrame:
     """Per fact and rule: the rows that break it, their amount, and the lowest of their keys.
 
-    A rule that needs the product does not judge rows whose product is absent.
+    A rule that needs the product skips rows whose product is absent.
     """
     products = warehouse.read(DIM_PRODUCT).select("product_key", "stock_code", "is_physical")
 

@@ -1,7 +1,8 @@
 """Latin-1 CSV exports on a file system, from many small files to one huge one.
 
 Small files are read whole, without a shuffle. Large ones are read line by line in parallel
-splits, and the few records that span lines are put together again afterwards.
+splits, and the few records that span lines are put together again afterwards. Gzipped files are
+read line by line too, but cannot be split.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tillhouse.sources.filesystem import Location
 from tillhouse.sources.scratch import materialize
 
 LARGE_FILE_BYTES = 16 << 20
+MAX_GZIP_RATIO = 1032
 
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
@@ -45,22 +47,24 @@ def read_csv_files(
     if not Location(spark, path).exists():
         raise MissingSource(f"no CSV files at {path}")
     reader = spark.read.option("recursiveFileLookup", True)
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    by_line = is_gzipped | (F.col("_metadata.file_size") > large_file_bytes)
+    source = F.col("_metadata.file_path").alias("source")
     files = reader.format("binaryFile").load(path)
-    files = files.select(F.col("_metadata.file_path").alias("source"), "length", "content")
-    count, largest = files.agg(F.count("*"), F.max("length")).first()
+    count, read_by_line = files.agg(F.count("*"), F.count_if(by_line)).first()
     if not count and not allow_empty:
         raise MissingSource(f"no CSV files at {path}")
 
-    records = split_records(files.where(F.col("length") <= large_file_bytes).drop("length"))
-    if count and largest > large_file_bytes:
-        text = reader.text(path, lineSep="\n")
-        large = text.where(F.col("_metadata.file_size") > large_file_bytes)
-        records = records.unionByName(_records_from_lines(_numbered_lines(large)))
+    records = split_records(files.where(~by_line).select(source, "content"))
+    if read_by_line:
+        text = reader.text(path, lineSep="\n").where(by_line)
+        records = records.unionByName(_records_from_lines(_numbered_lines(text)))
 
     # A file has fewer records than bytes, so the bytes of earlier files are a safe offset.
-    sizes = files.select("source", "length")
-    ends = accumulate(sizes, [], ["source"], {"end": running_sum(F.col("length"))}, count)
-    offsets = materialize(ends.select("source", (F.col("end") - F.col("length")).alias("offset")))
+    room = F.col("length") * F.when(is_gzipped, MAX_GZIP_RATIO).otherwise(1)
+    sizes = files.select(source, room.alias("room"))
+    ends = accumulate(sizes, [], ["source"], {"end": running_sum(F.col("room"))}, count)
+    offsets = materialize(ends.select("source", (F.col("end") - F.col("room")).alias("offset")))
     lines = lookup(raw_lines(records), offsets, "source", probe=records)
     return lines.withColumn("src_row", F.col("offset") + F.col("record_no")).drop("offset")
 

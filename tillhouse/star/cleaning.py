@@ -65,25 +65,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     """
     others = [column for column in raw.columns if column not in (*RAW_FIELDS, "reason")]
     earlier_fault = ["reason"] if "reason" in raw.columns else []
-    given = raw.withColumn("raw", F.array(*RAW_FIELDS)).withColumns(
-        {name: present(name) for name in RAW_FIELDS}
-    )
-    # The description decides nothing, so it stays outside both barriers and can be pruned.
-    tested = [name for name in RAW_FIELDS if name not in ("invoice_no", "description")]
-    stripped = given.withColumn("description", strip(F.col("description"))).select(
-        *(column for column in given.columns if column not in tested),
-        computed_once(**{name: strip(F.col(name)) for name in tested}),
-    )
-    typed = stripped.withColumns(
-        {
-            "stock_code": F.coalesce("stock_code", F.lit(rules.MISSING_NAME)),
-            "country": F.coalesce("country", F.lit(rules.MISSING_NAME)),
-            "invoice_ts": read_timestamp(F.col("invoice_date")),
-            "units": read_whole(F.col("quantity")),
-            "price": read_decimal(F.col("unit_price")),
-            "customer_no": read_truncated(F.col("customer_id")),
-        }
-    ).withColumn("amount", F.col("units").try_cast("int") * F.col("price"))
+    typed = raw.withColumn("raw", F.array(*RAW_FIELDS)).transform(_stripped).transform(_typed)
     judged = typed.select(
         *others,
         "raw",
@@ -106,6 +88,31 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     return judged.select(*others, *CLEAN_FIELDS, "total_amount", "reason", kept_raw)
 
 
+def _stripped(raw: DataFrame) -> DataFrame:
+    """Missing fields become null, and all but the invoice number lose their padding."""
+    given = raw.withColumns({name: present(name) for name in RAW_FIELDS})
+    # The description decides nothing, so it stays outside the barriers and can be pruned.
+    tested = [name for name in RAW_FIELDS if name not in ("invoice_no", "description")]
+    return given.withColumn("description", strip(F.col("description"))).select(
+        *(column for column in raw.columns if column not in tested),
+        computed_once(**{name: strip(F.col(name)) for name in tested}),
+    )
+
+
+def _typed(stripped: DataFrame) -> DataFrame:
+    """Fill in the placeholders, and put each field's reading beside it: null if unreadable."""
+    readings = {
+        "stock_code": F.coalesce("stock_code", F.lit(rules.MISSING_NAME)),
+        "country": F.coalesce("country", F.lit(rules.MISSING_NAME)),
+        "invoice_ts": read_timestamp(F.col("invoice_date")),
+        "units": read_whole(F.col("quantity")),
+        "price": read_decimal(F.col("unit_price")),
+        "customer_no": read_truncated(F.col("customer_id")),
+    }
+    amount = F.col("units").try_cast("int") * F.col("price")
+    return stripped.withColumns(readings).withColumn("amount", amount)
+
+
 def _first_fault() -> Column:
     """The reason for rejecting a line whose stripped fields stand beside their typed readings."""
     needs_price = F.col("unit_price").isNotNull() | rules.is_service() | rules.is_bad_debt()
