@@ -145,11 +145,12 @@ def test_order_statistics(spark, any_size):
     assert found == {"x": [xs[r - 1] for r in ranks], "y": [ys[r - 1] for r in ranks]}
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("task_edges", [0, 1000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, task_edges):
     chain = [(n, n + 1) for n in range(1999)]
     star = [(5000, n) for n in range(5001, 5500)]
     edges = chain + star + [(-1, -2), (-2, -3), (-3, -1), (-3, -1), (9999, 9999)]
-    labels = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), task_edges)
     groups = groupby(rows_of(labels, "component", "node"), key=lambda row: row[0])
     members = sorted([node for _, node in group] for _, group in groups)
     assert members == [[-3, -2, -1], list(range(2000)), list(range(5000, 5500))]

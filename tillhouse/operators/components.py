@@ -1,29 +1,54 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, workspace
 
+TASK_EDGES = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with one node of its `component`.
 
     Every node merges into whichever of itself and its neighbours hashes lowest. Each pass removes
     a constant share of the nodes, whatever the shape of the graph, so even one long chain takes
-    only a logarithmic number of passes. Nodes that are linked only to themselves are left out.
+    only a logarithmic number of passes. Once at most `task_edges` edges are left, one task merges
+    those. Nodes that are linked only to themselves are left out.
     """
-    edges = materialize(_simplified(edges))
-    merges = []
-    while not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_simplified(_relabelled(edges, merges[-1], "a", "b")))
-
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    for merge in reversed(merges):
-        labels = materialize(_relabelled(merge, labels, "component"))
-    return labels
+    with workspace(edges.sparkSession) as keep:
+        edges = keep(_simplified(edges))
+        merges = []
+        while edges.count() > task_edges:
+            merges.append(keep(_merge_targets(edges, seed=len(merges))))
+            edges = keep(_simplified(_relabelled(edges, merges[-1], "a", "b")))
+
+        labels = _merged_in_one_task(edges)
+        for merge in reversed(merges):
+            labels = _relabelled(merge, keep(labels), "component")
+        return materialize(labels)
+
+
+def _merged_in_one_task(edges: DataFrame) -> DataFrame:
+    def union_find(batches):
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                low, high = sorted((root(a), root(b)))
+                parents[high] = low
+        if parents:
+            yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
+
+    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

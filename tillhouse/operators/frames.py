@@ -26,6 +26,16 @@ def literal_rows(spark: SparkSession, ddl: str, rows: Iterable[Mapping]) -> Data
     return frame.limit(0) if encoded == "[]" else frame
 
 
+def literal_numbers(numbers: Iterable[int]) -> Column:
+    """A constant array of thousands of integers, as one literal rather than one per element."""
+    return F.from_json(F.lit(json.dumps([int(number) for number in numbers])), "array<bigint>")
+
+
+def total(rows: DataFrame, value: Column | str) -> int:
+    """The sum of a value over all rows; 0 if there are none."""
+    return rows.agg(F.sum(value)).first()[0] or 0
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Rows in the table's columns, order and types.
 

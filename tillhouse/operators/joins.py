@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_width
 
-MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 20
 
@@ -43,17 +42,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the commonest keys that would each fill more than half a task on their own.
+    """Hashes of the keys that would each fill half a task: two per task at most.
 
     They only steer the partitioning: a key that the sample misses is still joined in full.
     """
+    tasks = shuffle_width(rows.sparkSession)
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     # The rollup's grand total, which has a null hash, sorts first.
     counts = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
-    largest = counts.take(1 + MAX_HOT_KEYS)
+    largest = counts.take(1 + 2 * tasks)
     if not largest:
         return []
-    fair_share = largest[0]["count"] / shuffle_width(rows.sparkSession)
+    fair_share = largest[0]["count"] / tasks
     return [key for key, count in largest[1:] if count >= max(fair_share / 2, MIN_SAMPLED_ROWS)]
 
 

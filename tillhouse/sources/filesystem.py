@@ -65,12 +65,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make a new file appear complete or not at all; `FileExistsError` if the name is taken."""
         pending = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.pending")
         system, path = pending.handles()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self)

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import MissingSetting
+from tillhouse.session import default_settings
 from tillhouse.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+type Keep = Callable[[DataFrame], DataFrame]
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -66,6 +69,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(path, True)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """For jobs of many steps: gives a function that keeps rows as a table until the block ends.
+
+    A step's shuffle files are released as soon as its table is written, so the job needs the disk
+    of its largest step rather than of all steps together.
+    """
+    release_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with default_settings(spark, release_shuffles), ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block; lost parts are recomputed from lineage."""
