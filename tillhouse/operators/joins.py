@@ -11,6 +11,7 @@ from tillhouse.session import shuffle_width
 
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 20
+FILTER_BLOCKS = 1 << 21
 
 _SALT = "_salt"
 
@@ -35,6 +36,25 @@ def lookup(
     return salted_join(rows, table, keys, hot_keys(rows if probe is None else probe, keys), how)
 
 
+def split_by_bloom_filter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key certainly is not.
+
+    Only the former need be shuffled to join. The filter is broadcast as at most `FILTER_BLOCKS`
+    words of 64 bits, and past ten million keys just excludes fewer rows. Key types must match.
+    """
+    digest = F.xxhash64(*keys)
+    block = F.pmod(F.shiftright(digest, 12), F.lit(FILTER_BLOCKS)).alias("_block")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    blocks = table.groupBy(block).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.select("*", block).join(F.broadcast(blocks), "_block", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(tested.where(side).drop("_block", "_bits") for side in (passes, ~passes))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
