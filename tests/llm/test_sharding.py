@@ -33,7 +33,8 @@ def test_another_shard_count_moves_hardly_more_than_it_must(n_shards, least_to_m
     before = balance(sizes, 24)
     after = balance(sizes, n_shards, before)
     assert after.version == 2 and heaviest(sizes, before) < 1.01 and heaviest(sizes, after) < 1.02
-    assert sum(sizes[slot] for slot in after.moved_since(before)) < 1.02 * least_to_move * sum(sizes)
+    moved = sum(sizes[slot] for slot in after.moved_since(before))
+    assert moved < 1.02 * least_to_move * sum(sizes)
 
 
 def test_the_map_is_edited_only_beyond_the_tolerance():

@@ -18,15 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import KEY, doc_id_of, keyed_texts, unwrapped, wrapped
+from tillhouse.llm.documents import KEY, doc_id_of, keyed_texts, unwrapped, with_texts, without
 from tillhouse.operators.frames import computed_once
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import fits_broadcast, lookup, split_by_bloom_filter
 from tillhouse.sources.scratch import materialize, workspace
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 PARTITION_GROWTH = 1.5
-FILTER_BLOCKS = 1 << 21
 
 
 def find_contamination(
@@ -60,7 +59,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in whose text `find_contamination` finds no item."""
     contaminated = _contained(docs, items, threshold, shingle_words).select(*KEY)
-    return unwrapped(wrapped(docs).join(contaminated, KEY, "left_anti"))
+    return unwrapped(without(docs, contaminated))
 
 
 def _contained(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -73,8 +72,7 @@ def _contained(docs: DataFrame, items: DataFrame, threshold: float, width: int)
         candidates = keep(_candidates(texts, index, width))
         shared = F.size(F.array_intersect(_shingles(width), "shingles"))
         verified = (
-            lookup(candidates, items, "item", "inner")
-            .join(texts, KEY)
+            lookup(with_texts(candidates, texts), items, "item", "inner", probe=candidates)
             .select("*", computed_once(words=_words()))
             .select("*", computed_once(n_shared=shared))
             .where(F.col("n_shared") >= _needed(F.col("n_shingles"), threshold))
@@ -113,7 +111,8 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     if fits_broadcast(index):
         hits = signatures.join(F.broadcast(index), "hash")
     else:
-        hits = _possibly_in(signatures, index).join(index, "hash")
+        possible, _ = split_by_bloom_filter(signatures, index, ["hash"])
+        hits = possible.join(index, "hash")
     return (
         hits.groupBy(*KEY, "item", "hits_needed")
         .agg(F.size(F.collect_set("hash")).alias("hits"))
@@ -122,15 +121,6 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _possibly_in(signatures: DataFrame, index: DataFrame) -> DataFrame:
-    """Spare the shuffle most values, by a Bloom filter of at most `FILTER_BLOCKS` 64-bit rows."""
-    block = F.pmod(F.shiftright("hash", 12), F.lit(FILTER_BLOCKS)).alias("block")
-    bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))")
-    blocks = index.groupBy(block).agg(F.bit_or(bits).alias("set_bits"))
-    tested = signatures.select("*", block).join(F.broadcast(blocks), "block")
-    return tested.where(F.col("set_bits").bitwiseAND(bits) == bits).select(*signatures.columns)
-
-
 def _needed(size: Column, threshold: float) -> Column:
     return F.ceil(size * F.lit(threshold).cast("decimal(10,9)")).cast("long")
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import split_by_bloom_filter
+
 KEY = ["doc", "digest"]
 NO_ID = 2**63 - 1
 
@@ -33,6 +35,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(), text_bytes("text").alias("text"))
 
 
+def with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add their texts to the keys of a few documents, shuffling hardly any other text.
+
+    The keys grow with the corpus, so they are not broadcast at any size; a bounded filter is.
+    """
+    possible, _ = split_by_bloom_filter(texts, chosen, KEY)
+    return possible.join(chosen.hint("merge"), KEY)
+
+
+def without(docs: DataFrame, leaving: DataFrame) -> DataFrame:
+    """The `wrapped` rows whose key is not among a few; most bypass the join as in `with_texts`."""
+    possible, others = split_by_bloom_filter(wrapped(docs), leaving, KEY)
+    return others.unionByName(possible.join(leaving.hint("merge"), KEY, "left_anti"))
+
+
 def unwrapped(rows: DataFrame, results: Column | None = None) -> DataFrame:
     """The input's columns again, then the fields of a struct, which replace any of their names.
 
