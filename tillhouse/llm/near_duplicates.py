@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.darts import Banding, shingle_units
-from tillhouse.llm.documents import KEY, doc_id_of, keyed_texts, unwrapped, wrapped
+from tillhouse.llm.documents import (
+    KEY,
+    doc_id_of,
+    keyed_texts,
+    unwrapped,
+    with_texts,
+    without,
+    wrapped,
+)
 from tillhouse.llm.near_classes import ExactClasses, sharing_keys
 from tillhouse.llm.ragged import portions, structs_of
 from tillhouse.llm.shipping import ship_library
@@ -67,7 +75,7 @@ def drop_near_duplicates(
         classes.where(is_first).groupBy(*KEY).count().where(F.col("count") > 1).select(*KEY)
     )
     leaving = classes.where(~is_first).select(*KEY).union(repeated_firsts)
-    staying = wrapped(docs).join(leaving, KEY, "left_anti")
+    staying = without(docs, leaving)
     if repeated_firsts.count():
         repeats = lookup(wrapped(docs), repeated_firsts, KEY, "left_semi")
         one_each = repeats.groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
@@ -93,7 +101,7 @@ def _classes(docs: DataFrame, threshold: float, width: int, task_shingles: int)
         )
         families = sharing_keys(distinct.select("node", F.explode("keys").alias("key")), keep)
         candidates = distinct.join(families, "node").select(*KEY, "node", "family", "size")
-        members = keep(texts.join(keep(candidates), KEY).drop(*KEY).dropDuplicates(["node"]))
+        members = keep(with_texts(keep(candidates), texts).drop(*KEY).dropDuplicates(["node"]))
         labels = ExactClasses(threshold, width, task_shingles, keep).labels(members)
 
         labelled = keep(
