@@ -62,9 +62,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no tokens.
     """
-    tokenizer = tokenizer_path()
-    encoded = bpe.encode(docs, bpe.compile_lexicon(docs, tokenizer), packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    lexicon = bpe.compile_lexicon(docs, tokenizer_path())
+    return bpe.encode(docs.select("doc_id", "text"), lexicon, packed=True, and_decode=True).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -8,6 +8,7 @@ lexicon holds, so a lexicon can be reused for other corpora.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -17,18 +18,27 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tillhouse.llm.bpe_model import SHORT_WORD_BYTES, BpeModel
-from tillhouse.llm.documents import with_results
-from tillhouse.llm.ragged import Ragged, portions, structs_of
+from tillhouse.llm.ragged import Ragged, portions
 from tillhouse.llm.shipping import ship_file, ship_library
 from tillhouse.llm.transducer import Transducer
+from tillhouse.sources.scratch import workspace
 
 LEXICON_WORDS = 65_536
 
-_COUNT_BYTES = 16 << 20
-_ENCODE_BYTES = 6 << 20
-_DECODE_BYTES = 2 << 20
+_COUNT_BYTES = 8 << 20
+_CONVERT_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +50,7 @@ class Lexicon:
 
 
 def compile_lexicon(docs: DataFrame, tokenizer_path: str, n_words: int = LEXICON_WORDS) -> Lexicon:
-    """Count the words of every `text`, and compile the `n_words` most frequent ones."""
+    """Count the words of every `text`, and compile up to `n_words` of the most frequent ones."""
     spark = docs.sparkSession
     model_file = _ship_model(spark, tokenizer_path)
 
@@ -50,39 +60,40 @@ def compile_lexicon(docs: DataFrame, tokenizer_path: str, n_words: int = LEXICON
                 cut = _model(model_file).cut(batch["text"][rows])
                 yield pa.record_batch({"word": cut.words.to_binary(), "uses": cut.word_counts()})
 
-    frequent = (
-        docs.select(_valid_text().alias("text"))
-        .mapInArrow(count_words, "word binary, uses long")
-        .where(F.length("word") <= SHORT_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-    )
-    words = [bytes(row.word) for row in frequent.take(n_words)]
+    with workspace(spark) as keep:
+        counts = keep(
+            docs.select(_valid_text().alias("text"))
+            .mapInArrow(count_words, "word binary, uses long")
+            .where(F.length("word") <= SHORT_WORD_BYTES)
+            .groupBy("word")
+            .agg(F.sum("uses").alias("uses"))
+        )
+        frequent = counts.where(F.col("uses") > _first_count_left_out(counts, n_words))
+        words = frequent.toArrow()["word"].to_pylist()
     ids = _model(model_file).merge(Ragged.of_rows(words, np.uint8))
     transducer = Transducer.compile(dict(zip(words, ids.to_lists().to_pylist())))
     return Lexicon(model_file, ship_file(spark, transducer.to_bytes(), ".npy"))
 
 
-def encode(docs: DataFrame, lexicon: Lexicon, packed: bool = False) -> DataFrame:
-    """Add `token_ids` and `n_tokens` for each whole `text`, replacing columns of those names.
+def encode(
+    docs: DataFrame, lexicon: Lexicon, packed: bool = False, and_decode: bool = False
+) -> DataFrame:
+    """Replace each whole `text` by `token_ids` and `n_tokens`, and any columns of those names.
 
     The ids are an array, or if `packed` one binary of little-endian 32-bit numbers, as training
-    files hold them. Nothing is added, cut or padded; special tokens written in a text get their
-    own ids. A null or empty text has no tokens, broken UTF-8 counts as U+FFFD, and repeated rows
-    are each encoded. There is no shuffle.
+    files hold them. `and_decode` applies `decode` in the same pass. Nothing is added, cut or
+    padded; special tokens written in a text get their own ids. A null or empty text has no tokens,
+    broken UTF-8 counts as U+FFFD, and repeated rows are each encoded. There is no shuffle.
     """
+    types = {"token_ids": BinaryType() if packed else ArrayType(IntegerType())}
+    types |= {"n_tokens": LongType()} | ({"decoded": StringType()} if and_decode else {})
 
-    @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long")
-    def encoded(texts: pa.Array) -> pa.Array:
-        parts = []
-        for rows in portions(texts, _ENCODE_BYTES):
-            ids = _encode(texts[rows], lexicon)
-            column = ids.to_binary() if packed else ids.to_lists()
-            parts.append(structs_of(token_ids=column, n_tokens=ids.lengths))
-        return pa.concat_arrays(parts)
+    def encoded(texts: pa.Array) -> list:
+        ids = _encode(texts, lexicon)
+        columns = [ids.to_binary() if packed else ids.to_lists(), pa.array(ids.lengths)]
+        return [*columns, _model(lexicon.model_file).decode(ids)] if and_decode else columns
 
-    return with_results(docs, encoded(_valid_text()))
+    return _by_portion(docs, _valid_text(), encoded, types, dropped=["text"])
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -93,17 +104,47 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     model_file = _ship_model(rows.sparkSession, tokenizer_path)
 
-    @F.arrow_udf("string")
-    def decoded(column: pa.Array) -> pa.Array:
-        if pa.types.is_list(column.type):
-            numbers = column.flatten().fill_null(-1).to_numpy().astype("<i4")
-            lengths = column.value_lengths().fill_null(0).to_numpy()
-            column = Ragged.of_lengths(numbers, lengths).to_binary()
-        parts = (Ragged.of_bytes(column[part]) for part in portions(column, _DECODE_BYTES))
-        ids = (Ragged(part.values.view("<i4"), part.offsets // 4) for part in parts)
-        return pa.concat_arrays([_model(model_file).decode(part) for part in ids])
-
-    return rows.withColumn("decoded", decoded("token_ids"))
+    def decoded(column: pa.Array) -> list:
+        packed = Ragged.of_bytes(column)
+        return [_model(model_file).decode(Ragged(packed.values.view("<i4"), packed.offsets // 4))]
+
+    return _by_portion(rows, F.col("token_ids"), decoded, {"decoded": StringType()}, dropped=[])
+
+
+def _by_portion(
+    rows: DataFrame,
+    source: Column,
+    convert: Callable[[pa.Array], list],
+    types: dict[str, DataType],
+    dropped: list[str],
+) -> DataFrame:
+    """Add columns a few megabytes at a time, since they are several times their source's size."""
+    rows = rows.select("*", source.alias("_source")).drop(*dropped, *types)
+    schema = StructType([*rows.schema[:-1], *(StructField(*column) for column in types.items())])
+
+    def converted(batches):
+        for *others, column in (batch.columns for batch in batches):
+            column = _packed(column) if pa.types.is_list(column.type) else column
+            for part in portions(column, _CONVERT_BYTES):
+                columns = [*(other[part] for other in others), *convert(column[part])]
+                yield pa.record_batch(columns, names=schema.names)
+
+    return rows.toDF(*map(str, range(len(rows.columns)))).mapInArrow(converted, schema)
+
+
+def _packed(ids: pa.ListArray) -> pa.BinaryArray:
+    numbers = ids.flatten().fill_null(-1).to_numpy().astype("<i4")
+    return Ragged.of_lengths(numbers, ids.value_lengths().fill_null(0).to_numpy()).to_binary()
+
+
+def _first_count_left_out(counts: DataFrame, n_words: int) -> int:
+    """From how many words have each count, so that no task has to offer its own top words."""
+    room = n_words
+    for uses, words in counts.groupBy("uses").count().orderBy(F.desc("uses")).take(n_words + 1):
+        room -= words
+        if room < 0:
+            return uses
+    return 0
 
 
 def _encode(texts: pa.Array, lexicon: Lexicon) -> Ragged:

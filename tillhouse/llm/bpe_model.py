@@ -83,7 +83,8 @@ class BpeModel:
         self._specials = sorted(added, key=len, reverse=True)
         any_special = "|".join(map(re.escape, self._specials)) or "(?!)"
         self._special_pattern = re.compile(f"({any_special})")
-        rules = Tokenizer.from_str(definition)
+        no_vocabulary = model | {"vocab": {}, "merges": []}
+        rules = Tokenizer.from_str(json.dumps(spec | {"model": no_vocabulary}))
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         self._has_word_rules = (
             (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS

@@ -29,9 +29,9 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with SHA-256 of its ids and of their decoded text."""
-    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir)
-    encoded = bpe.encode(docs, bpe.compile_lexicon(docs, tokenizer), packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    docs = read_table(spark, data_dir, "documents")
+    lexicon = bpe.compile_lexicon(docs, tokenizer_path(tokenizer_dir))
+    return bpe.encode(docs.select("doc_id", "text"), lexicon, packed=True, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
