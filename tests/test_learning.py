@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, duck, rows_of, settings, sql_rows
 from tillhouse.crosscheck import sql_for
-from tillhouse.learning import queries, segments
+from tillhouse.learning import demand, queries, segments
 
 AGED = f"""
     SELECT *, (SELECT max(date) FROM stored_dates) - date AS age FROM ({sql_for("known_purchases")})
@@ -169,3 +169,15 @@ def test_held_out_days_change_outcomes_only(spark, medium, tmp_path, query, days
 def test_odd_rows_give_finite_estimates(spark, odd, query, estimate):
     values = np.array(rows_of(query(spark, odd), estimate), float)
     assert len(values) and np.isfinite(values).all() and values.min() >= 0
+
+
+def test_best_sellers_keep_their_volume_and_a_one_off_order_does_not(spark):
+    random = np.random.default_rng(0)
+    weeks = [(n, week, int(random.poisson(4)) + 1, 1) for n in range(3, 40) for week in range(60)]
+    weeks += [(0, week, int(random.normal(5000, 200)), 50) for week in range(60)]
+    weeks += [(1, week, 800, 9) for week in range(60)]
+    weeks += [(2, week, 90_000 if week == 1 else 5, 1) for week in range(60)]
+    history = spark.createDataFrame(weeks, ["product_key", "weeks_ago", "units", "orders"])
+    forecasts = rows_of(demand.forecast(history).where("product_key < 3"))
+    assert [units for *_, units in forecasts[:8]] == pytest.approx([5000] * 4 + [800] * 4, rel=0.1)
+    assert all(units < 2000 for *_, units in forecasts[8:])

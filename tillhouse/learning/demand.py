@@ -4,6 +4,7 @@ Most products sell too rarely for a model of their own. So the forecast is made
 regression over all products learns how to split demand among them, and the shop's weekly total,
 which is far steadier, sets the level. The split leans toward products that are likely to sell
 at all, which lowers the absolute error at the price of understating the slowest movers.
+The steadier a product sells, at whatever volume, the more its own recent mean takes over.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import quotient, unit_sum
@@ -25,8 +26,12 @@ WEEKS_PER_YEAR = 52
 LOOKBACK_WEEKS = (4, 13, WEEKS_PER_YEAR)
 # Training replays the forecast this many weeks before the test; none is under the horizon.
 TRAINING_LAGS = (4, 8, 12, 16)
-# A week above this is a one-off bulk order, and teaches the model no more than one at the limit.
-BULK_UNITS = 500
+# A week is a one-off if it is rare for the shop, and this many times the product's next best.
+ONE_OFF_QUANTILE = 0.995
+ONE_OFF_FACTOR = 2
+# Where weekly units vary by this share of their mean, that mean counts as much as the regression.
+STEADY_VARIATION = 0.25
+STEADY_WEEKS = 13
 
 
 def backtest(warehouse: Tables) -> DataFrame:
@@ -61,15 +66,36 @@ def forecast(history: DataFrame) -> DataFrame:
 
     The history has each product's `units` and `orders` by `weeks_ago`, where the latest week is 0.
     """
-    history = history.withColumn("units", F.least("units", F.lit(BULK_UNITS)))
+    history = materialize(_without_one_offs(history))
     weights = _fit_weights(_snapshots(history, TRAINING_LAGS))
     chance_to_sell = 1 - F.exp(-HORIZON_WEEKS * F.col("orders_per_week"))
     rate = F.greatest(weighted_sum(weights), F.lit(0.0)) * chance_to_sell
     rates = materialize(_snapshots(history, [0]).select("product_key", rate.alias("rate")))
     total_rate = rates.agg(F.sum("rate")).first()[0] or 1.0
     levels = F.posexplode(F.lit(_shop_levels(history))).alias("ahead", "level")
-    units = F.round(F.col("level") * F.col("rate") / total_rate, DECIMALS)
-    return rates.select("*", levels).select("product_key", "ahead", units.alias("forecast_units"))
+    top_down, trust = F.col("level") * F.col("rate") / total_rate, F.col("trust")
+    units = F.round(trust * F.col("mean") + (1 - trust) * top_down, DECIMALS)
+    weeks = rates.join(_steadiness(history), "product_key").select("*", levels)
+    return weeks.select("product_key", "ahead", units.alias("forecast_units"))
+
+
+def _without_one_offs(history: DataFrame) -> DataFrame:
+    """Scale down a product's best week if nothing like it ever happened again."""
+    best_first = Window.partitionBy("product_key").orderBy(F.desc("units"), "weeks_ago")
+    rare = history.agg(F.ceil(F.percentile("units", ONE_OFF_QUANTILE))).first()[0]
+    plausible = F.greatest(ONE_OFF_FACTOR * F.lead("units").over(best_first), F.lit(rare))
+    of_best = F.when(F.row_number().over(best_first) == 1, plausible)
+    return history.withColumn("units", F.least("units", of_best))
+
+
+def _steadiness(history: DataFrame) -> DataFrame:
+    """Each product's recent weekly `mean`, and a `trust` in it from 0 (erratic) to 1 (constant)."""
+    recent = F.when(F.col("weeks_ago") < STEADY_WEEKS, F.col("units").cast("double")).otherwise(0)
+    mean = F.sum(recent) / STEADY_WEEKS
+    variance = F.greatest(F.sum(recent * recent) / STEADY_WEEKS - mean * mean, F.lit(0.0))
+    tolerated = (STEADY_VARIATION * mean) ** 2
+    trust = F.coalesce(F.try_divide(tolerated, tolerated + variance), F.lit(0.0))
+    return history.groupBy("product_key").agg(mean.alias("mean"), trust.alias("trust"))
 
 
 def _snapshots(history: DataFrame, lags: Sequence[int]) -> DataFrame:
