@@ -1,6 +1,7 @@
 """CSV deliveries, in a table and on disk, against Python's own CSV reader."""
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tests.support import assert_same_rows, rows_of, settings, sql_rows
 from tillhouse.crosscheck import sql_for
 from tillhouse.errors import MissingSource
 from tillhouse.plans.queries import warehouse_load_from_files
-from tillhouse.sources import deliveries
+from tillhouse.sources import csv_records, deliveries
 from tillhouse.sources.csv_files import read_csv_files
 from tillhouse.sources.csv_records import HEADER_NAMES
 from tillhouse.sources.data_folder import DataFolder
@@ -150,3 +151,39 @@ def test_loading_files_equals_loading_their_lines(spark, data_dir, tmp_path):
     sql = f"SELECT * REPLACE ({keys}) FROM ({sql_for('refreshed_facts')})"
     loaded = warehouse_load_from_files(spark, data_dir)
     assert_same_rows(loaded.collect(), sql_rows(str(tmp_path), sql))
+
+
+def test_every_way_of_reading_gives_the_same_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 200)
+    # Made-up files with deliberately broken quoting, and random ones.
+    good, rng = "1,A1,mug,1,1/2/2023,2,3,X\n", random.Random(0)
+    bodies = [
+        '1,7" tray,"two\nlines",1,1/2/2023,2,3,X\n' + good,
+        '1,A1,"stray\n' + good * 4 + '1,A1,"a",1\n' + good,
+        '1,A1,"two\r\nlines"\r\n\r\n' + good * 2,
+        good + '1,A1,"never closed\n' + good * 3,
+        '1,A1,"closed far too late\n' + good * 20 + '\n9" bowl\r\n' + good,
+        *("".join(rng.choices('"",,\n\n\raé', k=rng.randrange(150))) for _ in range(40)),
+    ]
+    texts = [f"{HEADER}\n{body}" for body in bodies] + [f"ï»¿{HEADER}\n{good}", "\n\r\n", ""]
+    contents = [text.encode("latin-1") for text in texts]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+        (tmp_path / f"{number}.gz").write_bytes(gzip.compress(content))
+
+    columns = ("file_id", "record_no", *RAW_FIELDS, "reason", "record")
+    table = spark.createDataFrame(list(enumerate(contents)), "file_id int, content binary")
+    expected = rows_of(deliveries.read_deliveries(table), *columns)
+    assert [row[-2] for row in expected if row[0] == 4] == ["runaway_record"] * 23 + [None]
+    lines = read_csv_files(spark, str(tmp_path), large_file_bytes=0)
+    numbered = lines.selectExpr("int(regexp_extract(source, '([0-9]+)[.][a-z]+$')) AS file_id", "*")
+    for suffix in ("csv", "gz"):
+        assert rows_of(numbered.where(f"source LIKE '%{suffix}'"), *columns) == expected
+
+
+def test_files_that_spark_passes_over_are_accounted_for(spark, tmp_path):
+    for name, text in {"_f.csv": HEADER, "empty.csv": "", "_SUCCESS": "", "a.csv": HEADER}.items():
+        (tmp_path / name).write_text(text)
+    rows = rows_of(read_csv_files(spark, str(tmp_path)), "source", "reason")
+    named = [(Path(source).name, reason) for source, reason in rows]
+    assert named == [("_f.csv", "hidden_file"), ("empty.csv", "unusable_header")]

@@ -2,15 +2,19 @@
 
 Small files are read whole, without a shuffle. Large ones are read line by line in parallel
 splits, and the few records that span lines are put together again afterwards. Gzipped files are
-read line by line too, but cannot be split.
+read line by line too, but cannot be split. Either way gives the same records and numbers.
 """
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingSource, require_settings
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import accumulate, running_count, running_max, running_sum
 from tillhouse.sources.csv_records import (
@@ -18,15 +22,19 @@ from tillhouse.sources.csv_records import (
     QUOTED_TEXT,
     raw_lines,
     read_header,
+    runaway,
     split_records,
 )
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Keep, materialize, workspace
 
 LARGE_FILE_BYTES = 16 << 20
 MAX_GZIP_RATIO = 1032
+HIDDEN_FILE = "hidden_file"
 
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+_LINE = ["source", "line_no"]
+_LINES_PER_ROW = 10_000
 
 
 def read_csv_files(
@@ -39,105 +47,157 @@ def read_csv_files(
     """Raw invoice lines (see `raw_lines`) from one file or all files below a folder.
 
     `src_row` orders the lines by file path, then by position in the file, and has gaps. `source`
-    is the file. In a large file `record_no` counts physical lines, so it can have gaps as well.
-    An absent path raises `MissingSource`. So does one without any content, unless `allow_empty`,
-    since refreshing from it would empty the warehouse.
+    is the file. An empty file gives one row for its unusable header. A file that Spark hides, by a
+    leading `_` or `.`, gives one row with the reason `hidden_file`, unless it is a job's marker.
+    An absent path raises `MissingSource`. So does one without any file, unless `allow_empty`.
     """
     require_settings(source=path)
-    if not Location(spark, path).exists():
+    location = Location(spark, path)
+    if not location.exists() or not ((n_files := location.size()[0]) or allow_empty):
         raise MissingSource(f"no CSV files at {path}")
     reader = spark.read.option("recursiveFileLookup", True)
     is_gzipped = F.col("_metadata.file_name").endswith(".gz")
     by_line = is_gzipped | (F.col("_metadata.file_size") > large_file_bytes)
     source = F.col("_metadata.file_path").alias("source")
     files = reader.format("binaryFile").load(path)
-    count, read_by_line = files.agg(F.count("*"), F.count_if(by_line)).first()
-    if not count and not allow_empty:
-        raise MissingSource(f"no CSV files at {path}")
+    # A file has fewer records than bytes, so the bytes of earlier files are a safe offset.
+    room = F.col("length") * F.when(is_gzipped, MAX_GZIP_RATIO).otherwise(1)
+    listing = materialize(files.select(source, room.alias("room"), by_line.alias("by_line")))
+    n_read, n_by_line = listing.agg(F.count("*"), F.count_if("by_line")).first()
 
     records = split_records(files.where(~by_line).select(source, "content"))
-    if read_by_line:
+    if n_by_line:
         text = reader.text(path, lineSep="\n").where(by_line)
-        records = records.unionByName(_records_from_lines(_numbered_lines(text)))
-
-    # A file has fewer records than bytes, so the bytes of earlier files are a safe offset.
-    room = F.col("length") * F.when(is_gzipped, MAX_GZIP_RATIO).otherwise(1)
-    sizes = files.select(source, room.alias("room"))
-    ends = accumulate(sizes, [], ["source"], {"end": running_sum(F.col("room"))}, count)
+        large = listing.where("by_line").select("source")
+        records = records.unionByName(_records_from_lines(text, large))
+    if n_read < n_files:
+        unread = _unread_files(location)
+        headless = split_records(unread.withColumn("content", F.lit(b"")))
+        headless = headless.drop("fault").withColumnRenamed("why", "fault")
+        records = records.unionByName(headless)
+        listing = union_all([listing, unread.select("source", F.lit(1).alias("room"))])
+
+    ends = accumulate(listing, [], ["source"], {"end": running_sum(F.col("room"))}, n_files)
     offsets = materialize(ends.select("source", (F.col("end") - F.col("room")).alias("offset")))
     lines = lookup(raw_lines(records), offsets, "source", probe=records)
     return lines.withColumn("src_row", F.col("offset") + F.col("record_no")).drop("offset")
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Physical lines with `source`, `line_no` and whether they hold an odd number of quotes."""
-    line = F.col("line")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+def _unread_files(location: Location) -> DataFrame:
+    """The files that Spark's readers pass over in silence."""
+    unread = []
+    for uri, names, size in location.files():
+        is_hidden = any(name.startswith(("_", ".")) and "=" not in name for name in names)
+        if (is_hidden or not size) and names[-1] != "_SUCCESS":
+            unread.append({"source": uri, "why": HIDDEN_FILE if is_hidden else None})
+    return literal_rows(location.spark, "source string, why string", unread)
+
+
+def _records_from_lines(text: DataFrame, files: DataFrame) -> DataFrame:
+    """What `split_records` makes of these files, without ever holding one in a task."""
+    line, first_no = F.col("line"), F.col("first_no")
+    with workspace(text.sparkSession) as keep:
+        lines = _with_byte_order_marks(_numbered_lines(text, keep), files)
+        ends_record = F.coalesce(F.col("line_no") == F.col("last_no"), F.lit(True))
+        trimmed = F.when(ends_record & line.endswith("\r"), F.left(line, F.length(line) - 1))
+        marked = lookup(lines, keep(_broken_lines(lines, keep)), _LINE)
+        marked = marked.withColumn("line", trimmed.otherwise(line))
+        single = marked.where(first_no.isNull() & (line != ""))
+        single = single.select(*_LINE, line.alias("record"), runaway(F.length(line)).alias("fault"))
+        texts = keep(union_all([single, _rejoined(keep(marked.where(first_no.isNotNull())), keep)]))
+
+        so_far = running_sum(F.when(F.col("continues"), 0).otherwise(1))
+        numbered = keep(accumulate(texts, ["source"], ["line_no"], {"so_far": so_far}))
+        headers = numbered.where((F.col("so_far") == 1) & F.isnull("fault"))
+        headers = headers.select("source", F.col("record").alias("header"))
+        layouts = keep(read_header(files.join(headers, "source", "left")))
+        blank = files.join(numbered.where(F.col("so_far") == 1), "source", "left_anti")
+        every = union_all([numbered, blank.withColumn("so_far", F.lit(1))])
+        records = lookup(every, layouts, "source").withColumn("record_no", F.col("so_far") - 1)
+        return materialize(records.drop("line_no", "continues", "so_far"))
+
+
+def _numbered_lines(text: DataFrame, keep: Keep) -> DataFrame:
+    """Physical lines with their `source` and `line_no`, from 1."""
     # Ids count up within a split. Writing the lines out fixes them for all later passes.
-    lines = materialize(
+    lines = keep(
         text.select(
             F.col("_metadata.file_path").alias("source"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
             F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-        ).withColumn("is_unbalanced", quotes % 2 == 1)
+        )
     )
-    splits = materialize(
+    splits = keep(
         lines.groupBy("source", "split").agg(F.max("id").alias("last_id"), F.count("*").alias("n"))
     )
     ends = accumulate(splits, ["source"], ["split"], {"last_no": running_sum(F.col("n"))})
-    shifts = materialize(
-        ends.select("source", "split", (F.col("last_no") - F.col("last_id")).alias("shift"))
-    )
-    return lookup(lines, shifts, ["source", "split"]).select(
-        "source", (F.col("id") + F.col("shift")).alias("line_no"), "line", "is_unbalanced"
+    shift = (F.col("last_no") - F.col("last_id")).alias("shift")
+    return lookup(lines, keep(ends.select("source", "split", shift)), ["source", "split"]).select(
+        "source", (F.col("id") + F.col("shift")).alias("line_no"), "line"
     )
 
 
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    marked = lookup(lines, materialize(_broken_lines(lines)), ["source", "line_no"])
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    rejoined = (
-        marked.where(F.isnotnull("first_no"))
-        .groupBy("source", "first_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-        .withColumnRenamed("first_no", "line_no")
-    )
-    whole = marked.where(F.isnull("first_no")).select(*rejoined.columns)
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    is_filled = ~line.isin("", "\r")
-    texts = whole.unionByName(rejoined).where(is_filled).withColumn("record", record).drop("line")
-
-    first_lines = lines.where(is_filled).groupBy("source").agg(F.min("line_no").alias("line_no"))
-    headers = lookup(texts, materialize(first_lines), ["source", "line_no"], "left_semi")
-    layouts = read_header(headers.withColumnsRenamed({"record": "header", "line_no": "header_no"}))
-    return (
-        lookup(texts, materialize(layouts), "source", probe=lines)
-        .withColumn("record_no", F.col("line_no") - F.col("header_no"))
-        .drop("line_no", "header_no")
-    )
+def _with_byte_order_marks(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Put back the UTF-8 mark that the line reader drops: it shows that a file is not Latin-1."""
+    marked = [
+        source
+        for (source,) in files.collect()
+        if Location(files.sparkSession, unquote(source)).head(len(BOM_UTF8)) == BOM_UTF8
+    ]
+    lost = F.when((F.col("line_no") == 1) & F.col("source").isin(marked), BOM_UTF8.decode(ENCODING))
+    return lines.withColumn("line", F.concat_ws("", lost, "line")) if marked else lines
 
 
-def _broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines of records with a quoted line break, each with its record's `first_no`.
+def _broken_lines(lines: DataFrame, keep: Keep) -> DataFrame:
+    """The lines of records with a quoted line break, with their record's `first_no` and `last_no`.
 
-    Such a record runs from one unbalanced line to the next. An unbalanced line that does not end
-    inside quotes, like one with a bare inch mark, starts none. After it, lines that could start
-    one do so in turns, because every second one is the end of the one before.
+    Whether a line ends inside quotes is worked out for both states that it may start in. Most
+    lines keep the state. Of the others, some flip it and some fix it, so the state anywhere follows
+    from the last line that fixed it and the number of flips since. A record ends on the last line
+    that closes a quote, since one that is never closed is ordinary text.
     """
-    unbalanced = lines.where("is_unbalanced").select(
-        "source", "line_no", F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("could_start")
+    has_lone_quote = F.col("line").contains('"') & ~F.col("line").rlike(rf"^{QUOTED_TEXT}\z")
+    effects = lines.where(has_lone_quote).select(
+        *_LINE,
+        F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("from_outside"),
+        F.concat(F.lit('"'), "line").rlike(_ENDS_INSIDE_QUOTES).alias("from_inside"),
     )
-    turn, turns = F.col("turn"), {"turn": running_count()}
-    counted = accumulate(materialize(unbalanced), ["source"], ["line_no"], turns)
-    resets = {"reset": running_max(F.when(F.col("could_start"), 0).otherwise(turn))}
-    starts = (turn - F.col("reset")) % 2 == 1
-    spans = (
-        accumulate(materialize(counted), ["source"], ["line_no"], resets)
-        .groupBy("source", F.when(starts, turn).otherwise(turn - 1))
-        .agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
-        .where(F.col("first_no") < F.col("last_no"))
+    opens, stays_open = F.col("from_outside"), F.col("from_inside")
+    flip = (opens & ~stays_open).cast("int")
+
+    def carried(rows: DataFrame, **measures) -> DataFrame:
+        return accumulate(keep(rows), ["source"], ["line_no"], measures)
+
+    counted = carried(effects, flips=running_sum(flip))
+    fix = F.struct("line_no", (F.col("flips") + opens.cast("int")).alias("shift"))
+    fixed = carried(counted, fix=running_max(F.when(opens == stays_open, fix), includes_row=False))
+    starts_inside = (F.col("flips") - flip + F.coalesce("fix.shift", F.lit(0))) % 2 == 1
+    turns = fixed.where(starts_inside | opens).select(*_LINE, starts_inside.alias("closes"))
+    opening = running_max(F.when(~F.col("closes"), F.col("line_no")))
+    closing = carried(turns, first_no=opening).where("closes")
+    spans = closing.groupBy("source", "first_no").agg(F.max("line_no").alias("last_no"))
+    starts = F.sequence("first_no", "last_no", F.lit(_LINES_PER_ROW))
+    until = F.least("last_no", F.col("start") + _LINES_PER_ROW - 1)
+    return (
+        spans.withColumn("start", F.explode(starts))
+        .repartition("source", "start")
+        .withColumn("line_no", F.explode(F.sequence("start", until)))
+        .select(*_LINE, "first_no", "last_no")
+    )
+
+
+def _rejoined(pieces: DataFrame, keep: Keep) -> DataFrame:
+    """Records from their lines. The lines of a runaway stay apart, so no group is unbounded."""
+    record = ["source", "first_no"]
+    fault = runaway(F.sum(F.length("line") + 1) - 1).alias("fault")
+    pieces = lookup(pieces, keep(pieces.groupBy(*record).agg(fault).dropna()), record)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        pieces.where(F.isnull("fault"))
+        .groupBy("source", F.col("first_no").alias("line_no"))
+        .agg(F.array_join(in_order, "\n").alias("record"))
     )
-    covered = F.explode(F.sequence("first_no", "last_no")).alias("line_no")
-    return spans.select("source", covered, "first_no")
+    continues = (F.col("line_no") > F.col("first_no")).alias("continues")
+    apart = pieces.where(F.isnotnull("fault")).withColumnRenamed("line", "record")
+    return union_all([joined, apart.select(*_LINE, "record", "fault", continues)])

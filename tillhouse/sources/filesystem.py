@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,33 @@ class Location:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self) -> tuple[int, int]:
+        """How many files there are here, at any depth, and their bytes."""
+        system, path = self.handles()
+        summary = system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
+    def files(self) -> Iterator[tuple[str, list[str], int]]:
+        """Of every file here, hidden or not: its URI, the names that lead to it, and its bytes."""
+        system, path = self.handles()
+        depth, listing = system.makeQualified(path).depth(), system.listFiles(path, True)
+        while listing.hasNext():
+            status = listing.next()
+            uri = status.getPath().toUri()
+            names = uri.getPath().split("/")[1:]
+            yield uri.toString(), names[depth:] or names[-1:], status.getLen()
+
+    def head(self, n_bytes: int) -> bytes:
+        """The first bytes of a file; of a gzipped one, those of its content."""
+        system, path = self.handles()
+        stream = system.open(path)
+        try:
+            if self.path.endswith(".gz"):
+                stream = getattr(self.spark._jvm, "java.util.zip.GZIPInputStream")(stream)
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def _matches(self, pattern: str):
         system, path = (self / pattern).handles()
         return system.globStatus(path) or []
