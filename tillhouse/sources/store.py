@@ -5,14 +5,16 @@
 
 A job writes new folders into a `Draft` and then publishes one small release file. Readers see
 the old tables or the new ones, never a mix, and what a failed job wrote is never listed. Nothing
-is overwritten or deleted, so long queries keep reading the release they started with.
+is overwritten, so long queries keep reading the release they started with. Where only some files
+of a folder are superseded, the release lists the others one by one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Collection, Container, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -44,6 +46,7 @@ class Store:
         require_settings(location=location)
         self.spark = spark
         self.root = Location(spark, location)
+        self._own_writes: dict[str, Table] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Store:
@@ -53,10 +56,12 @@ class Store:
     def current(self) -> Release:
         """What readers see now. Before the first publish that is release 0, with empty tables."""
         name = (self.root / "releases").last_name("*.json")
-        return self.release(int(name.removesuffix(".json"))) if name else Release(self, 0, {}, {})
+        return self.release(int(name.removesuffix(".json")) if name else 0)
 
     def release(self, number: int) -> Release:
         """An earlier or the current release, by its number."""
+        if not number:
+            return Release(self, 0, {}, {})
         listing = json.loads(self.release_file(number).read_text())
         return Release(self, number, listing["folders"], listing["notes"])
 
@@ -77,16 +82,36 @@ class Store:
         run_together(self.spark, writes)
         return draft.publish()
 
+    def roll_back(self, number: int) -> Release:
+        """Publish an earlier release's tables and notes again, as the newest release."""
+        draft, earlier = self.draft(), self.release(number)
+        draft.folders, draft.notes = dict(earlier.folders), dict(earlier.notes)
+        return draft.publish()
+
+    def new_write(self, table: Table) -> str:
+        """A fresh name for a folder of the table."""
+        write = f"write={uuid.uuid4().hex}"
+        self._own_writes[write] = table
+        return write
+
     def unlisted_folders(self, table: Table) -> list[str]:
-        """Folders that the current release does not use: superseded, failed or still in work."""
-        listed = set(self.current().folders_of(table))
-        root = self.table_folder(table)
-        return [
-            (root / folder).path
-            for write in root.names("write=*")
-            for folder in _data_folders(root, write, table)
-            if folder not in listed
-        ]
+        """Folders and files outside the current release: superseded, failed or still in work."""
+        root, listed = self.table_folder(table), self.current().folders_of(table)
+        unlisted = (_unlisted(root, write, table, listed) for write in root.names("write=*"))
+        return [part.path for parts in unlisted for part in parts]
+
+    def delete_own_unlisted(self) -> None:
+        """Delete what was written through this object and is not in the current release.
+
+        Releases and drafts that need those files become unreadable. What other runs wrote is left
+        to their owner's retention job; see `unlisted_folders`.
+        """
+        current = self.current()
+        for write, table in self._own_writes.items():
+            root = self.table_folder(table)
+            for part in _unlisted(root, write, table, current.folders_of(table)):
+                system, path = part.handles()
+                system.delete(path, True)
 
 
 class Release:
@@ -106,8 +131,21 @@ class Release:
         """A table, or only some months (yyyymm) of a monthly one. An absent table is empty."""
         folders = self.folders_of(table)
         if months is not None:
-            folders = [folder for folder in folders if _month_of(folder) in months]
-        return self._scan(table, folders).select(*table.columns)
+            folders = [folder for folder in folders if month_of_part(folder) in months]
+        return self.read_parts(table, folders)
+
+    def read_parts(self, table: Table, parts: list[str], with_file: bool = False) -> DataFrame:
+        """Some folders or files of a table; `file` is a row's file, named as a release would."""
+        scan = self._scan(table, parts)
+        if not with_file:
+            return scan.select(*table.columns)
+        path = F.col("_metadata.file_path") if parts else F.lit("")
+        file = F.substring_index(path, "/", -3 if table.layout else -2)
+        return scan.select(*table.columns, file.alias("file"))
+
+    def version_of(self, table: Table) -> str:
+        """A short text that changes whenever the table's files do."""
+        return hashlib.sha256(" ".join(self.folders_of(table)).encode()).hexdigest()[:16]
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Offer tables to `spark.sql`. Monthly ones gain `year_month`, which prunes folders."""
@@ -130,6 +168,12 @@ class Draft(Release):
     def __init__(self, base: Release):
         super().__init__(base.store, base.number + 1, dict(base.folders), dict(base.notes))
         self.base = base
+        self.appended_to: set[Table] = set()
+        self._used: set[str] = set()
+
+    def folders_of(self, table: Table) -> list[str]:
+        self._used.add(table.name)
+        return super().folders_of(table)
 
     def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> DataFrame:
         """Add rows in the table's columns, types and layout, and return them as written.
@@ -137,18 +181,27 @@ class Draft(Release):
         A monthly table is first rebalanced, which splits busy months over many tasks and merges
         quiet ones. Turn that off for rows whose partitions are even and span few months each.
         """
-        root, write = self.store.table_folder(table), f"write={uuid.uuid4().hex}"
+        root, write = self.store.table_folder(table), self.store.new_write(table)
         _writer(conform(rows, table), table, rebalance).parquet((root / write).path)
         folders = _data_folders(root, write, table)
         self.folders[table.name] = self.folders_of(table) + folders
-        return self._scan(table, folders).select(*table.columns)
+        self.appended_to.add(table)
+        return self.read_parts(table, folders)
+
+    def leave_out(self, table: Table, parts: Collection[str]) -> None:
+        """Drop some folders or single files from this release; the files beside them stay."""
+        root, parts = self.store.table_folder(table), set(parts)
+        opened, kept = {part.rpartition("/")[0] for part in parts}, []
+        for listed in self.folders_of(table):
+            kept += _files_in(root, listed) if listed in opened else [listed]
+        self.folders[table.name] = [part for part in kept if part not in parts]
 
     def clear(self, table: Table, months: Container[int] | None = None) -> None:
         """Leave a table's rows, or those of some months, out of this release."""
         self.folders[table.name] = [
             folder
             for folder in self.folders_of(table)
-            if months is not None and _month_of(folder) not in months
+            if months is not None and month_of_part(folder) not in months
         ]
 
     def replace(
@@ -158,17 +211,37 @@ class Draft(Release):
         self.clear(table, months)
         return self.append(table, rows)
 
-    def publish(self) -> Release:
-        """Make all changes visible at once. A draft without changes publishes nothing."""
+    def publish(self, *, rebase: bool = False) -> Release:
+        """Make all changes visible at once. A draft without changes publishes nothing.
+
+        If another job has published meanwhile, this raises `ConcurrentPublish`. With `rebase` it
+        does so only if that job changed a table that this draft has read or written.
+        """
         folders = {name: folders for name, folders in self.folders.items() if folders}
         if (folders, self.notes) == (self.base.folders, self.base.notes):
             return self.base
-        listing = json.dumps({"folders": folders, "notes": self.notes}, indent=1, sort_keys=True)
-        try:
-            self.store.release_file(self.number).create_text(listing)
-        except FileExistsError as error:
-            raise ConcurrentPublish(f"release {self.number} exists already") from error
-        return Release(self.store, self.number, folders, dict(self.notes))
+        release = Release(self.store, self.number, folders, dict(self.notes))
+        while True:
+            listing = {"folders": release.folders, "notes": release.notes}
+            try:
+                file = self.store.release_file(release.number)
+                file.create_text(json.dumps(listing, indent=1, sort_keys=True))
+                return release
+            except FileExistsError as error:
+                release = self._on_top_of(self.store.current()) if rebase else None
+                if release is None:
+                    raise ConcurrentPublish(f"release {self.number} exists already") from error
+
+    def _on_top_of(self, latest: Release) -> Release | None:
+        base = self.base
+        notes = {name: note for name, note in self.notes.items() if note != base.notes.get(name)}
+        if any(latest.folders.get(name) != base.folders.get(name) for name in self._used):
+            return None
+        if any(latest.notes.get(name) != base.notes.get(name) for name in notes):
+            return None
+        merged = latest.folders | {name: self.folders.get(name) for name in self._used}
+        folders = {name: parts for name, parts in merged.items() if parts}
+        return Release(self.store, latest.number + 1, folders, latest.notes | notes)
 
 
 def month_of_row(table: Table) -> Column:
@@ -178,6 +251,12 @@ def month_of_row(table: Table) -> Column:
     return to_month(F.col(source))
 
 
+def month_of_part(part: str) -> int | None:
+    """The month of a folder or file in a release; None if its table is not monthly."""
+    month = part.partition(f"{MONTH}=")[2].partition("/")[0]
+    return int(month) if month else None
+
+
 def months_in(rows: DataFrame, table: Table) -> set[int]:
     """The months that these rows of a monthly table fall in: at most one value per folder."""
     return {month for (month,) in rows.select(month_of_row(table)).distinct().collect()}
@@ -199,5 +278,13 @@ def _data_folders(root: Location, write: str, table: Table) -> list[str]:
     return [f"{write}/{month}" for month in (root / write).names(f"{MONTH}=*")]
 
 
-def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _files_in(root: Location, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in (root / folder).names("*.parquet")]
+
+
+def _unlisted(root: Location, write: str, table: Table, listed: list[str]) -> list[Location]:
+    used = {part for part in listed if part.startswith(write)}
+    partly_used, parts = {part.rpartition("/")[0] for part in used}, []
+    for folder in _data_folders(root, write, table):
+        parts += _files_in(root, folder) if folder in partly_used else [folder]
+    return [root / part for part in parts if part not in used]
