@@ -5,6 +5,9 @@ adjustment are not exclusive: a priced bad debt is a sale and an adjustment, a f
 fee and an adjustment, and goods at a negative or missing price are none of the three.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +23,6 @@ FEE_CODES = {
     "Sample": ("S",),
     "Financial Fee": ("M", "m", "BANK CHARGES", "AMAZONFEE", "CRUK"),
 }
-SERVICE_CODES = tuple(code for codes in FEE_CODES.values() for code in codes)
 
 # Adjustment types: by stock code, else by the first of these keywords in the note, else the rest.
 BAD_DEBT_CODE = "B"
@@ -35,9 +37,28 @@ NOTE_KEYWORDS = {
 OTHER_ADJUSTMENT_TYPE = "Warehouse Adjustment"
 
 
-def is_service() -> Column:
+@dataclass(frozen=True)
+class Rulebook:
+    """What a shop may change: service codes, note keywords in their order, and added date formats.
+
+    The formats are tried in order on dates that the standard ones cannot read; see `timestamps`.
+    """
+
+    fee_codes: Mapping[str, Sequence[str]] = field(default_factory=FEE_CODES.copy)
+    note_keywords: Mapping[str, str] = field(default_factory=NOTE_KEYWORDS.copy)
+    date_formats: Sequence[str] = ()
+
+    @property
+    def service_codes(self) -> list[str]:
+        return [code for codes in self.fee_codes.values() for code in codes]
+
+
+STANDARD = Rulebook()
+
+
+def is_service(book: Rulebook = STANDARD) -> Column:
     """The line bills a service, so it is a fee at any price."""
-    return F.col("stock_code").isin(*SERVICE_CODES)
+    return F.col("stock_code").isin(book.service_codes)
 
 
 def is_bad_debt() -> Column:
@@ -48,9 +69,9 @@ def is_priced() -> Column:
     return F.col("unit_price") > 0
 
 
-def is_sale() -> Column:
+def is_sale(book: Rulebook = STANDARD) -> Column:
     """The line sells or takes back goods; null if it has no price."""
-    return is_priced() & ~is_service()
+    return is_priced() & ~is_service(book)
 
 
 def is_adjustment() -> Column:
@@ -78,23 +99,24 @@ def is_stocked() -> Column:
     return F.col("is_physical") & ~is_bad_debt()
 
 
-def fee_type() -> Column:
+def fee_type(book: Rulebook = STANDARD) -> Column:
     """The type of fee that the line's stock code bills; null for goods."""
     code = F.col("stock_code")
-    return F.coalesce(*(F.when(code.isin(*codes), name) for name, codes in FEE_CODES.items()))
+    types = (F.when(code.isin(*codes), name) for name, codes in book.fee_codes.items())
+    return F.coalesce(*types, F.lit(None).cast("string"))
 
 
-def adjustment_type() -> Column:
+def adjustment_type(book: Rulebook = STANDARD) -> Column:
     """Why stock was adjusted, judged by the line's code and its own upper-cased note."""
     note = F.col("description")
     return F.coalesce(
         F.when(is_bad_debt(), BAD_DEBT_TYPE),
-        *(F.when(note.contains(keyword), name) for keyword, name in NOTE_KEYWORDS.items()),
+        *(F.when(note.contains(keyword), name) for keyword, name in book.note_keywords.items()),
         F.lit(OTHER_ADJUSTMENT_TYPE),
     )
 
 
-def billing_sign() -> Column:
+def billing_sign(book: Rulebook = STANDARD) -> Column:
     """-1 on a discount keyed in with a positive quantity, which must reduce the bill; else 1."""
-    is_discount = F.col("stock_code").isin(*FEE_CODES["Discount"])
+    is_discount = F.col("stock_code").isin(*book.fee_codes.get("Discount", ()))
     return F.when(is_discount & (F.col("quantity") > 0), -1).otherwise(1)

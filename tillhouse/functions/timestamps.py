@@ -2,8 +2,14 @@
 
 A readable time is `yyyy-MM-dd`, else `M/d/yyyy`, else `d/M/yyyy`, optionally followed by `H:mm`
 or `H:mm:ss`. Times never pass through a time zone, so one inside a clock change stays as written.
+
+Added formats are written with `yyyy`, `yy` (1977 to 2076), `MMM` (Jan to Dec), `M`, `d`, `H`, `h`
+(1 to 12), `m`, `s` and `a` (AM or PM). A doubled letter takes exactly two digits.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +27,55 @@ _MONTH_FIRST = rf"^(?:0?\d|1[0-2])/\d\d?/{_YEAR}(?: {_CLOCK})?\z"
 _DAY_FIRST = rf"^(?:1[3-9]|[23]\d)/\d\d?/{_YEAR}(?: {_CLOCK})?\z"
 _SLASHED = r"^(\d+)/(\d+)/(\d+)"
 
+FIRST_TWO_DIGIT_YEAR = 1977
+MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_FORMAT_FIELDS = (
+    {"yyyy": _YEAR, "yy": r"\d\d", "MMM": "|".join(MONTH_NAMES), "a": "AM|PM"}
+    | {letter * width: rf"\d{{{width},2}}" for letter in "MdH" for width in (1, 2)}
+    | {"h": "0?[1-9]|1[0-2]", "hh": "0[1-9]|1[0-2]"}
+    | {"m": r"[0-5]?\d", "mm": r"[0-5]\d", "s": r"[0-5]?\d", "ss": r"[0-5]\d"}
+)
+
 
-def read_timestamp(text: Column) -> Column:
+def read_timestamp(text: Column, added_formats: Sequence[str] = ()) -> Column:
     """The time in stripped text, midnight if only a day is given; null if it is unreadable."""
     year_first = (
         F.when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _SLASHED, "$3-$1-$2"))
         .when(text.rlike(_ISO), text)
         .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _SLASHED, "$3-$2-$1"))
     )
-    return year_first.try_cast("timestamp_ntz")
+    added = (_read_format(text, pattern) for pattern in added_formats)
+    return F.coalesce(year_first.try_cast("timestamp_ntz"), *added)
+
+
+def format_number(text: Column, added_formats: Sequence[str]) -> Column:
+    """Which format `read_timestamp` uses: 0 for the standard ones, else the added one, from 1."""
+    readings = [read_timestamp(text), *(_read_format(text, pattern) for pattern in added_formats)]
+    return F.coalesce(*(F.when(time.isNotNull(), number) for number, time in enumerate(readings)))
+
+
+def _read_format(text: Column, pattern: str) -> Column:
+    """Spark's own patterns read two-digit years from 2000 on, and go through a time zone."""
+    tokens = [run[0] for run in re.finditer(r"(.)\1*", pattern)]
+    fields = [token for token in tokens if token in _FORMAT_FIELDS]
+    group_of = {token[0]: number for number, token in enumerate(fields, start=1)}
+    if not set("yMd") <= set(group_of) or ("h" in group_of) != ("a" in group_of):
+        raise ValueError(f"{pattern!r} needs a year, a month and a day, and 'a' together with 'h'")
+    parts = (f"({_FORMAT_FIELDS[t]})" if t in fields else re.escape(t) for t in tokens)
+    regex = rf"^{''.join(parts)}\z"
+
+    def written(letter: str) -> Column:
+        return F.regexp_extract(text, regex, group_of[letter]) if letter in group_of else F.lit("0")
+
+    year, month, day, hour, minute, second = (written(c).try_cast("int") for c in "yMdHms")
+    if "yy" in fields:
+        year = FIRST_TWO_DIGIT_YEAR + F.pmod(year - FIRST_TWO_DIGIT_YEAR, F.lit(100))
+    if "MMM" in fields:
+        month = F.find_in_set(written("M"), F.lit(",".join(MONTH_NAMES)))
+    if "h" in group_of:
+        hour = written("h").try_cast("int") % 12 + F.when(written("a") == "PM", 12).otherwise(0)
+    moment = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    return F.when(text.rlike(regex), moment)
 
 
 def date_form(text: Column) -> Column:

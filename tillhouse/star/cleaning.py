@@ -17,8 +17,9 @@ from tillhouse.functions.numbers import (
     read_truncated,
     read_whole,
 )
+from tillhouse.functions.rules import STANDARD, Rulebook
 from tillhouse.functions.text import present, strip
-from tillhouse.functions.timestamps import MONTH_FIRST, date_form, read_timestamp
+from tillhouse.functions.timestamps import MONTH_FIRST, date_form, format_number, read_timestamp
 from tillhouse.operators.frames import computed_once
 from tillhouse.schema import AMOUNT, MAX_LENGTH, PRICE, Table
 
@@ -56,7 +57,7 @@ QUARANTINE = Table.of(
 )
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
+def parse_lines(raw: DataFrame, book: Rulebook = STANDARD) -> DataFrame:
     """All lines with their cleaned fields, `total_amount` and `reason`.
 
     `reason` is null on accepted lines. Elsewhere it names the first field that does not fit, and
@@ -65,7 +66,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     """
     others = [column for column in raw.columns if column not in (*RAW_FIELDS, "reason")]
     earlier_fault = ["reason"] if "reason" in raw.columns else []
-    typed = raw.withColumn("raw", F.array(*RAW_FIELDS)).transform(_stripped).transform(_typed)
+    typed = _typed(_stripped(raw.withColumn("raw", F.array(*RAW_FIELDS))), book)
     judged = typed.select(
         *others,
         "raw",
@@ -81,7 +82,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
             ),
             country_name=F.col("country"),
             total_amount=F.col("amount").try_cast(FOUR_PLACES),
-            reason=F.coalesce(*earlier_fault, _first_fault()),
+            reason=F.coalesce(*earlier_fault, _first_fault(book)),
         ),
     )
     kept_raw = F.when(F.isnotnull("reason"), F.col("raw")).alias("raw")
@@ -99,12 +100,12 @@ def _stripped(raw: DataFrame) -> DataFrame:
     )
 
 
-def _typed(stripped: DataFrame) -> DataFrame:
+def _typed(stripped: DataFrame, book: Rulebook) -> DataFrame:
     """Fill in the placeholders, and put each field's reading beside it: null if unreadable."""
     readings = {
         "stock_code": F.coalesce("stock_code", F.lit(rules.MISSING_NAME)),
         "country": F.coalesce("country", F.lit(rules.MISSING_NAME)),
-        "invoice_ts": read_timestamp(F.col("invoice_date")),
+        "invoice_ts": read_timestamp(F.col("invoice_date"), book.date_formats),
         "units": read_whole(F.col("quantity")),
         "price": read_decimal(F.col("unit_price")),
         "customer_no": read_truncated(F.col("customer_id")),
@@ -113,9 +114,9 @@ def _typed(stripped: DataFrame) -> DataFrame:
     return stripped.withColumns(readings).withColumn("amount", amount)
 
 
-def _first_fault() -> Column:
+def _first_fault(book: Rulebook) -> Column:
     """The reason for rejecting a line whose stripped fields stand beside their typed readings."""
-    needs_price = F.col("unit_price").isNotNull() | rules.is_service() | rules.is_bad_debt()
+    needs_price = F.col("unit_price").isNotNull() | rules.is_service(book) | rules.is_bad_debt()
     faults = {
         "invoice_no": F.isnull("invoice_no") | (F.length("invoice_no") > MAX_LENGTH["invoice_no"]),
         "invoice_date": F.isnull("invoice_ts"),
@@ -141,9 +142,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return faulty.withColumns(fields).drop("raw")
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, book: Rulebook = STANDARD) -> DataFrame:
     """The accepted lines of a raw export, cleaned."""
-    return accepted(parse_lines(raw))
+    return accepted(parse_lines(raw, book))
 
 
 def offending_values(rejected_lines: DataFrame) -> DataFrame:
@@ -169,3 +170,14 @@ def explain_timestamps(raw: DataFrame) -> DataFrame:
         .withColumn("is_ambiguous", (F.col("date_form") == MONTH_FIRST) & swappable)
         .drop("text")
     )
+
+
+def explain_formats(raw: DataFrame, book: Rulebook) -> DataFrame:
+    """Which of a rulebook's date formats reads each line's time, and whether the line then fits."""
+    return parse_lines(raw.withColumn("date_text", F.col("invoice_date")), book).select(
+        "src_row",
+        "date_text",
+        format_number(strip(F.col("date_text")), book.date_formats).alias("format_no"),
+        "invoice_ts",
+        F.isnull("reason").alias("is_accepted"),
+    )

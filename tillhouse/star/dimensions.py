@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
+from tillhouse.functions.rules import STANDARD, Rulebook
 from tillhouse.operators.running import Slices, number_rows
 from tillhouse.schema import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_TIME, Table
 from tillhouse.session import run_together
@@ -24,7 +25,6 @@ _MEMBERS = {
     DIM_TIME: lambda lines: members.hours(lines.sparkSession),
     DIM_COUNTRY: members.countries,
     DIM_CUSTOMER: members.customers,
-    DIM_PRODUCT: members.products,
 }
 # The order in which new members are numbered. Days and hours compute their own keys.
 _KEY_ORDER = {DIM_COUNTRY: "first_row", DIM_CUSTOMER: "customer_id", DIM_PRODUCT: "stock_code"}
@@ -34,16 +34,25 @@ def highest_key(release: Release, table: Table) -> int:
     """The table's highest primary key, 0 if it is empty."""
     if not release.folders_of(table):
         return 0
+    version, key = release.notes.get(f"highest_key_of_{table.name}", (None, None))
+    if version == release.version_of(table):
+        return key
     return release.read(table).agg(F.max(table.key)).first()[0] or 0
 
 
+def note_highest_key(draft: Draft, table: Table, key: int) -> None:
+    """Spare `highest_key` its scan for as long as the table stays as it is now."""
+    draft.notes[f"highest_key_of_{table.name}"] = [draft.version_of(table), key]
+
+
 def extend_dimensions(
-    draft: Draft, dimensions: Iterable[Table], lines: DataFrame
+    draft: Draft, dimensions: Iterable[Table], lines: DataFrame, book: Rulebook = STANDARD
 ) -> dict[Table, int]:
     """Append the members that cleaned lines need; returns how many were new, per dimension."""
+    members_of = _MEMBERS | {DIM_PRODUCT: partial(members.products, book=book)}
 
     def extend(dimension: Table) -> int:
-        return insert_absent(draft, dimension, _MEMBERS[dimension](lines))
+        return insert_absent(draft, dimension, members_of[dimension](lines))
 
     return run_together(draft.spark, {table: partial(extend, table) for table in dimensions})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
 from tillhouse.functions.calendar import date_key
+from tillhouse.functions.rules import STANDARD, Rulebook
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import Slices, number_rows
@@ -45,12 +46,14 @@ _DESCRIBED_BY = {
 }
 
 
-def sales_lines(lines: DataFrame, stored_products: DataFrame | None = None) -> DataFrame:
+def sales_lines(
+    lines: DataFrame, stored_products: DataFrame | None = None, book: Rulebook = STANDARD
+) -> DataFrame:
     """Priced lines of physical products, returns included.
 
     Any code but a service code is physical, unless `stored_products` flags it otherwise.
     """
-    priced, is_physical = lines.where(rules.is_priced()), ~rules.is_service()
+    priced, is_physical = lines.where(rules.is_priced()), ~rules.is_service(book)
     if stored_products is not None:
         by_hand = stored_products.where(F.col("is_physical") != is_physical)
         # Written out so that their small size is known, and the lines need no shuffle.
@@ -61,31 +64,37 @@ def sales_lines(lines: DataFrame, stored_products: DataFrame | None = None) -> D
     return _in_cents(sold).withColumn("is_cancelled", rules.is_cancellation())
 
 
-def fee_lines(lines: DataFrame) -> DataFrame:
+def fee_lines(lines: DataFrame, book: Rulebook = STANDARD) -> DataFrame:
     """Lines with a service code, at any price, with discounts made negative."""
-    return _as_billed(lines.where(rules.is_service())).withColumn("fee_type", rules.fee_type())
+    billed = _as_billed(lines.where(rules.is_service(book)), book)
+    return billed.withColumn("fee_type", rules.fee_type(book))
 
 
 def billed_lines(lines: DataFrame) -> DataFrame:
     """Sales and fees in one pass, with the quantities and amounts that their facts hold."""
-    return _as_billed(lines.where(rules.is_priced() | rules.is_service()))
+    return _as_billed(lines.where(rules.is_priced() | rules.is_service()), STANDARD)
 
 
-def adjustment_lines(lines: DataFrame) -> DataFrame:
+def adjustment_lines(lines: DataFrame, book: Rulebook = STANDARD) -> DataFrame:
     """Free stock movements and bad debts, classified by their notes."""
     adjusted = _in_cents(lines.where(rules.is_adjustment()))
-    return adjusted.withColumn("adjustment_type", rules.adjustment_type())
+    return adjusted.withColumn("adjustment_type", rules.adjustment_type(book))
 
 
-def route(lines: DataFrame, fact: Table, stored_products: DataFrame | None = None) -> DataFrame:
+def route(
+    lines: DataFrame,
+    fact: Table,
+    stored_products: DataFrame | None = None,
+    book: Rulebook = STANDARD,
+) -> DataFrame:
     """The lines that one fact takes; `stored_products` is as in `sales_lines`."""
     if fact == FACT_SALES:
-        return sales_lines(lines, stored_products)
-    return {FACT_FEES: fee_lines, FACT_ADJUSTMENTS: adjustment_lines}[fact](lines)
+        return sales_lines(lines, stored_products, book)
+    return {FACT_FEES: fee_lines, FACT_ADJUSTMENTS: adjustment_lines}[fact](lines, book)
 
 
-def _as_billed(lines: DataFrame) -> DataFrame:
-    sign = rules.billing_sign()
+def _as_billed(lines: DataFrame, book: Rulebook) -> DataFrame:
+    sign = rules.billing_sign(book)
     signed = {name: F.col(name) * sign for name in ("quantity", "total_amount")}
     return _in_cents(lines.withColumns(signed))
 
@@ -119,9 +128,9 @@ def with_surrogate_keys(
     return keyed.withColumns({"date_key": date_key(moment), "time_key": F.hour(moment)})
 
 
-def file_order(lines: DataFrame) -> Slices:
+def file_order(lines: DataFrame, row_count: int | None = None) -> Slices:
     """The lines' order in the file, cut into slices that serve for numbering all three facts."""
-    return Slices.of(lines, [], ["src_row"])
+    return Slices.of(lines, [], ["src_row"], row_count)
 
 
 def append_fact(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
 from tillhouse.functions.calendar import date_key, time_of_day
+from tillhouse.functions.rules import STANDARD, Rulebook
 from tillhouse.schema import MAX_LENGTH
 
 
@@ -57,7 +58,7 @@ def customers(lines: DataFrame) -> DataFrame:
     )
 
 
-def products(lines: DataFrame) -> DataFrame:
+def products(lines: DataFrame, book: Rulebook = STANDARD) -> DataFrame:
     """Each stock code with its commonest description; a tie goes to the one seen first.
 
     Every line votes, unless its description is unknown or too long for the column.
@@ -71,5 +72,5 @@ def products(lines: DataFrame) -> DataFrame:
     return (
         votes.groupBy("stock_code")
         .agg(F.coalesce(winner, F.lit(rules.UNKNOWN_DESCRIPTION)).alias("description"))
-        .withColumn("is_physical", ~rules.is_service())
+        .withColumn("is_physical", ~rules.is_service(book))
     )
