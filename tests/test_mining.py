@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, raw_lines, rows_of, sql_rows
 from tillhouse.crosscheck import sql_for
 from tillhouse.mining import baskets as basket_module
-from tillhouse.mining import notes, queries
+from tillhouse.mining import associations, notes, queries
 from tillhouse.mining.associations import frequent_bundles
 from tillhouse.mining.baskets import Baskets, frequent_pairs, neighbour_counts
 from tillhouse.mining.centrality import copurchase_rank
@@ -46,9 +46,10 @@ def brute_force_rank(contents) -> list[tuple]:
     return [(product, len(links[product]), scores[product]) for product in links]
 
 
-@pytest.fixture(params=[0, 4, 63], ids=["no_masks", "some_masks", "all_masks"])
+@pytest.fixture(params=[0, 1, 4], ids=["none_aside", "one_aside", "all_aside"])
 def baskets(spark, request, monkeypatch) -> Baskets:
-    monkeypatch.setattr(basket_module, "MAX_GIANTS", request.param)
+    monkeypatch.setattr(basket_module, "MOST_SET_ASIDE", request.param)
+    monkeypatch.setattr(associations, "TURNS_PER_ROW", 3)
     monkeypatch.setattr(basket_module, "BLOCK_SIZE", 5)
     rows = [(str(n), product) for n, basket in enumerate(made_up_baskets()) for product in basket]
     purchases = spark.createDataFrame(rows + rows[:20], "invoice_no string, product_key bigint")
@@ -141,3 +142,31 @@ def test_themes_account_for_all_unclassified_adjustments(spark, medium):
     proposals = [theme for theme in themes if theme["proposed_type"]]
     assert len(proposals) >= 5
     assert all(theme["theme"] in theme["typical_note"] for theme in proposals)
+
+
+def test_a_theme_survives_priced_lines_and_gathers_its_misspellings(spark):
+    # Made-up notes, misspelt on purpose.
+    texts = ["wet boxes"] * 50 + ["crushed", "crushed", "crshd", "crusshed"]
+    texts += ["dmgd", "dmgd", "dammaged", "damged"]
+    noted = ({"description": text, "unit_price": "0"} for text in texts)
+    priced = [{"description": "wet boxes"}] * 3
+    themes = notes.note_themes(clean_lines(raw_lines(spark, *priced, *noted)))
+    assert rows_of(themes, "proposed_type", "is_new_type", "line_count") == [
+        ("Crushed", True, 4),
+        ("Damaged", False, 4),
+        ("Wet Boxes", True, 50),
+    ]
+
+
+def test_two_hundred_large_baskets_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(basket_module, "BLOCK_SIZE", 5)
+    rng = random.Random(2)
+    contents = [sorted(rng.sample(range(400), rng.randint(6, 30))) for _ in range(200)]
+    contents += made_up_baskets()
+    rows = [(str(n), product) for n, basket in enumerate(contents) for product in basket]
+    baskets = Baskets.of(spark.createDataFrame(rows, "invoice_no string, product_key bigint"))
+    counts = subset_counts(contents, 2)
+    expected = [(*pair, count) for pair, count in counts.items() if count >= 3]
+    assert_same_rows(frequent_pairs(baskets, 3).collect(), expected)
+    degrees = Counter(product for pair in counts for product in pair)
+    assert rows_of(neighbour_counts(baskets)) == sorted({(n, degrees[n]) for _, n in rows})

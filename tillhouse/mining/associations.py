@@ -14,6 +14,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_width
 from tillhouse.sources.scratch import materialize
 
+TURNS_PER_ROW = 64
+
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Pairs of products in at least `min_baskets` baskets, with confidence both ways and lift."""
@@ -89,9 +91,21 @@ def _paired_contents(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 
 
 def _advanced(offers: DataFrame) -> DataFrame:
-    """Move each product of `rest` in turn to the end of `prefix`, keeping those after it."""
+    """Move each product of `rest` in turn to the end of `prefix`, keeping those after it.
+
+    A long offer is first cut into pieces of a few turns each, which different tasks take.
+    """
+    last = F.size("rest")
+    is_long = last > TURNS_PER_ROW
+    pieces = (
+        offers.where(is_long)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(TURNS_PER_ROW))))
+        .select("prefix", F.slice("rest", F.col("start"), last).alias("rest"))
+        .repartition(shuffle_width(offers.sparkSession))
+    )
     return (
-        offers.select("*", F.posexplode("rest").alias("index", "product"))
+        union_all([offers.where(~is_long), pieces])
+        .select("*", F.posexplode(F.slice("rest", 1, TURNS_PER_ROW)).alias("index", "product"))
         .where(F.col("index") + 1 < F.size("rest"))
         .select(
             F.array_append("prefix", F.col("product")).alias("prefix"),

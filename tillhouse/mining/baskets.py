@@ -1,16 +1,16 @@
 """Baskets, and exact co-occurrence counts that don't pay for the square of a giant basket.
 
 A basket is the set of products bought on one invoice. Every basket counts, whatever its size.
-The largest ones are not expanded into pairs: each gets a bit, each product carries the `giants`
-mask of those that hold it, and the giants that two products share are read off their masks.
-Other baskets are worked through in tiles of bounded size.
+Large ones, however many there are, are first thinned: of products that cannot make a frequent
+pair there, or of products that are interchangeable. What is left is paired in tiles of bounded
+size, so no task works through a whole basket.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
@@ -19,16 +19,17 @@ from tillhouse.session import shuffle_width
 from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 256
-MAX_GIANTS = 63
+# Setting fewer baskets aside than the prefix filter allows only leaves more candidates.
+MOST_SET_ASIDE = 16
 
 
 @dataclass(frozen=True)
 class Baskets:
     """All baskets, written to the shared folder because every analysis reads them several times.
 
-    `items` has one row per `invoice_no` and `product_key`, with the basket's `bit` (0 unless it
-    is a giant) and the number of `blocks` it is cut into. `sizes` has each basket's `size` and
-    a numeric `id`, and `products` each product's number of `baskets` and its `giants`.
+    `items` has one row per `invoice_no` and `product_key`, with the number of `blocks` that the
+    basket is cut into; it is large if that is above 1. `sizes` has each basket's `size` and a
+    numeric `id`, and `products` each product's number of `baskets`.
     """
 
     items: DataFrame
@@ -41,94 +42,100 @@ class Baskets:
         contents = materialize(purchases.select("invoice_no", "product_key").distinct())
         counted = contents.groupBy("invoice_no").agg(F.count("*").alias("size"))
         sizes = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
-        large = materialize(_large_baskets(sizes))
-        items = lookup(contents, large, "invoice_no").fillna({"bit": 0, "blocks": 1})
-        products = items.groupBy("product_key").agg(
-            F.count("*").alias("baskets"), F.bit_or("bit").alias("giants")
-        )
+        blocks = sizes.select("invoice_no", F.ceil(F.col("size") / BLOCK_SIZE).alias("blocks"))
+        large = materialize(blocks.where(F.col("blocks") > 1))
+        items = lookup(contents, large, "invoice_no").fillna({"blocks": 1})
+        products = contents.groupBy("product_key").agg(F.count("*").alias("baskets"))
         return cls(items, sizes, materialize(products), sizes.count())
 
 
-def _large_baskets(sizes: DataFrame) -> DataFrame:
-    """The baskets of more than one block. The lowest bit goes to the largest of them."""
-    large = sizes.where(F.col("size") > BLOCK_SIZE)
-    giants = large.orderBy(F.desc("size"), "invoice_no").take(MAX_GIANTS)
-    names = F.lit([giant["invoice_no"] for giant in giants]).cast("array<string>")
-    return large.withColumn("place", F.array_position(names, F.col("invoice_no"))).select(
-        "invoice_no",
-        F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)").alias("bit"),
-        F.ceil(F.col("size") / BLOCK_SIZE).alias("blocks"),
-    )
-
-
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """All `product_a` < `product_b` that share at least `min_baskets`, with `pair_baskets`.
 
     Products in fewer baskets are dropped first. Then the prefix filter of set-similarity joins
-    applies: a frequent pair also meets outside either product's `min_baskets - 1` largest baskets,
-    so a product is paired in a giant only if that many larger giants hold it too.
+    applies: a frequent pair also meets outside either product's own `min_baskets - 1` largest
+    baskets. So those are set aside, and only looked up for the pairs that meet elsewhere.
     """
-    bit = F.col("bit")
     common = baskets.products.where(F.col("baskets") >= min_baskets)
-    in_larger_giants = F.bit_count(F.col("giants").bitwiseAND(bit - 1))
-    members = lookup(baskets.items, common, "product_key", "inner").where(
-        (bit == 0) | (in_larger_giants >= min_baskets - 1)
+    members = lookup(baskets.items, common, "product_key", "left_semi")
+    largest_first = Window.partitionBy("product_key").orderBy(F.desc("blocks"), "invoice_no")
+    large = members.where(F.col("blocks") > 1)
+    set_aside = materialize(
+        large.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= min(min_baskets - 1, MOST_SET_ASIDE))
+        .groupBy("product_key")
+        .agg(F.collect_list("invoice_no").alias("aside"))
     )
-    together = F.count_if(bit == 0) + F.max(F.bit_count(_shared_giants()))
-    return (
-        _meetings(members, ["invoice_no", "bit"], ["product_key", "giants"])
+    none = F.array().cast("array<string>")
+    aside = F.coalesce("aside", none)
+    paired = lookup(members, set_aside, "product_key", probe=baskets.items)
+    paired = paired.where(~F.array_contains(aside, F.col("invoice_no")))
+    pair = ["product_a", "product_b"]
+    candidates = materialize(
+        _meetings(paired.withColumn("open", F.size(aside)), ["invoice_no"], ["product_key", "open"])
         .groupBy(*(F.col(f"{side}.product_key").alias(f"product_{side}") for side in "ab"))
-        .agg(together.alias("pair_baskets"))
+        .agg(F.count("*").alias("met"), F.max(F.col("a.open") + F.col("b.open")).alias("open"))
+        .where(F.col("met") + F.col("open") >= min_baskets)
+    )
+
+    def found_aside(own: str, other: str) -> DataFrame:
+        places = lookup(candidates, set_aside.withColumnRenamed("product_key", own), own, "inner")
+        places = places.select(*pair, F.explode("aside").alias("invoice_no"))
+        held = large.select("invoice_no", F.col("product_key").alias(other))
+        return places.join(held, held.columns, "left_semi")
+
+    further = union_all([found_aside(*pair), found_aside(*reversed(pair))]).distinct()
+    return (
+        union_all([candidates, further.withColumn("met", F.lit(1))])
+        .groupBy(*pair)
+        .agg(F.sum("met").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
     )
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
-    """For each product, exactly how many other products (`neighbours`) share a basket with it."""
-    members = lookup(baskets.items.where(F.col("bit") == 0), baskets.products, "product_key")
-    met_outside_giants = (
-        _meetings(members, ["invoice_no"], ["product_key", "giants"])
-        .where(_shared_giants() == 0)
-        .select(F.col("a.product_key").alias("a"), F.col("b.product_key").alias("b"))
+    """For each product, exactly how many other products (`neighbours`) share a basket with it.
+
+    Products in the same set of large baskets are one `kind` there, and kinds meet instead of
+    products: a basket that holds the whole range is a single row.
+    """
+    large = baskets.items.where(F.col("blocks") > 1)
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "invoice_no")).alias(n) for n in "xy"))
+    digests = materialize(large.groupBy("product_key").agg(digest.alias("digest")))
+    kind, size = F.min("product_key").alias("kind"), F.count("*").alias("n")
+    alike = digests.groupBy("digest").agg(kind, size)
+    kinds = materialize(lookup(digests, materialize(alike), "digest").drop("digest"))
+
+    standing_in = kinds.where(F.col("product_key") == F.col("kind"))
+    present = materialize(lookup(large.drop("blocks"), standing_in, "product_key", "inner"))
+    blocks = present.groupBy("invoice_no").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    meetings = _meetings(lookup(present, blocks, "invoice_no"), ["invoice_no"], ["kind", "n"])
+    linked = materialize(meetings.select("a", "b").distinct())
+    both_ways = F.array(F.struct("a.kind", "b.n"), F.struct("b.kind", "a.n"))
+    own_kind = standing_in.select("kind", (F.col("n") - 1).alias("n"))
+    per_kind = union_all([linked.select(F.inline(both_ways)), own_kind]).groupBy("kind")
+    in_large = lookup(kinds, materialize(per_kind.agg(F.sum("n").alias("met"))), "kind")
+
+    members = lookup(baskets.items.where(F.col("blocks") == 1), kinds, "product_key")
+    kind_pair = F.sort_array(F.array("a.kind", "b.kind")).alias("kinds")
+    in_small = materialize(
+        _meetings(members, ["invoice_no"], ["product_key", "kind"])
+        .where(F.coalesce(F.col("a.kind") != F.col("b.kind"), F.lit(True)))
+        .select(F.array("a.product_key", "b.product_key").alias("pair"), kind_pair)
         .distinct()
-        .select(F.explode(F.array("a", "b")).alias("product_key"), F.lit(1).alias("met"))
     )
-    met_in_giants = lookup(baskets.products, _companions_in_giants(baskets), "giants")
+    both_in_large = F.isnotnull(F.get("kinds", 0))
+    unlinked = in_small.where(both_in_large).join(linked.select(kind_pair), "kinds", "left_anti")
+    ends = union_all([in_small.where(~both_in_large), unlinked]).select(
+        F.explode("pair").alias("product_key"), F.lit(1).alias("met")
+    )
     return (
-        union_all([met_outside_giants, met_in_giants.select("product_key", "met")])
+        union_all([ends, in_large, baskets.products])
         .groupBy("product_key")
         .agg(F.coalesce(F.sum("met"), F.lit(0)).alias("neighbours"))
     )
 
 
-def _companions_in_giants(baskets: Baskets) -> DataFrame:
-    """Per mask, how many other products share a giant with a product of that mask.
-
-    Products with equal masks are interchangeable, so masks meet instead of products: a basket
-    that holds the whole range is a single row here.
-    """
-    bit = F.col("bit")
-    masks = baskets.products.where(F.col("giants") != 0).groupBy("giants").count()
-    every_bit = F.explode(F.lit([1 << place for place in range(MAX_GIANTS)]))
-    in_giants = masks.withColumn("bit", every_bit).where(F.col("giants").bitwiseAND(bit) != 0)
-    blocks = in_giants.groupBy(bit).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
-    meetings = _meetings(lookup(in_giants, blocks, "bit"), ["bit"], ["giants", "count"])
-
-    # Two masks may meet in several giants, and count only in the first.
-    first_meetings = meetings.where(_shared_giants().bitwiseAND(bit - 1) == 0)
-    both_ways = F.array(
-        F.struct("a.giants", F.col("b.count").alias("met")),
-        F.struct("b.giants", F.col("a.count").alias("met")),
-    )
-    unlike = first_meetings.select(F.inline(both_ways))
-    alike = masks.select("giants", (F.col("count") - 1).alias("met"))
-    return materialize(union_all([unlike, alike]).groupBy("giants").agg(F.sum("met").alias("met")))
-
-
-def _shared_giants() -> Column:
-    return F.col("a.giants").bitwiseAND(F.col("b.giants"))
-
-
 def _meetings(rows: DataFrame, group: list[str], member: list[str]) -> DataFrame:
     """The `group` columns with the structs `a` < `b` of two of its members, tile by tile.
 

@@ -7,13 +7,16 @@ contents per direction, where explicit links would cost the square of each baske
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.mining.baskets import Baskets, neighbour_counts
-from tillhouse.operators.joins import hot_keys, lookup, salted_join
-from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import hot_keys, lookup
+from tillhouse.session import run_together, shuffle_width
+from tillhouse.sources.scratch import cached, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -38,7 +41,6 @@ def _scores(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
         .withColumn("private_pool", -1 - F.monotonically_increasing_id())
     )
     channels = materialize(_channels(shared, linked))
-    hot_products, hot_pools = (hot_keys(channels, [key]) for key in ("product_key", "pool"))
     count = max(baskets.products.count(), 1)
     unlinked = count - linked.count()
 
@@ -46,24 +48,42 @@ def _scores(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     # does, so they all hold this one value.
     floor = 1 / count
     scores = linked.select("product_key", F.lit(floor).alias("score"))
-    for iteration in range(1, iterations + 1):
-        floor = (1 - damping + damping * unlinked * floor) / count
-        pools = (
-            salted_join(channels, scores, ["product_key"], hot_products, "inner")
-            .groupBy("pool")
-            .agg(F.sum(F.col("score") / F.col("link_weight")).alias("paid"))
-        )
-        scores = (
-            salted_join(channels, pools, ["pool"], hot_pools, "inner")
-            .groupBy("product_key")
-            .agg((floor + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score"))
-        )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    with (
+        _laid_out(channels, "product_key", "pool") as with_scores,
+        _laid_out(channels, "pool", "product_key") as with_pools,
+    ):
+        for iteration in range(1, iterations + 1):
+            floor = (1 - damping + damping * unlinked * floor) / count
+            paid = F.sum(F.col("score") / F.col("link_weight")).alias("paid")
+            drawn = (floor + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
+            pools = with_scores(scores).groupBy("pool").agg(paid)
+            scores = with_pools(pools).groupBy("product_key").agg(drawn)
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores)
     everyone = baskets.products.select("product_key")
     return everyone.join(scores, "product_key", "left").fillna(floor, ["score"])
 
 
+@contextmanager
+def _laid_out(channels: DataFrame, key: str, other: str) -> Iterator[Callable]:
+    """Partition the channels once, and give a join that moves only its other side to them.
+
+    The channels of a hot key are spread over all partitions, and its one value is copied to each.
+    """
+    width, hot = shuffle_width(channels.sparkSession), hot_keys(channels, [key])
+    salts = F.when(F.xxhash64(key).isin(hot), width).otherwise(1).cast("bigint")
+    on = [key, "salt"] if hot else [key]
+    salted = channels.withColumn("salt", F.pmod(F.xxhash64(other), salts))
+    with cached(salted.repartition(width, *on)) as resident:
+
+        def joined(values: DataFrame) -> DataFrame:
+            if hot:
+                values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            return resident.join(values.hint("shuffle_hash"), on)
+
+        yield joined
+
+
 def _channels(shared: DataFrame, linked: DataFrame) -> DataFrame:
     """Which pools a product pays into, and how many times it draws each pool's total.
 

@@ -2,7 +2,9 @@
 
 The existing adjustment types are keyword rules, so a theme is sought in the same form: each note
 gathers around whichever of its word stems occurs on most unclassified lines. The number of themes
-follows from the notes, and each can be adopted by adding one entry to `rules.NOTE_KEYWORDS`.
+follows from the notes, and each can be adopted by adding its spellings to a `Rulebook`. Stems with
+the same consonants count as spellings of one word, and a theme that only misspells an existing
+keyword proposes that keyword's type.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from tillhouse.functions.numbers import unit_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
-# Groups that propose no type: lines without words, lines that just name what is sold under that
-# description elsewhere, and notes whose keyword is too rare.
+# Groups that propose no type: lines without words, lines whose text is at least as often the name
+# of something sold, and notes whose keyword is too rare.
 NO_NOTE = "(no note)"
 PRODUCT_NAME = "(product name)"
 RARE = "(rare)"
@@ -34,7 +36,7 @@ def note_themes(lines: DataFrame, min_share: float = 0.01, min_lines: int = 3) -
     the theme's commonest note and terms, and the stock it moved. Line counts add up to all
     unclassified lines.
     """
-    notes = materialize(_unclassified_notes(lines))
+    notes = materialize(_respelt(materialize(_unclassified_notes(lines))))
     total = notes.agg(unit_sum("line_count")).first()[0]
     terms = notes.where(~F.col("is_name")).withColumn("term", F.explode("terms"))
     anchored = materialize(notes.join(_keywords(terms), "note", "left"))
@@ -57,9 +59,18 @@ def note_themes(lines: DataFrame, min_share: float = 0.01, min_lines: int = 3) -
     )
     is_proposal = ~F.col("theme").isin(NO_NOTE, PRODUCT_NAME, RARE)
     title = F.initcap(F.array_join(_words("typical_note"), " "))
+    # A shorter keyword has too few consonants to tell it from other words: LOST, LIST, LAST.
+    existing = F.coalesce(
+        *(
+            F.when(_consonants(F.col("theme")) == _consonants(F.lit(keyword)), name)
+            for keyword, name in rules.NOTE_KEYWORDS.items()
+            if len(keyword) > 4
+        )
+    )
     return summary.join(_top_terms(themed), "theme", "left").select(
         "theme",
-        F.when(is_proposal, title).alias("proposed_type"),
+        F.when(is_proposal, F.coalesce(existing, title)).alias("proposed_type"),
+        (is_proposal & existing.isNull()).alias("is_new_type"),
         "top_terms",
         "typical_note",
         "distinct_notes",
@@ -75,7 +86,7 @@ def _unclassified_notes(lines: DataFrame) -> DataFrame:
         lines.where(is_open | rules.is_priced())
         .groupBy(F.col("description").alias("note"))
         .agg(
-            F.bool_or(rules.is_priced()).alias("is_name"),
+            (2 * F.count_if(rules.is_priced()) >= F.count("*")).alias("is_name"),
             F.count_if(~rules.is_priced()).alias("line_count"),
             unit_sum(quantity, ~rules.is_priced() & (quantity > 0)).alias("units_added"),
             unit_sum(-quantity, ~rules.is_priced() & (quantity < 0)).alias("units_removed"),
@@ -98,6 +109,29 @@ def _stems(text: Column) -> Column:
     )
 
 
+def _consonants(stem: Column) -> Column:
+    """What most misspellings and abbreviations keep: DAMAG, DAMMAG and DMGD all give DMG."""
+    without_ending = F.regexp_replace(stem, "^([^AEIOU]{3,})[DS]$", "$1")
+    single = F.regexp_replace(without_ending, r"(.)\1+", "$1")
+    skeleton = F.regexp_replace(single, "(?<=.)[AEIOU]", "")
+    return F.when(F.length(skeleton) > 2, skeleton).otherwise(stem)
+
+
+def _respelt(notes: DataFrame) -> DataFrame:
+    """Replace each term by the commonest one with its consonants."""
+    terms = notes.select("note", "line_count", "is_name", F.explode("terms").alias("term"))
+    terms = terms.withColumn("consonants", _consonants(F.col("term")))
+    spellings = (
+        terms.groupBy("consonants", "term")
+        .agg(unit_sum("line_count", ~F.col("is_name")).alias("lines"))
+        .groupBy("consonants")
+        .agg(F.min_by("term", F.struct(-F.col("lines"), "term")).alias("usual"))
+    )
+    usual = lookup(terms, spellings, "consonants").groupBy("note").agg(F.collect_set("usual"))
+    respelt = notes.join(usual.toDF("note", "usual"), "note", "left")
+    return respelt.withColumn("terms", F.coalesce("usual", "terms")).drop("usual")
+
+
 def _keywords(terms: DataFrame) -> DataFrame:
     """Each note's most widespread term; of equals the longest, which makes the safest rule."""
     reach = terms.groupBy("term").agg(F.sum("line_count").alias("reach"))
