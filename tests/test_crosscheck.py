@@ -34,6 +34,9 @@ ROWS_WITHOUT_DATA = {
     "warehouse_refresh_restart": 9,
     "warehouse_refresh_strict": 6,
     "warehouse_database_load": 14,
+    "declare_database_constraints": 39,
+    "warehouse_rollback_load": 35,
+    "refuse_unusable_exports": 9,
 }
 
 

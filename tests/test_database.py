@@ -1,11 +1,14 @@
 """Loading a relational database, tried on one inside the test's own process."""
 
+from collections import Counter
+
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import rows_of, settings
 from tillhouse import cli
 from tillhouse.errors import MissingSetting
-from tillhouse.plans.database_load import load_database, reset_tables
+from tillhouse.plans.database_load import load_constrained, load_database, reset_tables
 from tillhouse.schema import DIM_CUSTOMER, FACT_FEES, STAR
 from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.database import SETTINGS_PREFIX, Database, trial_database
@@ -24,7 +27,7 @@ def assert_same_tables(database, warehouse, tables=STAR):
 
 def test_keys_text_nulls_and_cents_survive_two_loads(spark, odd, database):
     folder = DataFolder(spark, odd)
-    reset_tables(database)
+    reset_tables(database, constraints=False)
     tables = {table: folder.read(table) for table in STAR}
     first, second = load_database(database, tables), load_database(database, tables)
     assert (first[DIM_CUSTOMER], second[DIM_CUSTOMER]) == (12, 0)
@@ -51,7 +54,7 @@ def test_rows_inserted_again_after_a_lost_executor_are_not_doubled(
         insert(table, rows)
         insert(table, rows)
 
-    reset_tables(database, [FACT_FEES])
+    reset_tables(database, [FACT_FEES], constraints=False)
     monkeypatch.setattr(database, "insert", insert_twice_once)
     fees = folder.read(FACT_FEES)
     assert load_database(database, {FACT_FEES: fees}) == {FACT_FEES: fees.count()}
@@ -66,3 +69,22 @@ def test_missing_settings_are_named_before_connecting(spark):
     with settings(spark, only_user), pytest.raises(MissingSetting) as error:
         Database.from_session(spark, "jdbc:postgresql://example.invalid/shop")
     assert error.value.names == (SETTINGS_PREFIX + "password",)
+
+
+def test_a_constrained_database_gets_no_orphan_and_refuses_bad_changes(spark, odd, database, store):
+    folder = DataFolder(spark, odd)
+    declared = load_constrained(database, folder, store).collect()
+    kinds = {"primary_key": 8, "unique": 3, "foreign_key": 13, "index": 15}
+    assert Counter(row.kind for row in declared) == kinds
+    fees = folder.read(FACT_FEES)
+    for dimension in FACT_FEES.dimensions:
+        fees = fees.join(folder.read(dimension), dimension.key, "left_semi")
+    assert {row.row_count for row in declared if row.table_name == FACT_FEES.name} == {fees.count()}
+    for change in (
+        "DELETE FROM dim_product",
+        "INSERT INTO dim_country VALUES (77, 'Tessmark')",
+        "INSERT INTO dim_country VALUES (77, NULL)",
+        'UPDATE fact_sales SET "product_key" = -5',
+    ):
+        with pytest.raises(Py4JJavaError, match="SQLIntegrityConstraintViolationException"):
+            database.execute([change])

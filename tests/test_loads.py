@@ -205,30 +205,24 @@ def test_an_upsert_rewrites_only_months_that_lose_rows(spark, store):
     assert rows_of(again, "invoice_no") == [("1",), ("2",), ("3",), ("late",)]
 
 
-def test_the_summary_follows_upserts_and_counts_a_load_once(spark, odd, tmp_path):
-    folder = DataFolder(spark, odd)
-    store = folder.restore(str(tmp_path))
-    store.publish({summary.PRODUCT_MONTHS: summary.summarise(folder.read(FACT_SALES))})
-    report = load.upsert_invoices(store, folder.invoice_lines())
-    changes = (report.deleted_facts[FACT_SALES], report.new_facts[FACT_SALES])
-    for is_first in (True, False):
-        draft = store.draft()
-        assert summary.apply_load(draft, "monday", *changes) is is_first
-        draft.publish()
+def assert_summary_is_fresh(release) -> None:
     afresh = (
-        store.current()
-        .read(FACT_SALES)
+        release.read(FACT_SALES)
         .groupBy("product_key", F.expr("date_key div 100"))
         .agg(F.count("*"), F.sum("quantity"), F.sum("total_amount"))
     )
-    assert_same_rows(summary.read_summary(store.current()).collect(), afresh.collect())
+    assert_same_rows(summary.read_summary(release).collect(), afresh.collect())
 
 
-def test_the_summary_knows_an_export_that_is_offered_again(spark, odd, store):
-    queries.refresh_product_month_summary(spark, odd, store.root.path)
-    folder, before = DataFolder(spark, odd), store.current()
-    again = summary.apply_export(store, folder.read(FACT_SALES), folder.invoice_lines().coalesce(1))
-    assert (again.number, again.folders) == (before.number, before.folders)
+def test_the_summary_and_the_quarantine_follow_repeated_and_reverted_loads(spark, odd, tmp_path):
+    store = DataFolder(spark, odd).restore(str(tmp_path))
+    summary.start_summary(store)
+    for quantity in "2292":
+        export = raw_lines(spark, {"invoice_no": "1", "quantity": quantity}, {"quantity": "x"})
+        release = load.upsert_invoices(store, export).release
+        assert_summary_is_fresh(release)
+        assert release.read(QUARANTINE).count() == 1
+    assert_summary_is_fresh(load.refresh(store, raw_lines(spark, {"stock_code": "Z"})).release)
 
 
 def test_staged_rows_offered_again_are_not_appended(spark, small, tmp_path):
@@ -238,7 +232,7 @@ def test_staged_rows_offered_again_are_not_appended(spark, small, tmp_path):
     second = staged.append_staged(store, FACT_SALES, offered)
     loaded = rows_of(first.loaded)
     assert loaded and len(loaded) + first.quarantined.count() == offered.count()
-    assert second.loaded.isEmpty()
+    assert second.loaded.isEmpty() and second.release.folders == first.release.folders
     expected = rows_of(folder.read(FACT_SALES)) + loaded
     assert_same_rows(second.release.read(FACT_SALES).collect(), expected)
 

@@ -10,11 +10,13 @@ import argparse
 import json
 import sys
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import MissingSource, TillhouseError
-from tillhouse.plans import database_load, load, lookups, purge
+from tillhouse.functions.rules import STANDARD, Rulebook
+from tillhouse.plans import database_load, load, lookups, purge, replay, retention, summary
 from tillhouse.schema import STAR
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_csv_files
@@ -29,6 +31,7 @@ STREAM_JOBS = {
     job.name: job
     for job in (
         loading.FILE_INGEST,
+        loading.WAREHOUSE_LOAD,
         loading.FACT_ROUTING,
         loading.DIMENSION_UPKEEP,
         totals.HOURLY_SALES,
@@ -62,11 +65,22 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "replace the warehouse by an export")
     refresh.add_argument("--keep-dimensions", action="store_true", help="replace only the facts")
+    refresh.add_argument(
+        "--allow-unusable", action="store_true", help="even if files lack columns or no line fits"
+    )
     upsert = command("upsert", _upsert, "add an export; invoices sent again replace their rows")
     for loader in (refresh, upsert):
         loader.add_argument("source", help="a file, or a folder of files")
         loader.add_argument("--format", choices=("csv", "parquet"), default="csv")
         loader.add_argument("--strict", action="store_true", help="refuse if any line is rejected")
+    mend = command("replay", _replay, "mend the quarantined lines and load those that then fit")
+    for loader in (refresh, upsert, mend):
+        loader.add_argument(
+            "--rules",
+            type=lambda path: Rulebook(**json.loads(Path(path).read_bytes())),
+            default=STANDARD,
+            help="a JSON file with any of fee_codes, note_keywords and date_formats",
+        )
 
     sql = command("sql", _sql, "query the current release with Spark SQL")
     sql.add_argument("statement")
@@ -75,7 +89,12 @@ def _parser() -> argparse.ArgumentParser:
     export = command("to-database", _to_database, "copy the current release into a JDBC database")
     export.add_argument("--url", help="instead of spark.tillhouse.database.url")
     export.add_argument("--keep-tables", action="store_true", help="only if no key has changed")
-    export.add_argument("--constraints", action="store_true", help="add foreign keys and indexes")
+    export.add_argument(
+        "--constraints",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="declare natural keys, foreign keys and indexes",
+    )
 
     stream = command("stream", _stream, "run a streaming job on Parquet files arriving in a folder")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -84,20 +103,57 @@ def _parser() -> argparse.ArgumentParser:
 
     command("purge", _purge, "delete the dimension members that no fact uses")
     command("compact", _compact, "merge the fact files of many small loads")
+    command("summarise", _summarise, "start a product-by-month summary that loads keep current")
+    rollback = command("rollback", _rollback, "publish an earlier release again")
+    rollback.add_argument("release", type=int)
+    anonymise = command("anonymise", _anonymise, "erase customers without recent business")
+    anonymise.add_argument("--days", type=int, default=retention.RETENTION_DAYS)
     return parser
 
 
 def _refresh(store: Store, options: argparse.Namespace) -> None:
-    raw = _export(store.spark, options)
-    _print(load.refresh(store, raw, keep_dimensions=options.keep_dimensions, strict=options.strict))
+    report = load.refresh(
+        store,
+        _export(store.spark, options),
+        keep_dimensions=options.keep_dimensions,
+        strict=options.strict,
+        allow_unusable=options.allow_unusable,
+        book=options.rules,
+    )
+    _print(report)
 
 
 def _upsert(store: Store, options: argparse.Namespace) -> None:
-    _print(load.upsert_invoices(store, _export(store.spark, options), strict=options.strict))
+    raw = _export(store.spark, options)
+    _print(load.upsert_invoices(store, raw, strict=options.strict, book=options.rules))
+
+
+def _replay(store: Store, options: argparse.Namespace) -> None:
+    _published(store)
+    outcomes = replay.replay_quarantine(store, book=options.rules).groupBy("reason").count()
+    print(json.dumps({reason or "loaded": count for reason, count in outcomes.collect()}))
+
+
+def _summarise(store: Store, _options: argparse.Namespace) -> None:
+    _published(store)
+    summary.start_summary(store)
+
+
+def _rollback(store: Store, options: argparse.Namespace) -> None:
+    if not 0 < options.release <= _published(store).number:
+        raise MissingSource(f"no release {options.release} at {store.root.path}")
+    print(json.dumps({"release": store.roll_back(options.release).number}))
+
+
+def _anonymise(store: Store, options: argparse.Namespace) -> None:
+    _published(store)
+    moved = retention.anonymise_lapsed(store, options.days).where("is_anonymised").count()
+    superseded = [path for table in STAR for path in store.unlisted_folders(table)]
+    print(json.dumps({"rows_moved": moved, "superseded": superseded}))
 
 
 def _sql(store: Store, options: argparse.Namespace) -> None:
-    _published(store).create_views((*STAR, QUARANTINE, load.LOAD_AUDIT))
+    _published(store).create_views((*STAR, QUARANTINE, load.LOAD_AUDIT, summary.PRODUCT_MONTHS))
     store.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -124,7 +180,8 @@ def _purge(store: Store, _options: argparse.Namespace) -> None:
 
 
 def _compact(store: Store, _options: argparse.Namespace) -> None:
-    lookups.lay_out_facts(store, _published(store))
+    _published(store)
+    lookups.compact_facts(store)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -139,10 +196,10 @@ def _published(store: Store) -> Release:
 
 
 def _print(report: load.LoadReport) -> None:
-    summary = {
+    figures = {
         "release": report.release.number,
         "lines_read": report.lines.read,
         "lines_rejected": report.lines.rejected,
         "rows_inserted": {table.name: rows for table, rows in report.rows_inserted.items()},
     }
-    print(json.dumps(summary))
+    print(json.dumps(figures))

@@ -1,7 +1,8 @@
 """Lay facts out for point lookups, and answer lookups from that layout.
 
-A date range picks month folders. Filters on invoice, product and customer reach the Parquet
-scan, where page statistics, dictionaries and Bloom filters skip unrelated data.
+A date range picks month folders, and a list of invoices picks files through the invoice index.
+Filters on invoice, product and customer reach the Parquet scan, where page statistics,
+dictionaries and Bloom filters skip unrelated data.
 """
 
 from __future__ import annotations
@@ -13,18 +14,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import IncompleteWrite
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.invoice_index import files_with, update_index
 from tillhouse.schema import FACTS, Table, Tables
 from tillhouse.session import run_together
+from tillhouse.sources.compaction import TARGET_FILE_BYTES, compact_months
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Release, Store
 from tillhouse.star.facts import ledger
 
 
 def lay_out_facts(store: Store, source: Tables) -> Release:
-    """Rewrite the three facts in their layout, and publish them if no row was lost.
-
-    With the store's current release as the source, this merges the files of many small loads.
-    """
+    """Rewrite the three facts in their layout, and publish them if no row was lost."""
     draft = store.draft()
 
     def copy(fact: Table) -> None:
@@ -34,6 +34,16 @@ def lay_out_facts(store: Store, source: Tables) -> Release:
             raise IncompleteWrite(f"{fact.name}: wrote {written} of {expected} rows")
 
     run_together(store.spark, {fact: partial(copy, fact) for fact in FACTS})
+    update_index(draft)
+    return draft.publish()
+
+
+def compact_facts(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> Release:
+    """Merge the files of many small loads. Months that are compact already are not rewritten."""
+    draft = store.draft()
+    steps = {fact: partial(compact_months, draft, fact, target_bytes) for fact in FACTS}
+    run_together(store.spark, steps)
+    update_index(draft)
     return draft.publish()
 
 
@@ -54,6 +64,7 @@ def find_rows(
 
 def fetch_invoices(release: Release, wanted: DataFrame) -> DataFrame:
     """The rows of all three facts whose `invoice_no` occurs in `wanted`, each once."""
-    rows = ledger({fact: release.read(fact) for fact in FACTS})
     numbers = materialize(wanted.select("invoice_no").distinct())
+    files = files_with(release, numbers)
+    rows = ledger({fact: release.read_parts(fact, files[fact]) for fact in FACTS})
     return lookup(rows, numbers, "invoice_no", "left_semi").select(*rows.columns)

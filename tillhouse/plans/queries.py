@@ -6,14 +6,18 @@ it published. Jobs that build on an existing warehouse first restore the folder'
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rules import FEE_CODES, NOTE_KEYWORDS, STANDARD, Rulebook
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import database_load, drills, figures, load, lookups, purge, staged, summary
-from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS, Table
+from tillhouse.plans.replay import replay_quarantine
+from tillhouse.plans.retention import anonymise_lapsed
+from tillhouse.quality.rule_changes import reclassified_lines
+from tillhouse.schema import DIMENSIONS, FACT_SALES, FACTS, Table
 from tillhouse.sources import scratch
 from tillhouse.sources.data_folder import SNAPSHOT_TABLES, STAGED_SALES, DataFolder
 from tillhouse.sources.database import SETTINGS_PREFIX, Database, trial_database
@@ -23,13 +27,26 @@ from tillhouse.star import facts
 from tillhouse.star.cleaning import RAW_LINES
 from tillhouse.star.dimensions import highest_key
 
+# The standard rules, with other spellings of some codes, samples as goods, and more keywords.
+REVISED_RULES = Rulebook(
+    fee_codes={
+        "Shipping": (*FEE_CODES["Shipping"], "post"),
+        "Discount": (*FEE_CODES["Discount"], "d"),
+        "Financial Fee": (*FEE_CODES["Financial Fee"], "Bank Charges"),
+    },
+    note_keywords={"FOUNDATION": "Donation"}
+    | NOTE_KEYWORDS
+    | {"DMGD": "Damaged", "CANNOT LOCATE": "Lost", "RECOUNT": "Stock Check"},
+)
+
 
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild all eight tables from the export; returns the facts seen through the dimensions."""
     raw = DataFolder(spark, data_dir).invoice_lines()
-    return facts.described_ledger(load.refresh(Store.at(spark, warehouse), raw).release)
+    report = load.refresh(Store.at(spark, warehouse), raw, allow_unusable=True)
+    return facts.described_ledger(report.release)
 
 
 def warehouse_load_from_files(
@@ -38,7 +55,7 @@ def warehouse_load_from_files(
     """Unpack the deliveries to CSV files and rebuild the warehouse from them; returns its facts."""
     csv_folder = scratch.new_folder(spark, "deliveries")
     unpack_deliveries(DataFolder(spark, data_dir).invoice_files(), csv_folder)
-    report = load.refresh_from_csv(Store.at(spark, warehouse), csv_folder.path, allow_empty=True)
+    report = load.refresh_from_csv(Store.at(spark, warehouse), csv_folder.path, allow_unusable=True)
     return facts.ledger({fact: report.release.read(fact) for fact in FACTS})
 
 
@@ -49,7 +66,8 @@ def warehouse_refresh_keep_dimensions(
     folder = DataFolder(spark, data_dir)
     raw, store = folder.invoice_lines(), folder.restore(warehouse)
     before = store.current()
-    return figures.load_totals(before, load.refresh(store, raw, keep_dimensions=True))
+    report = load.refresh(store, raw, keep_dimensions=True, allow_unusable=True)
+    return figures.load_totals(before, report)
 
 
 def warehouse_refresh_restart(
@@ -80,13 +98,28 @@ def warehouse_database_load(
     """
     folder = DataFolder(spark, data_dir)
     tables = {table: folder.read(table) for table in SNAPSHOT_TABLES}
-    is_named = url or spark.conf.get(SETTINGS_PREFIX + "url", None)
-    opened = nullcontext(Database.from_session(spark, url)) if is_named else trial_database(spark)
-    with opened as database:
-        database_load.reset_tables(database, SNAPSHOT_TABLES)
+    with _database(spark, url) as database:
+        database_load.reset_tables(database, SNAPSHOT_TABLES, constraints=False)
         return union_all([_verified_load(database, tables, number) for number in (1, 2)])
 
 
+def declare_database_constraints(
+    spark: SparkSession, data_dir: str, url: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Load the snapshot into a database that enforces its keys; returns what that declares.
+
+    The database is chosen as in `warehouse_database_load`.
+    """
+    with _database(spark, url) as database:
+        folder, refused = DataFolder(spark, data_dir), Store.at(spark, quarantine)
+        return database_load.load_constrained(database, folder, refused)
+
+
+def _database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
+    is_named = url or spark.conf.get(SETTINGS_PREFIX + "url", None)
+    return nullcontext(Database.from_session(spark, url)) if is_named else trial_database(spark)
+
+
 def _verified_load(database: Database, tables: dict[Table, DataFrame], number: int) -> DataFrame:
     inserted = database_load.load_database(database, tables)
     totals = scratch.materialize(database_load.control_totals(database, SNAPSHOT_TABLES))
@@ -121,12 +154,9 @@ def refresh_product_month_summary(
 ) -> DataFrame:
     """Summarise the stored sales, then apply the sales rows that the export deletes and inserts."""
     folder = DataFolder(spark, data_dir)
-    raw, sales = folder.invoice_lines(), folder.read(FACT_SALES)
-    store = Store.at(spark, warehouse)
-    store.publish(
-        {DIM_PRODUCT: folder.read(DIM_PRODUCT), summary.PRODUCT_MONTHS: summary.summarise(sales)}
-    )
-    return summary.read_summary(summary.apply_export(store, sales, raw))
+    raw, store = folder.invoice_lines(), folder.restore(warehouse)
+    summary.start_summary(store)
+    return summary.read_summary(load.upsert_invoices(store, raw).release)
 
 
 def load_staged_sales(
@@ -164,3 +194,56 @@ def fact_layout_invoice_lookup(
     folder = DataFolder(spark, data_dir)
     wanted = folder.read(RAW_LINES)
     return lookups.fetch_invoices(lookups.lay_out_facts(Store.at(spark, warehouse), folder), wanted)
+
+
+def restated_months(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Load the export on top of the history; returns its effect on the months published before."""
+    folder = DataFolder(spark, data_dir)
+    raw, store = folder.invoice_lines(), folder.restore(warehouse)
+    before = store.current()
+    return figures.restatements(before, load.upsert_invoices(store, raw))
+
+
+def warehouse_rollback_load(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """What readers see when a load is published, undone, cleaned up and made again."""
+    folder = DataFolder(spark, data_dir)
+    raw, store = folder.invoice_lines(), folder.restore(warehouse)
+    return drills.rollback_drill(store, raw, SNAPSHOT_TABLES)
+
+
+def refuse_unusable_exports(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """What readers see after refreshes from files that lack columns, are sound, or are empty."""
+    folder = DataFolder(spark, data_dir)
+    files, store = folder.invoice_files(), folder.restore(warehouse)
+    return drills.unusable_export_drill(store, files)
+
+
+def replay_quarantined_lines(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Rebuild the warehouse, then mend and load its quarantine; returns each line's fate."""
+    store = Store.at(spark, warehouse)
+    load.refresh(store, DataFolder(spark, data_dir).invoice_lines(), allow_unusable=True)
+    return replay_quarantine(store)
+
+
+def reclassify_with_new_rules(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, book: Rulebook = REVISED_RULES
+) -> DataFrame:
+    """Rebuild the warehouse under other codes and keywords; returns the lines that this changes."""
+    raw = DataFolder(spark, data_dir).invoice_lines()
+    load.refresh(Store.at(spark, warehouse), raw, allow_unusable=True, book=book)
+    return reclassified_lines(raw, STANDARD, book)
+
+
+def anonymise_lapsed_customers(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Erase customers without business in the last year; returns all sales and fees afterwards."""
+    return anonymise_lapsed(DataFolder(spark, data_dir).restore(warehouse))

@@ -9,7 +9,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.summary import follow_sales
 from tillhouse.quality.constraints import lacks_value, misfits
 from tillhouse.schema import Table, Tables
 from tillhouse.session import run_together
@@ -17,11 +19,13 @@ from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.store import Release, Store
 
 LOADED = "loaded"
+# A checksum of each set of rows that has been offered.
+OFFERS = Table.of("staged_offers", {"offer": "string"})
 
 
 @dataclass(frozen=True)
 class AppendReport:
-    """The rows that an append added to the fact and to its quarantine table, as written."""
+    """The rows that an append added to the fact, and those of its offer that are quarantined."""
 
     release: Release
     loaded: DataFrame
@@ -31,16 +35,29 @@ class AppendReport:
 def append_staged(store: Store, fact: Table, staged: DataFrame) -> AppendReport:
     """Append the staged rows that break no constraint, and quarantine the others.
 
-    Offering the same rows again appends nothing, since their keys are then taken.
+    Offering the same rows again quarantines nothing more. It appends only those that have come to
+    fit since, and takes them out of the quarantine.
     """
-    draft = store.draft()
-    quarantine = Table.of(f"quarantined_{fact.name}", dict(staged.dtypes) | {"outcome": "string"})
+    spark, draft = store.spark, store.draft()
+    verdict = {"outcome": "string", "offer": "string"}
+    quarantine = Table.of(f"quarantined_{fact.name}", dict(staged.dtypes) | verdict)
     with materialized(judge_rows(staged, fact, draft)) as judged:
-        passes = F.col("outcome") == LOADED
-        parts = {fact: judged.where(passes), quarantine: judged.where(~passes)}
-        writes = {table: partial(draft.append, table, rows) for table, rows in parts.items()}
-        written = run_together(store.spark, writes)
-    return AppendReport(draft.publish(), written[fact], written[quarantine])
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct(*staged.columns))).cast("decimal(28,0)"))
+        offer = "{} rows, checksum {}".format(*judged.agg(F.count("*"), checksum).first())
+        passes, is_own = F.col("outcome") == LOADED, F.col("offer") == offer
+        passed = judged.where(passes)
+        if draft.read(OFFERS).where(is_own).isEmpty():
+            failed = judged.where(~passes).withColumn("offer", F.lit(offer))
+            noted = literal_rows(spark, OFFERS.ddl, [{"offer": offer}])
+            parts = {fact: passed, quarantine: failed, OFFERS: noted}
+            writes = {table: partial(draft.append, table, rows) for table, rows in parts.items()}
+            loaded = run_together(spark, writes)[fact]
+        elif not (loaded := draft.append(fact, passed)).isEmpty():
+            freed = loaded.select(fact.key, F.lit(offer).alias("offer"))
+            held = draft.read(quarantine).join(freed, freed.columns, "left_anti")
+            draft.replace(quarantine, held)
+    follow_sales(draft, loaded)
+    return AppendReport(draft.publish(), loaded, draft.read(quarantine).where(is_own).drop("offer"))
 
 
 def judge_rows(staged: DataFrame, fact: Table, warehouse: Tables) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingSetting, require_settings
 from tillhouse.operators.frames import conform
-from tillhouse.schema import Field, Table
+from tillhouse.schema import DIM_COUNTRY, FACT_SALES, Field, Table
 from tillhouse.sources import scratch
 
 SETTINGS_PREFIX = "spark.tillhouse.database."
@@ -87,6 +87,28 @@ class Database:
         finally:
             connection.close()
 
+    def declarations(self, tables: Iterable[Table]) -> set[tuple[str, str, str, str | None]]:
+        """The catalogue's (table, column, kind, table referred to) for keys and lookup indexes."""
+        connection = _connect(self.spark, self.url, self.credentials)
+        try:
+            catalogue, found = connection.getMetaData(), set()
+            spelt = str.upper if catalogue.storesUpperCaseIdentifiers() else str.lower
+            for table in tables:
+                place = connection.getCatalog(), connection.getSchema(), spelt(table.name)
+                for (column,) in _rows(catalogue.getPrimaryKeys(*place), "COLUMN_NAME"):
+                    found.add((table.name, column, "primary_key", None))
+                links = _rows(catalogue.getImportedKeys(*place), "FKCOLUMN_NAME", "PKTABLE_NAME")
+                found.update((table.name, column, "foreign_key", to) for column, to in links)
+                for (column,) in _rows(catalogue.getIndexInfo(*place, True, True), "COLUMN_NAME"):
+                    if column != table.key:
+                        found.add((table.name, column, "unique", None))
+                for (column,) in _rows(catalogue.getIndexInfo(*place, False, True), "COLUMN_NAME"):
+                    if column in lookup_columns(table):
+                        found.add((table.name, column, "index", None))
+            return found
+        finally:
+            connection.close()
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database computes itself; meant for small results."""
         return self._reader().option("query", sql).load()
@@ -140,12 +162,16 @@ def create_table_sql(table: Table, constraints: bool) -> str:
     return f"CREATE TABLE {table.name} ({', '.join(parts)})"
 
 
+def lookup_columns(table: Table) -> list[str]:
+    """Facts are looked up by invoice and by their dimensions, but only sales by country."""
+    keys = [d.key for d in table.dimensions if d != DIM_COUNTRY or table == FACT_SALES]
+    return [*keys, "invoice_no"] if keys else []
+
+
 def create_indexes_sql(fact: Table) -> list[str]:
-    """Indexes for a fact's lookups: by each dimension and by invoice."""
-    columns = [dimension.key for dimension in fact.dimensions] + ["invoice_no"]
     return [
         f"CREATE INDEX {fact.name}_by_{column} ON {fact.name} ({_quoted(column)})"
-        for column in columns
+        for column in lookup_columns(fact)
     ]
 
 
@@ -192,6 +218,11 @@ def _connect(spark: SparkSession, url: str, credentials: Mapping[str, str]):
     return getattr(spark._jvm, "java.sql.DriverManager").getConnection(url, properties)
 
 
+def _rows(result, *columns: str) -> Iterator[tuple[str, ...]]:
+    while result.next():
+        yield tuple((result.getString(column) or "").lower() for column in columns)
+
+
 def _column_sql(field: Field) -> str:
     type_ = f"VARCHAR({field.max_length})" if field.type == "string" else field.type.upper()
     default = "" if field.default is None else f" DEFAULT {str(field.default).upper()}"
