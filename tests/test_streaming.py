@@ -1,6 +1,7 @@
 """Streams: batching and restarts must not matter, and a replayed batch must double nothing."""
 
 import hashlib
+import shutil
 from dataclasses import replace
 from operator import methodcaller
 
@@ -13,11 +14,13 @@ from tests.support import assert_same_rows, raw_lines, rows_of, sql_rows
 from tillhouse import cli
 from tillhouse.crosscheck import sql_for
 from tillhouse.errors import TillhouseError
-from tillhouse.schema import DIM_CUSTOMER
+from tillhouse.schema import DIM_CUSTOMER, Table
+from tillhouse.sources import compaction
 from tillhouse.sources.store import Draft
 from tillhouse.star.cleaning import QUARANTINE, RAW_LINES
-from tillhouse.streaming import loading, queries, repeats, returns, totals, upserts
-from tillhouse.streaming.job import watch_folder
+from tillhouse.streaming import loading, queries, repeats, returns, totals
+from tillhouse.streaming.job import StreamJob, watch_folder
+from tillhouse.streaming.upserts import UpsertTable
 
 
 @pytest.fixture
@@ -137,7 +140,7 @@ def test_late_purchases_revise_a_verdict_across_months(feed):
 
 
 def test_compaction_keeps_the_latest_rows(feed, monkeypatch):
-    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(compaction, "TIER_PARTS", 2)
     feed(totals.INVOICE_TOTALS, {}, {"invoice_no": "2"})
     assert feed(totals.INVOICE_TOTALS, {}).read(totals.INVOICES.table).count() == 2
     invoices = totals.INVOICES.read(feed(totals.INVOICE_TOTALS, {}))
@@ -156,3 +159,34 @@ def test_a_stream_runs_from_the_command_line(spark, store, tmp_path):
     raw_lines(spark, {}, {}).write.parquet(str(tmp_path / "inbox"))
     assert cli.main(["stream", store.root.path, "hourly_sales", str(tmp_path / "inbox")]) == 0
     assert rows_of(totals.HOURS.read(store.current()), "line_count", "gross_amount") == [(2, 10)]
+
+
+def test_two_jobs_share_a_store_and_their_folders_stay_few(spark, store, monkeypatch):
+    monkeypatch.setattr(compaction, "TIER_PARTS", 3)
+    log = Table.of("log", {"batch": "bigint"})
+    logging = StreamJob("logging", log, None, lambda draft, rows: draft.append(log, rows))
+    latest = UpsertTable.of("latest", {"key": "bigint"}, {"batch": "bigint"})
+
+    def overtaken(draft, rows):
+        latest.upsert(draft, rows)
+        logging.commit(store, rows, rows.first().batch)
+
+    for n in range(8):
+        batch = spark.range(n, n + 1).selectExpr("id % 2 AS key", "id AS batch")
+        StreamJob("latest", log, None, overtaken).commit(store, batch, n)
+        assert all(len(folders) < 3 for folders in store.current().folders.values())
+    assert rows_of(latest.read(store.current())) == [(0, 6), (1, 7)]
+    assert rows_of(store.current().read(log)) == [(n,) for n in range(8)]
+
+
+def test_deliveries_stream_into_the_star_schema_once(spark, odd, tmp_path):
+    contents = {file["content"] for file in deliveries_in(odd)}
+    lines = [line for content in contents for line in lines_in(content)]
+    raw = [dict(zip(RAW_LINES.columns, (row, *line[1:]))) for row, line in enumerate(lines)]
+    write_table(shutil.copytree(odd, tmp_path / "tables"), RAW_LINES, raw)
+    upserted = sql_rows(str(tmp_path / "tables"), sql_for("upsert_facts_by_invoice"))
+    expected = [row[:-1] for row in upserted if row[-1]]
+    loaded = rows_of(queries.stream_warehouse_load(spark, odd))
+    assert all(None not in row[:6] for row in loaded)
+    for part in (lambda row: row[:2], lambda row: (row[0], row[2], *row[-4:])):
+        assert_same_rows(map(part, loaded), map(part, expected))

@@ -2,6 +2,8 @@
 
 Each micro-batch is published as one release together with its batch id. A batch that Spark
 replays after a crash is either published already, and skipped, or has left nothing visible.
+The folders of many batches are merged as they pile up, and jobs on different tables can share a
+store.
 
 No job has a watermark: exports arrive days or weeks late, and every line counts. State therefore
 grows with the data, and is kept in RocksDB on the executors' disks instead of on their heaps.
@@ -23,6 +25,7 @@ from tillhouse.operators.frames import spread
 from tillhouse.schema import Table
 from tillhouse.session import default_settings, shuffle_width
 from tillhouse.sources import scratch
+from tillhouse.sources.compaction import merge_tiers
 from tillhouse.sources.store import Draft, Release, Store
 
 _STATE_SETTINGS = {
@@ -72,8 +75,10 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
             return
         self.apply(draft, batch)
+        for table in list(draft.appended_to):
+            merge_tiers(draft, table)
         draft.notes[self._note] = batch_id
-        draft.publish()
+        draft.publish(rebase=True)
 
     @property
     def _note(self) -> str:

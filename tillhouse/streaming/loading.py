@@ -1,4 +1,4 @@
-"""Streams that load: CSV deliveries into lines, lines into facts, and lines into dimensions."""
+"""Streams that load: deliveries into lines or the star schema, lines into facts or dimensions."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.load import append_lines
 from tillhouse.schema import AMOUNT, FACTS, KEYED_DIMENSIONS, PRICE, Table
 from tillhouse.session import run_together
 from tillhouse.sources.data_folder import INVOICE_FILES
 from tillhouse.sources.deliveries import content_digest, read_deliveries
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import cached, materialized
 from tillhouse.sources.store import Draft, Release
 from tillhouse.star import cleaning, facts
 from tillhouse.star.cleaning import CLEAN_TYPES, QUARANTINE, RAW_LINES
@@ -36,11 +37,23 @@ ROUTED_FACTS = {
 }
 
 
-def _ingest_deliveries(draft: Draft, files: DataFrame) -> None:
-    """Land the lines of each content not seen before. Only digests are shuffled to decide that."""
+def _unseen_deliveries(draft: Draft, files: DataFrame) -> DataFrame:
+    """One file of each content not seen before, now noted. Only digests are shuffled for that."""
     firsts = files.groupBy("content_sha256").agg(F.min("file_id").alias("file_id"))
     unseen = firsts.join(draft.read(SEEN_DELIVERIES), "content_sha256", "left_anti")
-    fresh = lookup(files, draft.append(SEEN_DELIVERIES, unseen), unseen.columns, "left_semi")
+    return lookup(files, draft.append(SEEN_DELIVERIES, unseen), unseen.columns, "left_semi")
+
+
+def _load_deliveries(draft: Draft, files: DataFrame) -> None:
+    """Append to the star schema. No invoice is replaced, since one can span files."""
+    position = F.shiftleft("file_id", 32).bitwiseOR(F.col("record_no"))
+    raw = read_deliveries(_unseen_deliveries(draft, files)).withColumn("src_row", position)
+    with materialized(cleaning.parse_lines(raw.withColumnRenamed("file_id", "source"))) as parsed:
+        append_lines(draft, parsed)
+
+
+def _ingest_deliveries(draft: Draft, files: DataFrame) -> None:
+    fresh = _unseen_deliveries(draft, files)
     with cached(cleaning.parse_lines(read_deliveries(fresh, "content_sha256"))) as parsed:
         faulty = cleaning.rejected(parsed).withColumnRenamed("content_sha256", "source")
         _append_all(draft, {LANDED_LINES: cleaning.accepted(parsed), QUARANTINE: faulty})
@@ -84,5 +97,6 @@ def routed_lines(release: Release) -> DataFrame:
 
 
 FILE_INGEST = StreamJob("file_ingest", INVOICE_FILES, _with_digest, _ingest_deliveries)
+WAREHOUSE_LOAD = StreamJob("warehouse_load", INVOICE_FILES, _with_digest, _load_deliveries)
 FACT_ROUTING = StreamJob("fact_routing", RAW_LINES, cleaning.parse_lines, _route_lines)
 DIMENSION_UPKEEP = StreamJob("dimension_upkeep", RAW_LINES, _member_fields, _add_members)

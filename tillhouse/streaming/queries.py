@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import KEYED_DIMENSIONS
+from tillhouse.schema import FACTS, KEYED_DIMENSIONS
 from tillhouse.sources.data_folder import INVOICE_FILES, DataFolder
 from tillhouse.sources.store import Release, Store
 from tillhouse.star.cleaning import RAW_LINES
-from tillhouse.star.dimensions import mark_new
+from tillhouse.star.dimensions import highest_key, mark_new
+from tillhouse.star.facts import described_ledger
 from tillhouse.streaming import loading, repeats, returns, totals
 from tillhouse.streaming.job import StreamJob, replay
 
@@ -25,6 +26,18 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return replay(loading.FILE_INGEST, files, Store.at(spark, output)).read(loading.LANDED_LINES)
 
 
+def stream_warehouse_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The fact rows that the deliveries add to the warehouse, seen through its dimensions."""
+    folder = DataFolder(spark, data_dir)
+    files, store = folder.read(INVOICE_FILES), folder.restore(output)
+    before, name = store.current(), F.col("fact_table")
+    last_key = F.coalesce(*(F.when(name == fact.name, highest_key(before, fact)) for fact in FACTS))
+    rows = described_ledger(replay(loading.WAREHOUSE_LOAD, files, store))
+    return rows.where(F.col("fact_key") > last_key).drop("description")
+
+
 def stream_fact_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines routed to the sales, fee and adjustment tables."""
     release = _replay_lines(loading.FACT_ROUTING, spark, data_dir, output)

@@ -7,6 +7,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import Table
 from tillhouse.session import shuffle_width
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.store import Draft
 from tillhouse.star.cleaning import CLEAN_FIELDS, CLEAN_TYPES, RAW_LINES, clean_lines
 from tillhouse.streaming.job import StreamJob
@@ -14,38 +15,42 @@ from tillhouse.streaming.job import StreamJob
 ALERTS_PER_ROW = 10_000
 
 ALERTS = Table.of("repeated_line_alerts", CLEAN_TYPES | {"copy_no": "bigint"})
-# How many copies a line had after each batch that brought a repeat of it.
-COPIES = Table.of("repeated_line_copies", CLEAN_TYPES | {"copies": "bigint"})
 
 
-def repeated_so_far(raw: DataFrame) -> DataFrame:
-    """Each distinct cleaned line that has occurred more than once, with its number of `copies`."""
-    counts = clean_lines(raw).groupBy(*CLEAN_FIELDS).agg(F.count("*").alias("copies"))
-    return counts.where(F.col("copies") > 1)
+def lines_and_counts(raw: DataFrame) -> DataFrame:
+    """Each batch's cleaned lines, and rows with the `copies` so far of those that are repeated.
 
+    The state is one count per SHA-256 `digest`. The fields for an alert come from the batch itself.
+    """
+    fields = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in CLEAN_FIELDS)))
+    lines = clean_lines(raw).select(*CLEAN_FIELDS, F.unhex(F.sha2(fields, 256)).alias("digest"))
+    counts = lines.groupBy("digest").agg(F.count("*").alias("copies"))
+    return union_all([lines, counts.where(F.col("copies") > 1)])
 
-def _raise_alerts(draft: Draft, changed: DataFrame) -> None:
-    """Alert on the copies between a line's previous count and its new one."""
-    history = draft.read(COPIES).withColumnRenamed("copies", "before")
-    counts = draft.append(COPIES, changed)
-    earlier = lookup(history, counts.select("invoice_no").distinct(), "invoice_no", "left_semi")
-    alerted = F.coalesce(F.max("before"), F.lit(1))
+
+def _raise_alerts(draft: Draft, batch: DataFrame) -> None:
+    with materialized(batch) as rows:
+        draft.append(ALERTS, _alerts(rows))
+
+
+def _alerts(rows: DataFrame) -> DataFrame:
+    """The copies that a batch brings are the last of those so far."""
+    lines = rows.where(F.isnull("copies")).drop("copies")
+    counts = rows.where(F.isnotnull("copies")).select("digest", F.col("copies").alias("last"))
     spans = (
-        union_all([counts, earlier])
-        .groupBy(*CLEAN_FIELDS)
-        .agg((alerted + 1).alias("first"), F.max("copies").alias("last"))
-        .where(F.col("first") <= F.col("last"))
+        lookup(lines, counts, "digest", "inner")
+        .groupBy(*CLEAN_FIELDS, "last")
+        .agg(F.greatest(F.col("last") - F.count("*") + 1, F.lit(2)).alias("first"))
     )
     # A flood of copies is cut into pieces that different tasks expand.
     start = F.col("start")
-    alerts = (
+    return (
         spans.withColumn("start", F.explode(F.sequence("first", "last", F.lit(ALERTS_PER_ROW))))
-        .repartition(shuffle_width(draft.spark), *CLEAN_FIELDS, start)
+        .repartition(shuffle_width(rows.sparkSession), *CLEAN_FIELDS, start)
         .withColumn(
             "copy_no", F.explode(F.sequence(start, F.least("last", start + ALERTS_PER_ROW - 1)))
         )
     )
-    draft.append(ALERTS, alerts)
 
 
-REPEATED_LINE_ALERTS = StreamJob("repeated_line_alerts", RAW_LINES, repeated_so_far, _raise_alerts)
+REPEATED_LINE_ALERTS = StreamJob("repeated_line_alerts", RAW_LINES, lines_and_counts, _raise_alerts)

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schema import Layout, Table
+from tillhouse.sources.compaction import merge_tiers
 from tillhouse.sources.store import Draft, Release
 
-COMPACT_EVERY = 32
-
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A batch appends only the rows it changes, and readers take each key's latest revision.
 
-    So a batch costs what it changes, not what is stored. Every `COMPACT_EVERY` releases the
-    superseded revisions are dropped, which bounds the revisions of any one key.
+    So a batch costs what it changes, not what is stored. Superseded revisions are dropped
+    whenever folders of like size are merged, which leaves the large, old ones alone.
     """
 
     table: Table
@@ -35,8 +34,7 @@ class UpsertTable:
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert the rows, one per key, replacing those with the same keys."""
         draft.append(self.table, rows.withColumn("revision", F.lit(draft.number)))
-        if draft.number % COMPACT_EVERY == 0:
-            draft.replace(self.table, self.read(draft).withColumn("revision", F.lit(draft.number)))
+        merge_tiers(draft, self.table, self._newest)
 
     def read(self, release: Release, months: Container[int] | None = None) -> DataFrame:
         """The current row of every key."""
@@ -44,6 +42,9 @@ class UpsertTable:
 
     def latest(self, revisions: DataFrame) -> DataFrame:
         """Reduce stored revisions to the latest of each key."""
-        values = [name for name in self.table.columns if name not in (*self.keys, "revision")]
+        return self._newest(revisions).drop("revision")
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        values = [name for name in self.table.columns if name not in self.keys]
         newest = F.max_by(F.struct(*values), "revision").alias("row")
         return revisions.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
