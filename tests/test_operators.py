@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 from tillhouse.operators import running
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, split_by_bloom_filter
 from tillhouse.operators.sequences import as_of, order_statistics, overlaps, runs
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -154,3 +154,10 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, task_edges):
     groups = groupby(rows_of(labels, "component", "node"), key=lambda row: row[0])
     members = sorted([node for _, node in group] for _, group in groups)
     assert members == [[-3, -2, -1], list(range(2000)), list(range(5000, 5500))]
+
+
+def test_the_bloom_filter_keeps_every_match_and_few_others(spark):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 100)
+    possible, others = split_by_bloom_filter(rows, wanted, ["id"])
+    assert set(rows_of(wanted)) <= set(rows_of(possible)) and possible.count() < 220
+    assert possible.count() + others.count() == 20_000

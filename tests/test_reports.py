@@ -5,10 +5,20 @@ from collections import Counter, defaultdict, deque
 from datetime import date, timedelta
 from decimal import Decimal
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, raw_lines, rows_of
 from tillhouse.operators.frames import literal_rows
+from tillhouse.quality.export_audit import swapped_dates
+from tillhouse.quality.fact_rules import check_rules
 from tillhouse.reports import customers, invoices, products
-from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_FEES, FACT_SALES, Table
+from tillhouse.schema import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_ADJUSTMENTS,
+    FACT_FEES,
+    FACT_SALES,
+    Table,
+)
 
 FIRST_DAY = date(2022, 1, 1)
 SALE = {
@@ -118,3 +128,40 @@ def test_customers_stay_active_for_thirty_days_and_are_won_back_after_ninety(spa
         (1, 1, 2, 0, 0),
         (1, 2, 2, 0, 1),
     ]
+
+
+def test_each_fact_rule_fires_on_its_own_planted_row(spark):
+    def keyed(key: str, sound: dict, *changes: dict) -> list[dict]:
+        return [SALE | sound | {key: n} | change for n, change in enumerate([{}, *changes], 1)]
+
+    dear, negative = {"total_amount": 9}, {"unit_price": -1, "total_amount": -1}
+    discount = {"product_key": 7, "fee_type": "Discount", "quantity": -1, "total_amount": -1}
+    loss = {"unit_price": 0, "total_amount": 0, "adjustment_type": "Lost"}
+    one_for_one = {"quantity": 1, "unit_price": 1, "total_amount": 1}
+    shop = Shop(
+        spark,
+        [{}, dear, negative, {"product_key": 7}, {"is_cancelled": True}],
+        keyed("fee_key", discount, dear, {"fee_type": "Shipping"}, one_for_one),
+    )
+    written_off = {"adjustment_type": "Bad Debt Write-off"}
+    shop.rows[FACT_ADJUSTMENTS] = keyed("adj_key", loss, dear, written_off, one_for_one)
+    shop.rows[DIM_PRODUCT].append({"product_key": 7, "stock_code": "D", "is_physical": False})
+    found = rows_of(check_rules(shop), "table_name", "first_key", "rule", "violations")
+    assert [row[1:] for row in found] == [
+        (2, "amount_fits_price", 1),
+        (3, "type_fits_code", 1),
+        (4, "free_or_bad_debt", 1),
+        (2, "amount_fits_price", 1),
+        (3, "type_fits_code", 1),
+        (4, "discount_not_positive", 1),
+        (2, "amount_fits_price", 1),
+        (3, "price_not_negative", 1),
+        (4, "product_is_physical", 1),
+        (5, "cancelled_as_numbered", 1),
+    ]
+
+
+def test_a_planted_date_swap_is_found_and_right_dates_are_left_alone(spark):
+    days = ["4/30/2023", "5/1/2023", "2/5/2023", "5/3/2023", "1/9/2023"]
+    found = swapped_dates(raw_lines(spark, *({"invoice_date": day} for day in days)))
+    assert rows_of(found) == [(3, date(2023, 2, 5), date(2023, 5, 2), date(2023, 4, 30))]

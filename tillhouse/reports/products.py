@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
-from tillhouse.functions.numbers import MONEY_TOTAL, unit_sum
+from tillhouse.functions.numbers import MONEY_TOTAL, money_sum, unit_sum
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import accumulate, running_count, running_sum
 from tillhouse.operators.sequences import as_of
 from tillhouse.reports import inputs
-from tillhouse.schema import DIM_PRODUCT, FACT_ADJUSTMENTS, FACT_SALES, Tables
+from tillhouse.schema import DIM_DATE, DIM_PRODUCT, FACT_ADJUSTMENTS, FACT_SALES, Tables
 from tillhouse.sources.scratch import materialize
 
 # A product is in the first class whose share of sales, in percent, those before it fall short of.
@@ -20,6 +20,48 @@ ABC_SHARES = {"A": 80, "B": 95}
 LOSS_TYPES = ("Damaged", "Lost", "Destroyed")
 
 
+def price_volume_effects(warehouse: Tables) -> DataFrame:
+    """Split each product's change against the same month a year before into three effects.
+
+    Volume is the change in units at the earlier price, price is the rest, and a product that was
+    bought in only one of the two months is a change of range. They add up to the cent.
+    """
+    month, sold = ["year", "month"], ["year", "month", "product_key"]
+    monthly = (
+        inputs.with_calendar(inputs.purchases(warehouse), warehouse, *month)
+        .groupBy(*sold)
+        .agg(F.sum("quantity").alias("bought"), F.sum("total_amount").alias("paid"))
+        .join(inputs.stocked_products(warehouse), "product_key", "left_semi")
+        .withColumn("years_on", F.explode(F.lit([0, 1])))
+        .withColumn("year", F.col("year") + F.col("years_on"))
+    )
+    stored = warehouse.read(DIM_DATE).select(*month)
+    compared = stored.intersect(stored.withColumn("year", F.col("year") + 1))
+    is_prior = F.col("years_on") == 1
+    figures = {
+        "units": unit_sum("bought", ~is_prior),
+        "prior_units": unit_sum("bought", is_prior),
+        "amount": money_sum("paid", ~is_prior),
+        "prior_amount": money_sum("paid", is_prior),
+    }
+    pairs = monthly.join(compared, month, "left_semi").groupBy(*sold)
+    pairs = pairs.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+    units, prior_units, amount, prior_amount = map(F.col, figures)
+    in_both, change = (units > 0) & (prior_units > 0), amount - prior_amount
+    # Decimal division rounds early, so the quotient is first cut to tenths of a cent exactly.
+    tenths = ((units - prior_units) * prior_amount * 1000).cast("decimal(38,0)")
+    at_prior_price = (tenths - tenths % prior_units) / prior_units / 1000
+    volume = F.when(in_both, at_prior_price).otherwise(0).cast(MONEY_TOTAL)
+    return pairs.withColumns(
+        {
+            "volume_effect": volume,
+            "price_effect": F.when(in_both, change - volume).otherwise(0).cast(MONEY_TOTAL),
+            "range_effect": F.when(in_both, 0).otherwise(change).cast(MONEY_TOTAL),
+        }
+    )
+
+
 def abc_classes(warehouse: Tables) -> DataFrame:
     """Rank all stocked products by net sales and class them by their running share."""
     sold = warehouse.read(FACT_SALES).groupBy("product_key").agg(F.sum("total_amount").alias("net"))

@@ -132,3 +132,8 @@ def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and stock codes on at least one in 200 lines of the export."""
     return sketches.heavy_keys(clean_invoice_lines(spark, data_dir), ("customer_id", "stock_code"))
+
+
+def sales_price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's change on the year before came from price, volume and range."""
+    return products.price_volume_effects(DataFolder(spark, data_dir))
