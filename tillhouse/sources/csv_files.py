@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import MissingSource, require_settings
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import accumulate, running_count, running_max, running_sum
+from tillhouse.operators.running import accumulate, running_max, running_sum
 from tillhouse.sources.csv_records import (
     ENCODING,
     QUOTED_TEXT,
