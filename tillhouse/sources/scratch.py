@@ -19,6 +19,11 @@ from tillhouse.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 type Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -74,10 +79,10 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
     """For jobs of many steps: gives a function that keeps rows as a table until the block ends.
 
     A step's shuffle files are released as soon as its table is written, so the job needs the disk
-    of its largest step rather than of all steps together.
+    of its largest step rather than of all steps together. Python gets rows in small batches, since
+    the buffers on both sides lie outside the heap and are slow to shrink again.
     """
-    release_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with default_settings(spark, release_shuffles), ExitStack() as tables:
+    with default_settings(spark, _STEP_SETTINGS), ExitStack() as tables:
         yield lambda rows: tables.enter_context(materialized(rows))
 
 
