@@ -2,56 +2,16 @@
 
 import random
 from collections import Counter, defaultdict, deque
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
+from tests.shop import SALE, Shop
 from tests.support import assert_same_rows, raw_lines, rows_of
 from tillhouse.operators.frames import literal_rows
 from tillhouse.quality.export_audit import swapped_dates
 from tillhouse.quality.fact_rules import check_rules
 from tillhouse.reports import customers, invoices, products
-from tillhouse.schema import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    FACT_ADJUSTMENTS,
-    FACT_FEES,
-    FACT_SALES,
-    Table,
-)
-
-FIRST_DAY = date(2022, 1, 1)
-SALE = {
-    "invoice_no": "1",
-    "customer_key": 1,
-    "product_key": 1,
-    "date_key": 0,
-    "time_key": 9,
-    "quantity": 1,
-    "unit_price": 1,
-    "total_amount": 1,
-    "is_cancelled": False,
-}
-
-
-class Shop:
-    """A warehouse of a few sales, keyed from 1 in the given order. Date keys count days from 0."""
-
-    def __init__(self, spark, sales, fees=()):
-        self.spark = spark
-        self.rows = {
-            FACT_SALES: [SALE | {"sales_key": key} | sale for key, sale in enumerate(sales, 1)],
-            FACT_FEES: fees,
-            DIM_DATE: [{"date_key": n, "date": FIRST_DAY + timedelta(n)} for n in range(200)],
-            DIM_CUSTOMER: [{"customer_key": key, "customer_id": str(key)} for key in range(-1, 9)],
-            DIM_PRODUCT: [
-                {"product_key": key, "stock_code": f"P{key}", "is_physical": True}
-                for key in range(1, 6)
-            ],
-        }
-
-    def read(self, table: Table):
-        return literal_rows(self.spark, table.ddl, self.rows[table])
+from tillhouse.schema import DIM_PRODUCT, FACT_ADJUSTMENTS
 
 
 def test_returns_take_units_off_a_queue(spark, as_if_large):
