@@ -121,6 +121,14 @@ def test_gzipped_and_plain_files_keep_their_order(spark, tmp_path):
     assert fields_in_file_order(spark, tmp_path, 10**9) == expected
 
 
+def test_a_byte_order_mark_is_noticed_without_opening_a_split_file(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "head")
+    text = "\r\n".join([HEADER, *["1,A1,café,1,1/2/2023,2,3,X"] * 99])
+    for encoding in ("latin-1", "utf-8-sig"):
+        (tmp_path / f"{encoding}.csv").write_bytes(text.encode(encoding))
+    assert [row[2] for row in fields_in_file_order(spark, tmp_path, 0)] == ["café"] * 99
+
+
 def test_a_large_file_is_never_read_whole(spark, tmp_path):
     (tmp_path / "export.csv").write_text("\n".join([HEADER, *["1,A1,mug,1,1/2/2023,2,3,X"] * 99]))
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
@@ -165,7 +173,8 @@ def test_every_way_of_reading_gives_the_same_records(spark, tmp_path, monkeypatc
         '1,A1,"closed far too late\n' + good * 20 + '\n9" bowl\r\n' + good,
         *("".join(rng.choices('"",,\n\n\raé', k=rng.randrange(150))) for _ in range(40)),
     ]
-    texts = [f"{HEADER}\n{body}" for body in bodies] + [f"ï»¿{HEADER}\n{good}", "\n\r\n", ""]
+    marked = [f"ï»¿{HEADER}\n{body}" for body in (good, good.strip(), "\r\n\n")]
+    texts = [f"{HEADER}\n{body}" for body in bodies] + [*marked, "\n\r\n", ""]
     contents = [text.encode("latin-1") for text in texts]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)

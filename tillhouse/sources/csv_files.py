@@ -97,7 +97,7 @@ def _records_from_lines(text: DataFrame, files: DataFrame) -> DataFrame:
     """What `split_records` makes of these files, without ever holding one in a task."""
     line, first_no = F.col("line"), F.col("first_no")
     with workspace(text.sparkSession) as keep:
-        lines = _with_byte_order_marks(_numbered_lines(text, keep), files)
+        lines = _numbered_lines(text, keep)
         ends_record = F.coalesce(F.col("line_no") == F.col("last_no"), F.lit(True))
         trimmed = F.when(ends_record & line.endswith("\r"), F.left(line, F.length(line) - 1))
         marked = lookup(lines, keep(_broken_lines(lines, keep)), _LINE)
@@ -123,30 +123,44 @@ def _numbered_lines(text: DataFrame, keep: Keep) -> DataFrame:
     lines = keep(
         text.select(
             F.col("_metadata.file_path").alias("source"),
+            F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
             F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
         )
     )
     splits = keep(
-        lines.groupBy("source", "split").agg(F.max("id").alias("last_id"), F.count("*").alias("n"))
+        lines.groupBy("source", "file_size", "split").agg(
+            F.max("id").alias("last_id"),
+            F.count("*").alias("n"),
+            F.sum(F.length("line") + 1).alias("bytes"),
+        )
     )
     ends = accumulate(splits, ["source"], ["split"], {"last_no": running_sum(F.col("n"))})
     shift = (F.col("last_no") - F.col("last_id")).alias("shift")
-    return lookup(lines, keep(ends.select("source", "split", shift)), ["source", "split"]).select(
-        "source", (F.col("id") + F.col("shift")).alias("line_no"), "line"
+    shifts = ends.select("source", "split", shift).join(_lost_marks(splits), "source", "left")
+    line_no = F.col("id") + F.col("shift")
+    line = F.concat_ws("", F.when(line_no == 1, F.col("mark")), "line")
+    return lookup(lines, keep(shifts), ["source", "split"]).select(
+        "source", line_no.alias("line_no"), line.alias("line")
     )
 
 
-def _with_byte_order_marks(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Put back the UTF-8 mark that the line reader drops: it shows that a file is not Latin-1."""
-    marked = [
-        source
-        for (source,) in files.collect()
-        if Location(files.sparkSession, unquote(source)).head(len(BOM_UTF8)) == BOM_UTF8
+def _lost_marks(splits: DataFrame) -> DataFrame:
+    """The UTF-8 `mark` that the line reader dropped from a file: it shows that it is not Latin-1.
+
+    A plain file had one if it is longer than its lines. A gzipped file must be opened to tell.
+    """
+    is_gzipped, spark = F.col("source").endswith(".gz"), splits.sparkSession
+    files = splits.groupBy("source", "file_size").agg(F.sum("bytes").alias("bytes"))
+    plain = files.where(~is_gzipped & (F.col("file_size") > F.col("bytes"))).select("source")
+    gzipped = [
+        {"source": source}
+        for (source,) in splits.where(is_gzipped).select("source").collect()
+        if Location(spark, unquote(source)).head(len(BOM_UTF8)) == BOM_UTF8
     ]
-    lost = F.when((F.col("line_no") == 1) & F.col("source").isin(marked), BOM_UTF8.decode(ENCODING))
-    return lines.withColumn("line", F.concat_ws("", lost, "line")) if marked else lines
+    marked = plain.union(literal_rows(spark, "source string", gzipped))
+    return marked.withColumn("mark", F.lit(BOM_UTF8.decode(ENCODING)))
 
 
 def _broken_lines(lines: DataFrame, keep: Keep) -> DataFrame:

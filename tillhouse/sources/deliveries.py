@@ -9,6 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_width
 from tillhouse.sources.csv_records import HEADER_NAMES, fields, raw_lines, split_records
 from tillhouse.sources.filesystem import Location
+from tillhouse.sources.scratch import materialize
 
 LARGE_DELIVERY_BYTES = 4 << 20
 
@@ -55,7 +56,9 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def _repeats(deliveries: DataFrame) -> DataFrame:
-    digests = deliveries.select("file_id", "received_at", content_digest().alias("digest"))
+    digests = materialize(
+        deliveries.select("file_id", "received_at", content_digest().alias("digest"))
+    )
     originals = (
         digests.groupBy("digest")
         .agg(
