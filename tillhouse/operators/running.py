@@ -8,6 +8,7 @@ sample: the cut points are fixed in the plan, so results are exact and retried t
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,14 +19,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.operators.frames import computed_once
+from tillhouse.operators.frames import computed_once, literal_numbers
 
 MIN_SLICE_ROWS = 25_000
 MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 40
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _GROUP = "_group"
 _POSITION = "_position"
 
@@ -81,26 +82,30 @@ class Slices:
         cuts = _cut_points(positions, row_count, count) if count > 1 else ()
         return cls(tuple(by), tuple(order), positions.schema[0].dataType, cuts)
 
-    def accumulate(
-        self, rows: DataFrame, measures: dict[str, Running], probe: DataFrame | None = None
-    ) -> DataFrame:
-        """Add the measures; the result has one partition per slice, in order.
+    def __len__(self) -> int:
+        return len(self.cuts) + 1
 
-        Slice totals are taken from `probe`, by default the rows. Pass the same rows as they were
-        before any costly step that left their group, order and measures alone.
-        """
-        window = Window.partitionBy(_SLICE, *self.by).orderBy(*self.order)
+    def number(self, rows: DataFrame, name: str, sizes: Sequence[int], after: int = 0) -> DataFrame:
+        """`number_rows` in one pass, for ungrouped rows whose number per slice is known already."""
+        earlier = F.get(literal_numbers(itertools.accumulate(sizes, initial=after)), SLICE)
+        within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.order))
+        sliced = self.sliced(rows).repartitionById(len(self), F.col(SLICE))
+        return sliced.withColumn(name, earlier + within).drop(SLICE)
+
+    def accumulate(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
+        """Add the measures; the result has one partition per slice, in order."""
+        window = Window.partitionBy(SLICE, *self.by).orderBy(*self.order)
         within = {
             name: measure.aggregate(measure.value).over(_so_far(window, measure.includes_row))
             for name, measure in measures.items()
         }
-        sliced = self._sliced(rows).repartitionById(len(self.cuts) + 1, F.col(_SLICE))
+        sliced = self.sliced(rows).repartitionById(len(self), F.col(SLICE))
         if not self.cuts:
-            return sliced.withColumns(within).drop(_SLICE)
+            return sliced.withColumns(within).drop(SLICE)
 
         # One row per slice at most, so the broadcast is bounded by MAX_SLICES.
-        carried = self._carried(rows if probe is None else probe, measures)
-        continues = (F.col(_SLICE) == F.col("_into")) & self._is_in_group(F.col(_GROUP))
+        carried = self._carried(rows, measures)
+        continues = (F.col(SLICE) == F.col("_into")) & self._is_in_group(F.col(_GROUP))
         merged = {name: m.merge(F.col(name), F.col(f"_{name}")) for name, m in measures.items()}
         return (
             sliced.withColumns(within)
@@ -109,30 +114,30 @@ class Slices:
             .select(*rows.columns, *measures)
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice by binary search, one bit per projection, all in generated code."""
-        search = rows.withColumns({_POSITION: _position([*self.by, *self.order]), _SLICE: F.lit(0)})
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `SLICE` by binary search, one bit per projection, in generated code."""
+        search = rows.withColumns({_POSITION: _position([*self.by, *self.order]), SLICE: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             pivots = _literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], self.position_type)
-            is_above = F.when(F.get(pivots, _SLICE) < F.col(_POSITION), 1).otherwise(0)
-            search = search.withColumn(_SLICE, 2 * F.col(_SLICE) + is_above)
-        return search.select(*rows.columns, computed_once(**{_SLICE: F.col(_SLICE)}))
+            is_above = F.when(F.get(pivots, SLICE) < F.col(_POSITION), 1).otherwise(0)
+            search = search.withColumn(SLICE, 2 * F.col(SLICE) + is_above)
+        return search.select(*rows.columns, computed_once(**{SLICE: F.col(SLICE)}))
 
     def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """For each slice, what the group that runs into it has accumulated in earlier slices."""
-        group_at_cut = F.get(_literal(self.cuts, self.position_type[: len(self.by)]), _SLICE)
+        group_at_cut = F.get(_literal(self.cuts, self.position_type[: len(self.by)]), SLICE)
         totals = (
-            self._sliced(rows)
+            self.sliced(rows)
             .where(self._is_in_group(group_at_cut))
-            .groupBy(_SLICE)
+            .groupBy(SLICE)
             .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
             .withColumn(_GROUP, group_at_cut)
         )
-        window = _so_far(Window.partitionBy(_GROUP).orderBy(_SLICE), includes_row=True)
+        window = _so_far(Window.partitionBy(_GROUP).orderBy(SLICE), includes_row=True)
         return totals.select(
             _GROUP,
             *(m.aggregate(name).over(window).alias(f"_{name}") for name, m in measures.items()),
-            (F.col(_SLICE) + 1).alias("_into"),
+            (F.col(SLICE) + 1).alias("_into"),
         )
 
     def _is_in_group(self, group: Column) -> Column:
@@ -156,11 +161,9 @@ def accumulate(
     return Slices.of(rows, by, order, row_count).accumulate(rows, measures)
 
 
-def number_rows(
-    rows: DataFrame, name: str, slices: Slices, after: int = 0, probe: DataFrame | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, slices: Slices, after: int = 0) -> DataFrame:
     """Add the numbers `after + 1`, `after + 2`... without gaps, in the order of the slices."""
-    numbered = slices.accumulate(rows, {name: running_count()}, probe)
+    numbered = slices.accumulate(rows, {name: running_count()})
     return numbered.withColumn(name, F.col(name) + after)
 
 

@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingSetting
 from tillhouse.session import default_settings
@@ -69,6 +70,17 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(path, True)
 
 
+@contextmanager
+def counted(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Like `materialized`, with the number of rows, which the write itself counts.
+
+    Spark takes each partition's count once in a job's last stage, so retries leave it exact.
+    """
+    observation = Observation()
+    with materialized(rows.observe(observation, F.count("*").alias("rows"))) as table:
+        yield table, observation.get["rows"]
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """For jobs of many steps: gives a function that keeps rows as a table until the block ends.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Collection, Container, Iterable, Mapping
+from collections.abc import Collection, Container, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentPublish, require_settings
 from tillhouse.functions.calendar import month_of_key, year_month
-from tillhouse.operators.frames import conform, literal_rows
+from tillhouse.operators.frames import conform, literal_numbers, literal_rows
 from tillhouse.schema import Table
 from tillhouse.session import run_together
 from tillhouse.sources import scratch
@@ -30,6 +30,11 @@ from tillhouse.sources.filesystem import Location
 
 MONTH = "year_month"
 
+type MonthSpan = tuple[int, int]
+
+# Not a month: the folder where rows wait to be gathered while a write is under way.
+_STRAYS = 0
+
 # Bloom filters are sized to the values they hold, from 2 KB up to Parquet's limit of 1 MB, which
 # stays selective for row groups of up to a million rows.
 _BLOOM_OPTIONS = {
@@ -175,14 +180,24 @@ class Draft(Release):
         self._used.add(table.name)
         return super().folders_of(table)
 
-    def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> DataFrame:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        rebalance: bool = True,
+        main_months: Sequence[MonthSpan] = (),
+    ) -> DataFrame:
         """Add rows in the table's columns, types and layout, and return them as written.
 
-        A monthly table is first rebalanced, which splits busy months over many tasks and merges
-        quiet ones. Turn that off for rows whose partitions are even and span few months each.
+        With `rebalance`, a monthly table's busy months are split over many tasks and quiet ones
+        merged. Even partitions that lie mostly in a few months each can skip most of that shuffle:
+        give each one's first and last main month, and only the rows outside them are rebalanced.
         """
         root, write = self.store.table_folder(table), self.store.new_write(table)
-        _writer(conform(rows, table), table, rebalance).parquet((root / write).path)
+        _writer(conform(rows, table), table, rebalance, main_months).parquet((root / write).path)
+        if main_months:
+            _gather_strays(root / write, table)
         folders = _data_folders(root, write, table)
         self.folders[table.name] = self.folders_of(table) + folders
         self.appended_to.add(table)
@@ -262,16 +277,33 @@ def months_in(rows: DataFrame, table: Table) -> set[int]:
     return {month for (month,) in rows.select(month_of_row(table)).distinct().collect()}
 
 
-def _writer(rows: DataFrame, table: Table, rebalance: bool) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, table: Table, rebalance: bool = True, main_months: Sequence[MonthSpan] = ()
+) -> DataFrameWriter:
     if not table.layout:
         return rows.write
-    dated = rows.withColumn(MONTH, month_of_row(table))
+    month = month_of_row(table)
+    if main_months:
+        span = (F.get(literal_numbers(ends), F.spark_partition_id()) for ends in zip(*main_months))
+        month, rebalance = F.when(month.between(*span), month).otherwise(_STRAYS), False
+    dated = rows.withColumn(MONTH, month)
     balanced = dated.hint("rebalance", MONTH) if rebalance else dated
     arranged = balanced.sortWithinPartitions(MONTH, *table.layout.sorted_by)
     filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.layout.bloom_filters}
     return arranged.write.partitionBy(MONTH).options(**_BLOOM_OPTIONS, **filters)
 
 
+def _gather_strays(write: Location, table: Table) -> None:
+    """Move the rows that a new, unpublished write has just set aside into their own months."""
+    strays = write / f"{MONTH}={_STRAYS}"
+    if strays.exists():
+        rows = write.spark.read.schema(table.ddl).parquet(strays.path)
+        _writer(rows, table).mode("append").parquet(write.path)
+        system, path = strays.handles()
+        if not system.delete(path, True):
+            raise OSError(f"cannot remove {strays.path}")
+
+
 def _data_folders(root: Location, write: str, table: Table) -> list[str]:
     if not table.layout:
         return [write]

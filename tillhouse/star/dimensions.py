@@ -16,7 +16,7 @@ from tillhouse.functions.rules import STANDARD, Rulebook
 from tillhouse.operators.running import Slices, number_rows
 from tillhouse.schema import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_TIME, Table
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialized
+from tillhouse.sources.scratch import counted, materialized
 from tillhouse.sources.store import Draft, Release
 from tillhouse.star import members
 
@@ -61,8 +61,7 @@ def insert_absent(draft: Draft, dimension: Table, offered: DataFrame) -> int:
     """Append the offered members that the dimension lacks. With none, nothing is written."""
     identity = dimension.natural_key or dimension.key
     absent = offered.join(draft.read(dimension).select(identity), identity, "left_anti")
-    with materialized(absent) as new:
-        count = new.count()
+    with counted(absent) as (new, count):
         if count:
             draft.append(dimension, _with_keys(new, count, draft, dimension))
     return count

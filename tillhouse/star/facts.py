@@ -16,7 +16,6 @@ from tillhouse.functions.calendar import date_key
 from tillhouse.functions.rules import STANDARD, Rulebook
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import Slices, number_rows
 from tillhouse.schema import (
     AMOUNT,
     DIM_COUNTRY,
@@ -34,7 +33,6 @@ from tillhouse.schema import (
     Tables,
 )
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Draft
 
 # What a reader wants to see of each dimension beside a fact row.
 _DESCRIBED_BY = {
@@ -128,25 +126,6 @@ def with_surrogate_keys(
     return keyed.withColumns({"date_key": date_key(moment), "time_key": F.hour(moment)})
 
 
-def file_order(lines: DataFrame, row_count: int | None = None) -> Slices:
-    """The lines' order in the file, cut into slices that serve for numbering all three facts."""
-    return Slices.of(lines, [], ["src_row"], row_count)
-
-
-def append_fact(
-    draft: Draft, fact: Table, routed: DataFrame, order: Slices, after: int = 0
-) -> DataFrame:
-    """Key routed lines, number them in `file_order` from `after + 1`, and write them.
-
-    Numbering comes last, and the sales are written slice by slice: exports run roughly in time
-    order, so a slice touches few months. With broadcast dimensions that is their only shuffle.
-    The other facts are too thin per slice for that, and are gathered by month.
-    """
-    keyed = with_surrogate_keys(routed, draft, fact.dimensions)
-    numbered = number_rows(keyed, fact.key, order, after, probe=routed)
-    return draft.append(fact, numbered, rebalance=fact != FACT_SALES)
-
-
 def kind_of(fact: Table) -> Column:
     """One word for what a fact row is: its fee or adjustment type, 'Return' or 'Sale'."""
     if fact == FACT_SALES:

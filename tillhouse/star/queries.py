@@ -24,6 +24,7 @@ from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.store import Store
 from tillhouse.star import cleaning, dimensions, facts, members
+from tillhouse.star.appends import plan_appends
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,5 +169,5 @@ def _build_fact(spark: SparkSession, data_dir: str, output: str | None, fact: Ta
         for table in (*keyed, fact):
             draft.clear(table)
         dimensions.extend_dimensions(draft, keyed, lines)
-        facts.append_fact(draft, fact, facts.route(lines, fact), facts.file_order(lines))
+        plan_appends(lines, {fact: facts.route(lines, fact)})[fact].write(draft)
     return draft.publish().read(fact)
