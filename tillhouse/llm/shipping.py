@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import threading
 import zipfile
 from functools import cache
 from pathlib import Path
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 from tillhouse.sources.scratch import new_folder
 
 _PACKAGE = Path(__file__).parents[1]
+# Spark refuses a second file of the same name, so only one thread may find it missing.
+_SHIPPING = threading.Lock()
 
 
 def ship_file(spark: SparkSession, content: bytes, suffix: str) -> str:
@@ -29,10 +32,11 @@ def ship_library(spark: SparkSession) -> None:
 
 def _ship(spark: SparkSession, content: bytes, suffix: str, add) -> str:
     name = f"{_PACKAGE.name}-{hashlib.sha256(content).hexdigest()[:24]}{suffix}"
-    if not any(known.endswith(name) for known in spark.sparkContext.listFiles):
-        file = new_folder(spark, "file") / name
-        file.create(content)
-        add(spark.sparkContext, file.uri())
+    with _SHIPPING:
+        if not any(known.endswith(name) for known in spark.sparkContext.listFiles):
+            file = new_folder(spark, "file") / name
+            file.create(content)
+            add(spark.sparkContext, file.uri())
     return name
 
 
