@@ -37,8 +37,8 @@ from tillhouse.sources.scratch import workspace
 
 LEXICON_WORDS = 65_536
 
-_COUNT_BYTES = 8 << 20
-_CONVERT_BYTES = 3 << 20
+_COUNT_BYTES = 2 << 20
+_CONVERT_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
