@@ -9,16 +9,16 @@ bucket, and only those that turn out to be repeated come back to the portion.
 from __future__ import annotations
 
 import io
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.ragged import Ragged, portions, run_starts
+from tillhouse.llm.ragged import Ragged, offsets_of, portions, ranges, run_starts
 
 REPEATED = np.uint8(1)
 VARIED = np.uint8(2)
@@ -91,7 +91,7 @@ def _questions(probes: Probes, portion: int, n_buckets: int) -> pa.RecordBatch:
     records["context"] = probes.contexts[leaders] >> (64 - _CONTEXT_BITS)
     buckets = (keys >> 32) * n_buckets >> 32
     cuts = np.flatnonzero(run_starts(buckets))
-    payloads = [_packed(records[start:stop]) for start, stop in pairwise([*cuts, len(records)])]
+    payloads = _packed(records, np.diff(cuts, append=len(records)))
 
     leader_of_probe = leaders[key_of_probe]
     follows = leader_of_probe != np.arange(len(leader_of_probe))
@@ -99,9 +99,9 @@ def _questions(probes: Probes, portion: int, n_buckets: int) -> pa.RecordBatch:
     np.savez(notes, follows=follows, leaders=leader_of_probe[follows].astype("u4"), **probes.notes)
     return pa.record_batch(
         {
-            "bucket": [*buckets[cuts].tolist(), -1 - portion],
-            "portion": [portion] * (len(cuts) + 1),
-            "payload": [*payloads, notes.getvalue()],
+            "bucket": np.append(buckets[cuts].astype(np.int64), -1 - portion),
+            "portion": np.full(len(cuts) + 1, portion, np.int64),
+            "payload": pa.concat_arrays([payloads, pa.array([notes.getvalue()], payloads.type)]),
         }
     )
 
@@ -109,11 +109,10 @@ def _questions(probes: Probes, portion: int, n_buckets: int) -> pa.RecordBatch:
 def _answers(questions: pa.Table) -> pa.Table:
     if questions["bucket"][0].as_py() < 0:
         return questions
-    parts = [_unpacked(payload) for payload in questions["payload"].to_pylist()]
-    records = np.concatenate(parts)
+    records, lengths = _unpacked(questions["payload"].combine_chunks())
     _, states, key_of_record = _combined(records["key"], records["context"], records["state"])
     states = states[key_of_record]
-    answers = Ragged.of_lengths(records["probe"] << 2 | states, list(map(len, parts)))
+    answers = Ragged.of_lengths(records["probe"] << 2 | states, lengths)
     answers = answers.where(states & REPEATED > 0)
     return questions.set_column(2, "payload", answers.to_binary()).filter(answers.lengths > 0)
 
@@ -129,11 +128,30 @@ def _final_states(messages: pa.Table) -> tuple[Notes, np.ndarray]:
     return notes, states
 
 
-def _packed(records: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that unused bytes compress away."""
-    return records.view(np.uint8).reshape(-1, _RECORD.itemsize).T.tobytes()
+def _packed(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One payload for each run of so many records."""
+    data = np.empty(records.nbytes, np.uint8)
+    for plane, places in _planes(records, lengths):
+        data[places] = plane
+    return Ragged.of_lengths(data, lengths * _RECORD.itemsize).to_binary()
 
 
-def _unpacked(payload: bytes) -> np.ndarray:
-    planes = np.frombuffer(payload, np.uint8).reshape(_RECORD.itemsize, -1)
-    return planes.T.ravel().view(_RECORD)
+def _unpacked(payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    packed = Ragged.of_bytes(payloads)
+    lengths = packed.lengths // _RECORD.itemsize
+    records = np.empty(lengths.sum(), _RECORD)
+    for plane, places in _planes(records, lengths):
+        plane[:] = packed.values[places]
+    return records, lengths
+
+
+def _planes(records: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A view of the records' first bytes, their second bytes and so on, and their packed places.
+
+    A payload holds one plane after the other, so that unused bytes compress away. All payloads
+    are handled at once, because they get more and smaller as the corpus grows.
+    """
+    firsts = ranges(offsets_of(lengths)[:-1] * _RECORD.itemsize, lengths)
+    steps = np.repeat(lengths, lengths)
+    for number, plane in enumerate(records.view(np.uint8).reshape(-1, _RECORD.itemsize).T):
+        yield plane, firsts + number * steps
