@@ -10,6 +10,7 @@ from tests.llm.support import documents, edited, id_order, prose, sample_rows
 from tests.support import in_order, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.darts import NO_DART, Banding, shingle_units, signatures
+from tillhouse.llm.near_classes import ExactClasses
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 
 # Made-up documents: copies on both sides of the threshold, a chain, and odd rows.
@@ -88,6 +89,25 @@ def test_crowds_and_boilerplate_beyond_one_task_lose_no_link(spark):
     assert rows_of(found) == classes_by_brute_force(docs)
 
 
+def test_texts_too_edited_to_join_a_crowd_meet_none_of_its_tiles(spark, monkeypatch):
+    def changed(doc_id: int, n_edits: int) -> tuple:
+        words = prose("form", 100).split()
+        for place in range(5 + doc_id % 25, 80, 25)[:n_edits]:
+            words[place] = f"field{doc_id}"
+        return doc_id, " ".join(words)
+
+    def counting(self, crowds):
+        n_tiled.append(crowds.count())
+        return tiled(self, crowds)
+
+    tiled, n_tiled = ExactClasses._tiled, []
+    monkeypatch.setattr(ExactClasses, "_tiled", counting)
+    docs = [changed(n, 1) for n in range(30)] + [changed(n, 3) for n in range(30, 90)]
+    found = near_duplicate_classes(documents(spark, docs), task_shingles=1200)
+    assert rows_of(found) == classes_by_brute_force(docs)
+    assert n_tiled == [30]
+
+
 def test_one_row_of_each_class_stays(spark):
     classes = classes_by_brute_force(ODD_DOCS)
     alone = [doc_id for doc_id, _, size in classes if size == 1]

@@ -4,7 +4,8 @@ A family is handled by one task, which searches it breadth first and never lists
 kinds of family outgrow a task. Those held together by boilerplate fall apart when only each
 text's rarest shingles may link it, which loses no similar pair (the prefix filter of Chaudhuri,
 Ganti and Kaushik, ICDE 2006). True crowds of near copies are cut into tiles that each get the
-crowd's most typical text, and only texts that do not connect to it meet the other tiles.
+crowd's most typical text, and only texts that do not connect to it meet the other tiles. Those
+with too many shingles of their own to be like any text of the crowd are set aside beforehand.
 """
 
 from __future__ import annotations
@@ -82,12 +83,16 @@ class ExactClasses:
             return self._searched(fitting, "family")
         refitted, crowds = self._by_size(self.keep(self._by_rare_shingles(oversized)))
         labels = self._searched(union_all([fitting, refitted]), "family")
-        return labels if crowds is None else labels.union(self._tiled(crowds))
+        return labels if crowds is None else labels.union(self._tiled(self._linkable(crowds)))
 
     def _by_size(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         large = self.keep(
             members.groupBy("family")
-            .agg(F.sum("size").alias("family_size"), F.count("*").alias("family_texts"))
+            .agg(
+                F.sum("size").alias("family_size"),
+                F.count("*").alias("family_texts"),
+                F.min("size").alias("smallest"),
+            )
             .where(F.col("family_size") > self.task_shingles)
         )
         if not large.count():
@@ -113,7 +118,7 @@ class ExactClasses:
         return blocks.mapInArrow(search, "node long, label long")
 
     def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
-        """New families, and as `support` how often a text's shingles occur in others."""
+        """New families; a text shares `n_common` shingles, which occur `support` times in all."""
         width = self.shingle_words
 
         def list_units(batches):
@@ -134,6 +139,7 @@ class ExactClasses:
         counts = self.keep(units.groupBy("key").count().where(F.col("count") > 1))
         # Shingles that no other text has are the rarest, and use up that much of the prefix.
         length = F.size("common") - F.ceil(self.threshold * F.col("size") - _ROUNDING) + 1
+        prefix = F.slice("common.key", 1, length.cast("int"))
         rarest = self.keep(
             lookup(units, counts, "key", "inner")
             .groupBy("node", "size")
@@ -142,12 +148,17 @@ class ExactClasses:
                 F.sum("count").alias("support"),
             )
             .where(length > 0)
-            .select("node", "support", F.slice("common.key", 1, length.cast("int")).alias("keys"))
+            .select("node", "support", F.size("common").alias("n_common"), prefix.alias("keys"))
         )
         families = sharing_keys(rarest.select("node", F.explode("keys").alias("key")), self.keep)
         texts = members.select("node", "size", "text")
         return texts.join(families, "node").join(rarest.drop("keys"), "node")
 
+    def _linkable(self, crowds: DataFrame) -> DataFrame:
+        """The texts that share enough for the partner that asks least, their crowd's smallest."""
+        needed = self.threshold / (1 + self.threshold) * (F.col("size") + F.col("smallest"))
+        return crowds.where(F.col("n_common") >= needed - _ROUNDING)
+
     def _tiled(self, crowds: DataFrame) -> DataFrame:
         def n_tiles(size: Column) -> Column:
             return F.ceil(2 * size / self.task_shingles)
