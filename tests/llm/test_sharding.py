@@ -66,6 +66,14 @@ def test_odd_rows_versions_and_files(spark, tmp_path):
         maps.add(second)
 
 
+def test_slots_too_large_for_a_task_are_numbered_alike(spark, tmp_path, as_if_large):
+    rows = [(n, prose(n % 7, 3)) for n in range(400)] + [(None, None), (5, "twice")] * 2
+    docs, maps = documents(spark, rows), SlotMaps(spark, str(tmp_path))
+    whole, cut = (shard_documents(docs, 3, maps, 8, task_bytes) for task_bytes in (10**9, 200))
+    assert rows_of(cut) == rows_of(whole)
+    assert "shiftright" in plan_of(cut) and "shiftright" not in plan_of(whole)
+
+
 def test_an_empty_table_gets_an_even_map(spark, tmp_path):
     maps = SlotMaps(spark, str(tmp_path))
     assert shard_documents(documents(spark, []), 4, maps).count() == 0

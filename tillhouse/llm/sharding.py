@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.documents import text_bytes, unwrapped
 from tillhouse.operators.frames import literal_numbers
 from tillhouse.sources.filesystem import Location
+from tillhouse.sources.scratch import materialize
 
 VIRTUAL_SLOTS = 4096
 ID_BYTES = 8
 TOLERANCE = 0.02
+TASK_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -100,17 +102,23 @@ def balance(
 
 
 def shard_documents(
-    docs: DataFrame, n_shards: int, maps: SlotMaps, n_slots: int = VIRTUAL_SLOTS
+    docs: DataFrame,
+    n_shards: int,
+    maps: SlotMaps,
+    n_slots: int = VIRTUAL_SLOTS,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Balance the stored map for these documents, store it if it changed, and apply it.
 
     Adds `size` (UTF-8 bytes of the text, none for null, plus 8), `virtual_slot`, `shard`,
     `position` (within the shard, from 0 without gaps) and `map_version`, replacing columns of
-    those names. `n_slots` applies to the first version only.
+    those names. `n_slots` applies to the first version only. `task_bytes` is about the most of a
+    slot that one task sorts, and does not change the result.
 
     Id and text are hashed together, nulls included, so copies of a text and rows that share an id
     spread out. Rows equal in both stay, and get neighbouring positions. An empty table gets a map
-    with equally many slots per shard. The documents are read twice and shuffled once, by slot.
+    with equally many slots per shard. The documents are shuffled once and read twice, or three
+    times if slots outgrow a task.
     """
     previous = maps.latest()
     n_slots = len(previous.shard_of_slot) if previous else n_slots
@@ -129,11 +137,10 @@ def shard_documents(
     if slot_map is not previous:
         maps.add(slot_map)
 
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("hash", "doc_id"))
-    placed = records.withColumns(
+    placed = _numbered(records, (max(slot_bytes) // task_bytes).bit_length()).withColumns(
         {
             "shard": _of_slot(slot_map.shard_of_slot).cast("int"),
-            "position": _of_slot(_first_positions(slot_map, slot_rows)) + in_slot - 1,
+            "position": _of_slot(_first_positions(slot_map, slot_rows)) + F.col("in_slot"),
             "map_version": F.lit(slot_map.version),
         }
     )
@@ -146,6 +153,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
 
 
+def _numbered(records: DataFrame, range_bits: int) -> DataFrame:
+    """Add `in_slot`, from 0 in hash order. The leading bits cut a slot into ranges sorted apart."""
+
+    def number_within(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy("hash", "doc_id")) - 1
+
+    if not range_bits:
+        return records.withColumn("in_slot", number_within("virtual_slot"))
+    group = ["virtual_slot", "range"]
+    records = records.withColumn("range", F.shiftright("hash", 64 - range_bits))
+    so_far = F.sum("count").over(Window.partitionBy("virtual_slot").orderBy("range"))
+    ranges = records.groupBy(*group).count().withColumn("earlier", so_far - F.col("count"))
+    return records.join(materialize(ranges), group).withColumn(
+        "in_slot", F.col("earlier") + number_within(*group)
+    )
+
+
 def _first_positions(slot_map: SlotMap, slot_rows: Sequence[int]) -> list[int]:
     filled, firsts = [0] * slot_map.n_shards, []
     for shard, rows in zip(slot_map.shard_of_slot, slot_rows):
