@@ -64,7 +64,7 @@ def find_rows(
 
 def fetch_invoices(release: Release, wanted: DataFrame) -> DataFrame:
     """The rows of all three facts whose `invoice_no` occurs in `wanted`, each once."""
-    numbers = materialize(wanted.select("invoice_no").distinct())
+    numbers = materialize(wanted.select(F.col("invoice_no").cast("string")).distinct())
     files = files_with(release, numbers)
     rows = ledger({fact: release.read_parts(fact, files[fact]) for fact in FACTS})
     return lookup(rows, numbers, "invoice_no", "left_semi").select(*rows.columns)

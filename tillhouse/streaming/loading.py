@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, split_by_bloom_filter
 from tillhouse.plans.load import append_lines
 from tillhouse.schema import AMOUNT, FACTS, KEYED_DIMENSIONS, PRICE, Table
 from tillhouse.session import run_together
@@ -38,9 +38,13 @@ ROUTED_FACTS = {
 
 
 def _unseen_deliveries(draft: Draft, files: DataFrame) -> DataFrame:
-    """One file of each content not seen before, now noted. Only digests are shuffled for that."""
+    """One file of each content not seen before, now noted.
+
+    Only digests are shuffled for that, and of earlier batches only those that may have come again.
+    """
     firsts = files.groupBy("content_sha256").agg(F.min("file_id").alias("file_id"))
-    unseen = firsts.join(draft.read(SEEN_DELIVERIES), "content_sha256", "left_anti")
+    seen, _ = split_by_bloom_filter(draft.read(SEEN_DELIVERIES), files, ["content_sha256"])
+    unseen = firsts.join(seen, "content_sha256", "left_anti")
     return lookup(files, draft.append(SEEN_DELIVERIES, unseen), unseen.columns, "left_semi")
 
 
