@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillhouse.errors import ConstraintViolation, MissingColumns
-from tillhouse.quality import constraints
+from tillhouse.quality import constraints, queries
 from tillhouse.quality.offers import Offer, conform_offers
 from tillhouse.quality.queries import Candidate
 from tillhouse.schema import DIM_PRODUCT, FACT_ADJUSTMENTS, FACT_SALES, FACTS
@@ -26,6 +26,22 @@ def test_only_a_clean_candidate_may_be_published(spark, medium):
     assert verdicts(Candidate(spark, medium)) == [False] * 4
 
 
+@pytest.mark.parametrize(
+    "check",
+    [
+        queries.check_not_null,
+        queries.check_unique_keys,
+        queries.check_foreign_keys,
+        queries.check_column_domains,
+    ],
+)
+def test_a_strict_check_raises_only_if_it_fails(spark, medium, empty, check):
+    assert not any(row.violations for row in check(spark, empty, strict=True).collect())
+    with pytest.raises(ConstraintViolation) as violation:
+        check(spark, medium, strict=True)
+    assert min(finding["violations"] for finding in violation.value.findings) > 0
+
+
 @pytest.mark.parametrize(
     "rule, column, value",
     [

@@ -1,6 +1,7 @@
 """Checks and audits on a data folder.
 
-The constraint checks log whether the candidate may be published and return their report. Call
+The constraint checks log whether the candidate may be published and return their report. If
+`strict`, a failed one raises `ConstraintViolation` instead, which stops a scheduled job. Call
 `tillhouse.quality.constraints` directly to branch on the verdict.
 """
 
@@ -11,6 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import ConstraintViolation
 from tillhouse.quality import constraints, export_audit, fact_rules
 from tillhouse.quality.constraints import Verdict
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, FACTS, Table
@@ -45,30 +47,33 @@ class Candidate:
         return {table: self.read(table) for table in tables}
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Nulls in the required columns of the candidate warehouse."""
-    return _announced("nulls", constraints.check_nulls(Candidate(spark, data_dir).tables()))
+    tables = Candidate(spark, data_dir).tables()
+    return _announced("nulls", constraints.check_nulls(tables), strict)
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Repeated primary and natural keys in the candidate warehouse."""
-    return _announced("keys", constraints.check_uniqueness(Candidate(spark, data_dir).tables()))
+    tables = Candidate(spark, data_dir).tables()
+    return _announced("keys", constraints.check_uniqueness(tables), strict)
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Fact rows of the candidate warehouse whose dimension member is absent."""
     candidate = Candidate(spark, data_dir)
-    return _announced("orphans", constraints.check_orphans(candidate.tables(FACTS), candidate))
+    verdict = constraints.check_orphans(candidate.tables(FACTS), candidate)
+    return _announced("orphans", verdict, strict)
 
 
-def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_column_domains(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Staged texts and numbers that do not fit the columns they are meant for."""
     folder = DataFolder(spark, data_dir)
     offers = {
         replace(target, name=staged.name): folder.read(staged)
         for target, staged in _STAGED_FOR.items()
     }
-    return _announced("domains", constraints.check_domains(offers))
+    return _announced("domains", constraints.check_domains(offers), strict)
 
 
 def check_fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +116,12 @@ def resent_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_audit.resent_changes(folder.read(RAW_LINES), folder)
 
 
-def _announced(check: str, verdict: Verdict) -> DataFrame:
+def _announced(check: str, verdict: Verdict, strict: bool) -> DataFrame:
     settled = Verdict(materialize(verdict.report))
     if settled.may_publish:
         log.info("check of %s passed: the candidate may be published", check)
+    elif strict:
+        raise ConstraintViolation(settled.findings)
     else:
         columns = [f"{row['table_name']}.{row['column_name']}" for row in settled.findings]
         log.warning("check of %s failed, do not publish: %s", check, ", ".join(columns))
