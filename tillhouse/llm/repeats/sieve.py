@@ -9,6 +9,7 @@ bucket, and only those that turn out to be repeated come back to the portion.
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -17,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.ragged import Ragged, offsets_of, portions, ranges, run_starts
+from tillhouse.session import shuffle_width
 
 REPEATED = np.uint8(1)
 VARIED = np.uint8(2)
@@ -56,7 +59,9 @@ def sift(
     Portions are cut by the size of `text`. `n_probes` is an estimate that sizes the buckets.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(n_probes // BUCKET_PROBES, 2 * cores)
+    fewest_buckets = max(n_probes // BUCKET_PROBES, 2 * cores)
+    n_tasks = min(fewest_buckets, shuffle_width(rows.sparkSession))
+    n_buckets = n_tasks * math.ceil(fewest_buckets / n_tasks)
 
     def ask(batches):
         numbers = count(TaskContext.get().partitionId() << 32)
@@ -69,7 +74,11 @@ def sift(
 
     # Sorted, so that a task that is run again after a loss numbers its probes as before.
     questions = rows.sortWithinPartitions(*rows.columns).mapInArrow(ask, _MESSAGES)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, _MESSAGES)
+    # Buckets are equally large, so they are dealt in turn; hashing would give some tasks several.
+    turn = F.when(F.col("bucket") < 0, F.xxhash64("bucket")).otherwise(F.col("bucket"))
+    dealt = questions.withColumn("task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
+    buckets = dealt.repartitionById(n_tasks, "task").groupBy("task", "bucket")
+    answers = buckets.applyInArrow(lambda bucket: _answers(bucket.drop_columns("task")), _MESSAGES)
     return answers.groupBy("portion").applyInArrow(conclude, schema)
 
 
