@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, settings
+from tests.support import plan_of, raw_lines, rows_of, settings
 from tests.test_crosscheck import QUERIES
+from tillhouse.plans.load import refresh
 from tillhouse.plans.lookups import find_rows, lay_out_facts
 from tillhouse.schema import FACT_SALES, FACTS
 from tillhouse.sources.data_folder import DataFolder
@@ -15,6 +16,7 @@ from tillhouse.sources.deliveries import read_deliveries
 from tillhouse.star.cleaning import parse_lines
 
 FORBIDDEN = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+SHUFFLED = re.compile(r"\) Exchange\nInput \[\d+\]: (.*)")
 
 
 @pytest.fixture
@@ -96,3 +98,15 @@ def test_lookups_read_a_small_part_of_the_fact(spark, medium, store):
         found = find_rows(release, FACT_SALES, **{column: rarest})
         assert 0 < rows_scanned(found) < sales.count() / 4
         assert rows_of(found) == rows_of(sales.where(F.col(column) == rarest))
+
+
+def test_sales_are_shuffled_once_however_large_the_dimensions(
+    spark, store, as_if_large, written_plans
+):
+    lines = ({"stock_code": f"A{n % 3}", "customer_id": str(n % 5)} for n in range(40))
+    sales = refresh(store, raw_lines(spark, *lines)).release.read(FACT_SALES)
+    assert rows_of(sales, "sales_key", "product_key", "customer_key") == [
+        (n + 1, n % 3 + 1, n % 5 + 1) for n in range(40)
+    ]
+    (plan,) = (plan for plan in written_plans if "AS sales_key" in plan)
+    assert sum("invoice_no" in columns for columns in SHUFFLED.findall(plan)) == 1
