@@ -1,13 +1,17 @@
 """Facts written in slices keep file order in their keys, and leave few files."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import raw_lines, rows_of
 from tillhouse.operators import running
 from tillhouse.plans.load import refresh
 from tillhouse.schema import FACT_ADJUSTMENTS, FACT_FEES, FACT_SALES
+from tillhouse.sources import scratch
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.scratch import counted
 from tillhouse.sources.store import month_of_part
 
@@ -45,3 +49,24 @@ def test_late_lines_of_all_slices_share_one_file_per_month(spark, store, monkeyp
 def test_a_write_counts_its_rows_even_if_there_are_none(spark, condition, count):
     with counted(spark.range(20).where(condition).repartition(3)) as (table, rows):
         assert rows == table.count() == count
+
+
+def test_a_load_stages_its_lines_and_stores_its_tables_compactly(
+    spark, store, tmp_path, monkeypatch
+):
+    def chunks(folder: Path, column: str) -> list:
+        footers = map(pq.read_metadata, folder.rglob("*.parquet"))
+        groups = [footer.row_group(0) for footer in footers if footer.num_rows]
+        found = (group.column(n) for group in groups for n in range(group.num_columns))
+        return [chunk for chunk in found if chunk.path_in_schema == column]
+
+    shared, staged = tmp_path / "shared", []
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: Location(spark, str(shared)))
+    raw = raw_lines(spark, *[{}] * 200)
+    refresh(store, raw, before_fact=lambda fact: staged.extend(chunks(shared, "src_row")))
+
+    assert {(chunk.compression, *chunk.encodings) for chunk in staged} == {
+        ("ZSTD", "DELTA_BINARY_PACKED")
+    }
+    stored = chunks(tmp_path / "store", "product_key")
+    assert [chunk.compression for chunk in stored] == ["ZSTD", "ZSTD"]

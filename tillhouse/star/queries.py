@@ -164,7 +164,7 @@ def _merge_dimension(
 
 def _build_fact(spark: SparkSession, data_dir: str, output: str | None, fact: Table) -> DataFrame:
     keyed = [dimension for dimension in fact.dimensions if dimension.natural_key]
-    with materialized(clean_invoice_lines(spark, data_dir)) as lines:
+    with materialized(clean_invoice_lines(spark, data_dir), compact=True) as lines:
         draft = Store.at(spark, output).draft()
         for table in (*keyed, fact):
             draft.clear(table)
