@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, raw_lines, rows_of, sql_rows
 from tillhouse.crosscheck import sql_for
 from tillhouse.mining import baskets as basket_module
-from tillhouse.mining import associations, notes, queries
+from tillhouse.mining import associations, centrality, notes, queries
 from tillhouse.mining.associations import frequent_bundles
 from tillhouse.mining.baskets import Baskets, frequent_pairs, neighbour_counts
 from tillhouse.mining.centrality import copurchase_rank
@@ -84,6 +85,29 @@ def test_rank_with_unlinked_products_and_salted_joins(baskets, as_if_large):
     assert_same_rows(copurchase_rank(baskets).collect(), brute_force_rank(made_up_baskets()))
 
 
+@pytest.mark.parametrize("baskets", [4], indirect=True)
+def test_rank_with_giant_baskets_and_popular_products(baskets, monkeypatch):
+    monkeypatch.setattr(centrality, "GIANT_SIZE", 10)
+    monkeypatch.setattr(basket_module, "TASK_BASKETS", 4)
+    monkeypatch.setattr(basket_module, "BLOCK_SIZE", 50)
+    assert_same_rows(
+        copurchase_rank(Baskets.of(baskets.items)).collect(), brute_force_rank(made_up_baskets())
+    )
+
+
+def test_neighbours_in_small_baskets_are_counted_without_storing_pairs(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    purchases = spark.range(300).selectExpr("string(id % 3) AS invoice_no", "id AS product_key")
+    assert rows_of(neighbour_counts(Baskets.of(purchases))) == [(n, 99) for n in range(300)]
+    assert max(written) == 300
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_rank_on_stored_sales(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -8,12 +8,13 @@ size, so no task works through a whole basket.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import total, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_width
 from tillhouse.sources.scratch import materialize
@@ -21,6 +22,9 @@ from tillhouse.sources.scratch import materialize
 BLOCK_SIZE = 256
 # Setting fewer baskets aside than the prefix filter allows only leaves more candidates.
 MOST_SET_ASIDE = 16
+TASK_PAIRS = 1_500_000
+# The neighbours of a product in more baskets than this are counted by several tasks.
+TASK_BASKETS = 20_000
 
 
 @dataclass(frozen=True)
@@ -118,24 +122,54 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
 
     members = lookup(baskets.items.where(F.col("blocks") == 1), kinds, "product_key")
     kind_pair = F.sort_array(F.array("a.kind", "b.kind")).alias("kinds")
-    in_small = materialize(
-        _meetings(members, ["invoice_no"], ["product_key", "kind"])
-        .where(F.coalesce(F.col("a.kind") != F.col("b.kind"), F.lit(True)))
+    both_in_large = (
+        _meetings(members.where(F.isnotnull("kind")), ["invoice_no"], ["product_key", "kind"])
+        .where(F.col("a.kind") != F.col("b.kind"))
         .select(F.array("a.product_key", "b.product_key").alias("pair"), kind_pair)
         .distinct()
     )
-    both_in_large = F.isnotnull(F.get("kinds", 0))
-    unlinked = in_small.where(both_in_large).join(linked.select(kind_pair), "kinds", "left_anti")
-    ends = union_all([in_small.where(~both_in_large), unlinked]).select(
-        F.explode("pair").alias("product_key"), F.lit(1).alias("met")
-    )
+    unlinked = both_in_large.join(linked.select(kind_pair), "kinds", "left_anti")
+    ends = unlinked.select(F.explode("pair").alias("product_key"), F.lit(1).alias("met"))
     return (
-        union_all([ends, in_large, baskets.products])
+        union_all([ends, in_large, _met_in_small_only(baskets, members), baskets.products])
         .groupBy("product_key")
         .agg(F.coalesce(F.sum("met"), F.lit(0)).alias("neighbours"))
     )
 
 
+def _met_in_small_only(baskets: Baskets, members: DataFrame) -> DataFrame:
+    """How many others each product has `met`, in the pairs of which at least one has no `kind`.
+
+    A product is sent its baskets as arrays, so pairs exist only inside the task that counts them.
+    A popular product's partners are hashed into shares, which are counted apart and added up.
+    """
+    pairs = total(baskets.sizes.where(F.col("size") <= BLOCK_SIZE), F.col("size") * F.col("size"))
+    width = max(shuffle_width(members.sparkSession), math.ceil(pairs / TASK_PAIRS))
+    product, share, shares = F.col("product_key"), F.col("share"), F.col("shares")
+    packed = members.groupBy("invoice_no").agg(
+        F.sort_array(F.collect_list(product)).alias("everyone"),
+        F.sort_array(F.collect_list(F.when(F.isnull("kind"), product))).alias("kindless"),
+    )
+    partners = F.when(F.array_contains("kindless", product), F.col("everyone"))
+    visits = packed.withColumn("product_key", F.explode("everyone")).select(
+        product, partners.otherwise(F.col("kindless")).alias("partners")
+    )
+    needed = F.ceil(F.col("baskets") / TASK_BASKETS).alias("shares")
+    popular = materialize(baskets.products.select(product, needed).where(shares > 1))
+    in_share = F.filter("partners", lambda other: F.pmod(F.xxhash64(other), shares) == share)
+    return (
+        lookup(visits, popular, "product_key", probe=baskets.items)
+        .withColumn("share", F.explode_outer(F.sequence(F.lit(0), shares - 1)))
+        .withColumn("partners", F.when(shares > 1, in_share).otherwise(F.col("partners")))
+        .repartition(width, product, share)
+        .select(product, share, F.explode("partners").alias("partner"))
+        .where(F.col("partner") != product)
+        .distinct()
+        .groupBy(product)
+        .agg(F.count("*").alias("met"))
+    )
+
+
 def _meetings(rows: DataFrame, group: list[str], member: list[str]) -> DataFrame:
     """The `group` columns with the structs `a` < `b` of two of its members, tile by tile.
 

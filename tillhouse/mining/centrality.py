@@ -2,23 +2,29 @@
 
 The links are never built. A product's score reaches its neighbours through its baskets: every
 member pays into a basket and draws what the others paid. That costs one pass over the basket
-contents per direction, where explicit links would cost the square of each basket.
+contents per iteration, where explicit links would cost the square of each basket.
+
+Baskets stay whole in a few large parts, and settle their payments there. An iteration moves one
+number per product to each part that holds it, and one back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.mining.baskets import Baskets, neighbour_counts
-from tillhouse.operators.joins import hot_keys, lookup
-from tillhouse.session import run_together, shuffle_width
+from tillhouse.operators.frames import total
+from tillhouse.operators.joins import lookup
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import cached, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
+PART_ITEMS = 3_000_000
+# A basket of more products than this is shared among all tasks.
+GIANT_SIZE = 100_000
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -34,13 +40,16 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
 
 
 def _scores(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
+    cores = baskets.items.sparkSession.sparkContext.defaultParallelism
+    width = max(cores, math.ceil(total(baskets.sizes, "size") / PART_ITEMS))
+    is_giant = F.col("size") > GIANT_SIZE
+    has_giants = not baskets.sizes.where(is_giant).isEmpty()
+    part = F.when(~is_giant, F.pmod(F.hash("id"), F.lit(width))).alias("part")
     shared = lookup(baskets.items, baskets.sizes.where(F.col("size") > 1), "invoice_no", "inner")
-    linked = materialize(
-        shared.groupBy("product_key")
-        .agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("link_weight"))
-        .withColumn("private_pool", -1 - F.monotonically_increasing_id())
-    )
-    channels = materialize(_channels(shared, linked))
+    items = materialize(shared.select(part, "id", "size", "product_key"))
+    ordinary = items.where(~is_giant).drop("size").repartitionById(width, F.col("part"))
+    giant = items.where(is_giant).select("id", "product_key")
+    linked = materialize(_linked_products(items))
     count = max(baskets.products.count(), 1)
     unlinked = count - linked.count()
 
@@ -49,57 +58,52 @@ def _scores(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     floor = 1 / count
     scores = linked.select("product_key", F.lit(floor).alias("score"))
     with (
-        _laid_out(channels, "product_key", "pool") as with_scores,
-        _laid_out(channels, "pool", "product_key") as with_pools,
+        cached(linked.repartition(width, "product_key")) as products,
+        cached(ordinary.sortWithinPartitions("part", "id")) as in_parts,
+        cached(giant.repartition(width, "product_key")) as in_giants,
     ):
         for iteration in range(1, iterations + 1):
             floor = (1 - damping + damping * unlinked * floor) / count
-            paid = F.sum(F.col("score") / F.col("link_weight")).alias("paid")
-            drawn = (floor + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
-            pools = with_scores(scores).groupBy("pool").agg(paid)
-            scores = with_pools(pools).groupBy("product_key").agg(drawn)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            moved = scores.repartition(width, "product_key").hint("shuffle_hash")
+            shares = products.join(moved, "product_key").select(
+                "product_key", "parts", (F.col("score") / F.col("link_weight")).alias("share")
+            )
+            drawn = _drawn_in_parts(in_parts, shares, width)
+            if has_giants:
+                drawn = drawn.unionByName(_drawn_in_giants(in_giants, shares))
+            score = (floor + damping * F.sum("drawn")).alias("score")
+            scores = drawn.groupBy("product_key").agg(score)
+            # With giants the scores are read three times, so the plan would triple each iteration.
+            if has_giants or iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
     everyone = baskets.products.select("product_key")
     return everyone.join(scores, "product_key", "left").fillna(floor, ["score"])
 
 
-@contextmanager
-def _laid_out(channels: DataFrame, key: str, other: str) -> Iterator[Callable]:
-    """Partition the channels once, and give a join that moves only its other side to them.
-
-    The channels of a hot key are spread over all partitions, and its one value is copied to each.
-    """
-    width, hot = shuffle_width(channels.sparkSession), hot_keys(channels, [key])
-    salts = F.when(F.xxhash64(key).isin(hot), width).otherwise(1).cast("bigint")
-    on = [key, "salt"] if hot else [key]
-    salted = channels.withColumn("salt", F.pmod(F.xxhash64(other), salts))
-    with cached(salted.repartition(width, *on)) as resident:
-
-        def joined(values: DataFrame) -> DataFrame:
-            if hot:
-                values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            return resident.join(values.hint("shuffle_hash"), on)
+def _linked_products(items: DataFrame) -> DataFrame:
+    """Each product's total `link_weight`, and the `parts` that hold it."""
+    return (
+        items.groupBy("product_key", "part")
+        .agg(F.sum(F.col("size") - 1).alias("weight"))
+        .groupBy("product_key")
+        .agg(F.sum("weight").alias("link_weight"), F.collect_list("part").alias("parts"))
+    )
 
-        yield joined
 
+def _drawn_in_parts(items: DataFrame, shares: DataFrame, width: int) -> DataFrame:
+    """What each item draws from the others in its basket, without the items leaving their parts."""
+    sent = shares.select(F.explode("parts").alias("part"), "product_key", "share")
+    arrived = sent.repartitionById(width, F.col("part")).hint("shuffle_hash")
+    paid = F.sum("share").over(Window.partitionBy("part", "id"))
+    return items.join(arrived, ["part", "product_key"]).select(
+        "product_key", (paid - F.col("share")).alias("drawn")
+    )
 
-def _channels(shared: DataFrame, linked: DataFrame) -> DataFrame:
-    """Which pools a product pays into, and how many times it draws each pool's total.
 
-    Drawing a basket's whole total would include the product's own payment. A private pool, drawn
-    minus once per basket, takes that back, so that each iteration reads the scores only once.
-    """
-    in_baskets = lookup(shared, linked, "product_key").select(
-        "product_key",
-        "link_weight",
-        F.col("id").alias("pool"),
-        F.lit(1).alias("draws"),
-    )
-    private = linked.select(
-        "product_key",
-        "link_weight",
-        F.col("private_pool").alias("pool"),
-        (-F.col("baskets")).alias("draws"),
+def _drawn_in_giants(items: DataFrame, shares: DataFrame) -> DataFrame:
+    """The same for items that lie by product. One total per `GIANT_SIZE` items is broadcast."""
+    payments = items.join(shares.hint("shuffle_hash"), "product_key")
+    totals = payments.groupBy("id").agg(F.sum("share").alias("paid"))
+    return payments.join(F.broadcast(totals), "id").select(
+        "product_key", (F.col("paid") - F.col("share")).alias("drawn")
     )
-    return in_baskets.unionByName(private)
