@@ -7,6 +7,7 @@ from operator import methodcaller
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.csv_model import deliveries_in, lines_in
 from tests.odd_data import write_table
@@ -19,7 +20,7 @@ from tillhouse.sources import compaction
 from tillhouse.sources.store import Draft
 from tillhouse.star.cleaning import QUARANTINE, RAW_LINES
 from tillhouse.streaming import loading, queries, repeats, returns, totals
-from tillhouse.streaming.job import StreamJob, watch_folder
+from tillhouse.streaming.job import StreamJob, replay, watch_folder
 from tillhouse.streaming.upserts import UpsertTable
 
 
@@ -190,3 +191,20 @@ def test_deliveries_stream_into_the_star_schema_once(spark, odd, tmp_path):
     assert all(None not in row[:6] for row in loaded)
     for part in (lambda row: row[:2], lambda row: (row[0], row[2], *row[-4:])):
         assert_same_rows(map(part, loaded), map(part, expected))
+
+
+@pytest.mark.parametrize(
+    "count, expected", [(0, []), (1, [[1]]), (2, [[1], [2]]), (6, [[1, 2], [3, 4], [5, 6]])]
+)
+def test_a_replay_cuts_its_batches_without_a_sorting_write(
+    spark, store, monkeypatch, count, expected
+):
+    arrived = []
+
+    def note(draft, batch):
+        arrived.append([row for (row,) in rows_of(batch, "src_row")])
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("sorts each task"))
+    job = StreamJob("arrivals", RAW_LINES, lambda lines: lines, note)
+    replay(job, raw_lines(spark, *[{}] * count), store)
+    assert arrived == expected
