@@ -4,7 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from tests.shop import ABROAD, HOME, Shop
-from tests.support import assert_same_rows, raw_lines, rows_of
+from tests.support import assert_same_rows, raw_lines, rows_of, settings
 from tillhouse.quality import export_audit
 from tillhouse.star.cleaning import clean_lines
 
@@ -74,3 +74,18 @@ def test_a_resent_invoice_is_compared_product_by_product(spark):
         ("1", "P3", 2, None, 5, None, "removed"),
         ("1", "P4", None, 2, None, 5, "added"),
     ]
+
+
+def test_only_lines_that_may_have_a_copy_are_shuffled_whole(spark):
+    def whole_lines_shuffled(node) -> int:
+        children = node.children()
+        below = sum(whole_lines_shuffled(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() == "Exchange" and "description" in node.schema().fieldNames():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    unique, unpriced = ({"quantity": str(n)} for n in range(500)), [{"unit_price": None}] * 2
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        report = export_audit.repeated_lines(clean_lines(raw_lines(spark, *unique, *unpriced)))
+        assert rows_of(report) == [(501, 502, "1001", "A1", 2, None)]
+    assert whole_lines_shuffled(report._jdf.queryExecution().executedPlan()) == 1

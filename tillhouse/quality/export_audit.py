@@ -9,7 +9,7 @@ from tillhouse.functions import rules
 from tillhouse.functions.numbers import MONEY_TOTAL, unit_sum
 from tillhouse.functions.text import present, strip
 from tillhouse.operators.frames import literal_rows, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, split_by_bloom_filter
 from tillhouse.operators.sequences import as_of
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, Table, Tables
 from tillhouse.sources.scratch import materialize
@@ -100,8 +100,15 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Groups of cleaned lines that agree in every field, and the amount that the extras add."""
-    groups = lines.groupBy(*CLEAN_FIELDS).agg(
+    """Groups of cleaned lines that agree in every field, and the amount that the extras add.
+
+    A line whose hash occurs once has no copy. So hashes are counted first, and only the lines that
+    may share theirs are shuffled and compared field by field.
+    """
+    hashed = materialize(lines, compact=True).withColumn("hash", F.xxhash64(*CLEAN_FIELDS))
+    shared = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    suspects, _ = split_by_bloom_filter(hashed, shared, ["hash"])
+    groups = suspects.groupBy(*CLEAN_FIELDS).agg(
         F.min("src_row").alias("first_src_row"),
         F.max("src_row").alias("last_src_row"),
         F.count("*").alias("copies"),
