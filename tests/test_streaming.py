@@ -8,6 +8,7 @@ from operator import methodcaller
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.csv_model import deliveries_in, lines_in
 from tests.odd_data import write_table
@@ -19,6 +20,7 @@ from tillhouse.schema import DIM_CUSTOMER, Table
 from tillhouse.sources import compaction
 from tillhouse.sources.store import Draft
 from tillhouse.star.cleaning import QUARANTINE, RAW_LINES
+from tillhouse.streaming import job as jobs
 from tillhouse.streaming import loading, queries, repeats, returns, totals
 from tillhouse.streaming.job import StreamJob, replay, watch_folder
 from tillhouse.streaming.upserts import UpsertTable
@@ -208,3 +210,21 @@ def test_a_replay_cuts_its_batches_without_a_sorting_write(
     job = StreamJob("arrivals", RAW_LINES, lambda lines: lines, note)
     replay(job, raw_lines(spark, *[{}] * count), store)
     assert arrived == expected
+
+
+def test_a_long_replay_is_routed_from_small_files_in_small_splits(spark, store, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_FILE_ROWS", 5, raising=False)
+    count, seen = 20 * spark.sparkContext.defaultParallelism, []
+
+    def plan(raw):
+        return loading.FACT_ROUTING.plan(raw.withColumn("file", F.col("_metadata.file_path")))
+
+    def route(draft, batch):
+        largest = batch.groupBy("file").count().agg(F.max("count")).first()[0]
+        seen.append((largest, batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")))
+        loading.FACT_ROUTING.apply(draft, batch)
+
+    job = replace(loading.FACT_ROUTING, plan=plan, apply=route)
+    release = replay(job, raw_lines(spark, *[{}] * count), store, batches=1)
+    assert seen == [(5, "16m")]
+    assert rows_of(loading.routed_lines(release), "src_row") == [(n + 1,) for n in range(count)]
