@@ -110,3 +110,26 @@ def test_sales_are_shuffled_once_however_large_the_dimensions(
     ]
     (plan,) = (plan for plan in written_plans if "AS sales_key" in plan)
     assert sum("invoice_no" in columns for columns in SHUFFLED.findall(plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "date_key, is_shuffled",
+    [
+        ("if(id % 50 = 0, 20211215, 20220115 + id div 100 * 100)", False),
+        ("20220115 + id % 12 * 100", True),
+        ("if(id = 7, 0, 20220115)", True),
+    ],
+)
+def test_a_restore_shuffles_only_facts_that_are_not_in_month_order(
+    spark, tmp_path, written_plans, date_key, is_shuffled
+):
+    values = dict.fromkeys(FACT_SALES.columns, "1") | {"sales_key": "id", "date_key": date_key}
+    columns = (f"cast({sql} AS {FACT_SALES.types[name]}) {name}" for name, sql in values.items())
+    stored = spark.range(400, numPartitions=4).selectExpr(*columns)
+    stored.write.parquet(str(tmp_path / "stored_sales.parquet"))
+
+    release = DataFolder(spark, str(tmp_path)).restore(None, [FACT_SALES]).current()
+    assert bool(SHUFFLED.search(written_plans[1])) == is_shuffled
+    assert rows_of(release.read(FACT_SALES)) == rows_of(stored)
+    january = stored.where("date_key = 20220115")
+    assert rows_of(release.read(FACT_SALES, [202201])) == rows_of(january)
