@@ -228,3 +228,15 @@ def test_a_long_replay_is_routed_from_small_files_in_small_splits(spark, store,
     release = replay(job, raw_lines(spark, *[{}] * count), store, batches=1)
     assert seen == [(5, "16m")]
     assert rows_of(loading.routed_lines(release), "src_row") == [(n + 1,) for n in range(count)]
+
+
+def test_an_invoice_cut_into_small_files_keeps_its_first_line_and_totals(spark, store, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_FILE_ROWS", 2, raising=False)
+    monkeypatch.setattr(jobs.scratch, "shared_folder", lambda spark: store.root / "shared")
+    count = 8 * spark.sparkContext.defaultParallelism
+    lines = raw_lines(spark, *({"customer_id": str(9000 - n)} for n in range(count)))
+    invoices = totals.INVOICES.read(replay(totals.INVOICE_TOTALS, lines, store, batches=2))
+    assert rows_of(invoices, "customer_id", "sales_lines", "goods_amount") == [
+        ("9000", count, 5 * count)
+    ]
+    assert len(spark.read.parquet(f"{store.root.path}/shared/*/inbox/*").inputFiles()) >= count / 2
