@@ -240,3 +240,26 @@ def test_an_invoice_cut_into_small_files_keeps_its_first_line_and_totals(spark,
         ("9000", count, 5 * count)
     ]
     assert len(spark.read.parquet(f"{store.root.path}/shared/*/inbox/*").inputFiles()) >= count / 2
+
+
+def test_larger_batches_get_more_state_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_STATE_TASK_ROWS", 2, raising=False)
+    lines = raw_lines(spark, *({"quantity": str(n % 38)} for n in range(40)))
+    alerts = replay(repeats.REPEATED_LINE_ALERTS, lines, store, batches=2).read(repeats.ALERTS)
+    assert rows_of(alerts, "quantity", "copy_no") == [(0, 2), (1, 2)]
+    state = store.root / "progress" / repeats.REPEATED_LINE_ALERTS.name / "state" / "0"
+    assert len(state.names("[0-9]*")) == 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_only_lines_that_may_be_repeated_are_joined_to_their_counts(feed, monkeypatch):
+    joined, lookup = [], repeats.lookup
+
+    def record(lines, *rest):
+        joined.extend(rows_of(lines, "quantity"))
+        return lookup(lines, *rest)
+
+    monkeypatch.setattr(repeats, "lookup", record)
+    release = feed(repeats.REPEATED_LINE_ALERTS, *({"quantity": str(n % 9)} for n in range(10)))
+    assert joined == [(0,), (0,)]
+    assert rows_of(release.read(repeats.ALERTS), "quantity", "copy_no") == [(0, 2)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, split_by_bloom_filter
 from tillhouse.schema import Table
 from tillhouse.session import shuffle_width
 from tillhouse.sources.scratch import materialized
@@ -37,8 +37,10 @@ def _alerts(rows: DataFrame) -> DataFrame:
     """The copies that a batch brings are the last of those so far."""
     lines = rows.where(F.isnull("copies")).drop("copies")
     counts = rows.where(F.isnotnull("copies")).select("digest", F.col("copies").alias("last"))
+    # Few lines are repeated, and only those that may be are shuffled and sorted for the join.
+    suspects, _ = split_by_bloom_filter(lines, counts, ["digest"])
     spans = (
-        lookup(lines, counts, "digest", "inner")
+        lookup(suspects, counts, "digest", "inner")
         .groupBy(*CLEAN_FIELDS, "last")
         .agg(F.greatest(F.col("last") - F.count("*") + 1, F.lit(2)).alias("first"))
     )
