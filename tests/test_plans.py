@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, raw_lines, rows_of, settings
 from tests.test_crosscheck import QUERIES
-from tillhouse.plans.load import refresh
+from tillhouse.plans.load import LineCounts, LoadRefused, refresh
 from tillhouse.plans.lookups import find_rows, lay_out_facts
 from tillhouse.schema import FACT_SALES, FACTS
 from tillhouse.sources.data_folder import DataFolder
@@ -133,3 +133,11 @@ def test_a_restore_shuffles_only_facts_that_are_not_in_month_order(
     assert rows_of(release.read(FACT_SALES)) == rows_of(stored)
     january = stored.where("date_key = 20220115")
     assert rows_of(release.read(FACT_SALES, [202201])) == rows_of(january)
+
+
+def test_a_refused_export_writes_only_its_rejected_lines(spark, store, written_plans):
+    with pytest.raises(LoadRefused) as refusal:
+        refresh(store, raw_lines(spark, {}, {"quantity": "few"}, {}), strict=True)
+    assert refusal.value.lines == LineCounts(3, {"quantity": 1}, 2)
+    assert rows_of(refusal.value.rejected, "src_row", "quantity") == [(2, "few")]
+    assert len(written_plans) == 1
