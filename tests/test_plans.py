@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, raw_lines, rows_of, settings
 from tests.test_crosscheck import QUERIES
-from tillhouse.plans.load import LineCounts, LoadRefused, refresh
+from tillhouse.plans.load import LineCounts, LoadRefused, refresh, upsert_invoices
 from tillhouse.plans.lookups import find_rows, lay_out_facts
 from tillhouse.schema import FACT_SALES, FACTS
 from tillhouse.sources.data_folder import DataFolder
@@ -141,3 +141,16 @@ def test_a_refused_export_writes_only_its_rejected_lines(spark, store, written_p
     assert refusal.value.lines == LineCounts(3, {"quantity": 1}, 2)
     assert rows_of(refusal.value.rejected, "src_row", "quantity") == [(2, "few")]
     assert len(written_plans) == 1
+
+
+def test_an_upsert_matches_its_invoices_once_for_all_facts(spark, store, written_plans):
+    history = ({}, {"stock_code": "POST"}, {"unit_price": "0"}, {"invoice_no": "1002"})
+    refresh(store, raw_lines(spark, *history))
+    written_plans.clear()
+    report = upsert_invoices(store, raw_lines(spark, {"quantity": "7"}, {"invoice_no": "1003"}))
+    assert [rows_of(report.release.read(fact), "invoice_no", "quantity") for fact in FACTS] == [
+        [("1001", 7), ("1002", 2), ("1003", 2)],
+        [],
+        [],
+    ]
+    assert sum("LeftSemi" in plan for plan in written_plans) == 1
