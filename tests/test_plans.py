@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, raw_lines, rows_of, settings
 from tests.test_crosscheck import QUERIES
+from tillhouse.plans import summary
 from tillhouse.plans.load import LineCounts, LoadRefused, refresh, upsert_invoices
 from tillhouse.plans.lookups import find_rows, lay_out_facts
 from tillhouse.schema import FACT_SALES, FACTS
@@ -154,3 +155,13 @@ def test_an_upsert_matches_its_invoices_once_for_all_facts(spark, store, written
         [],
     ]
     assert sum("LeftSemi" in plan for plan in written_plans) == 1
+
+
+def test_changed_sales_reach_the_summary_in_one_aggregation(spark, store, written_plans):
+    sales = refresh(store, raw_lines(spark, {}, {"stock_code": "A2"})).release.read(FACT_SALES)
+    summary.start_summary(store)
+    written_plans.clear()
+    draft = store.draft()
+    summary.follow_sales(draft, sales.where("product_key = 1"), sales.where("product_key = 2"))
+    assert rows_of(summary.read_summary(draft)) == [(1, 202302, 2, 4, 10)]
+    assert [len(SHUFFLED.findall(plan)) for plan in written_plans] == [2]
