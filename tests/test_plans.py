@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, raw_lines, rows_of, settings
 from tests.test_crosscheck import QUERIES
+from tillhouse.operators import running
 from tillhouse.plans import summary
 from tillhouse.plans.load import LineCounts, LoadRefused, refresh, upsert_invoices
 from tillhouse.plans.lookups import find_rows, lay_out_facts
@@ -165,3 +166,20 @@ def test_changed_sales_reach_the_summary_in_one_aggregation(spark, store, writte
     summary.follow_sales(draft, sales.where("product_key = 1"), sales.where("product_key = 2"))
     assert rows_of(summary.read_summary(draft)) == [(1, 202302, 2, 4, 10)]
     assert [len(SHUFFLED.findall(plan)) for plan in written_plans] == [2]
+
+
+def numbered_with_labels(spark):
+    """Forty rows, numbered and labelled from a table that lacks one of their codes."""
+    rows = spark.range(40).selectExpr("id", "id % 5 AS code")
+    labels = spark.range(1, 1000).selectExpr("id AS code", "id * 10 AS label")
+    slices = running.Slices.of(rows, [], ["id"])
+    counts = dict(slices.sliced(rows).groupBy(running.SLICE).count().collect())
+    sizes = [counts.get(number, 0) for number in range(len(slices))]
+    numbered = slices.number(rows, "number", sizes, lookups={"code": labels})
+    assert rows_of(numbered, "number", "label") == [(n + 1, n % 5 * 10 or None) for n in range(40)]
+    return numbered
+
+
+def test_a_few_rows_look_up_a_large_table_without_shuffling_it(spark, as_if_large):
+    shuffled = SHUFFLED.findall(plan_of(numbered_with_labels(spark)))
+    assert [running.SLICE in columns for columns in shuffled if "label" in columns] == [True]
