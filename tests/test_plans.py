@@ -12,9 +12,10 @@ from tillhouse.operators import running
 from tillhouse.plans import summary
 from tillhouse.plans.load import LineCounts, LoadRefused, refresh, upsert_invoices
 from tillhouse.plans.lookups import find_rows, lay_out_facts
-from tillhouse.schema import FACT_SALES, FACTS
+from tillhouse.schema import DIM_PRODUCT, FACT_SALES, FACTS
 from tillhouse.sources.data_folder import DataFolder
 from tillhouse.sources.deliveries import read_deliveries
+from tillhouse.star import members
 from tillhouse.star.cleaning import parse_lines
 
 FORBIDDEN = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
@@ -183,3 +184,20 @@ def numbered_with_labels(spark):
 def test_a_few_rows_look_up_a_large_table_without_shuffling_it(spark, as_if_large):
     shuffled = SHUFFLED.findall(plan_of(numbered_with_labels(spark)))
     assert [running.SLICE in columns for columns in shuffled if "label" in columns] == [True]
+
+
+def test_only_lines_of_new_products_vote_on_descriptions(spark, store, monkeypatch):
+    refresh(store, raw_lines(spark, {}))
+    voters, products = [], members.products
+
+    def record(lines, book):
+        voters.extend(rows_of(lines, "stock_code"))
+        return products(lines, book)
+
+    monkeypatch.setattr(members, "products", record)
+    new = ({"stock_code": "A2", "description": text} for text in ("jug", "tray", "tray"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refresh(store, raw_lines(spark, {"description": "cup"}, *new), keep_dimensions=True)
+    assert voters == [("A2",)] * 3
+    described = rows_of(store.current().read(DIM_PRODUCT), "product_key", "description")
+    assert described == [(1, "RED MUG"), (2, "TRAY")]
