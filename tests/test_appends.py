@@ -1,6 +1,7 @@
 """Facts written in slices keep file order in their keys, and leave few files."""
 
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -70,3 +71,24 @@ def test_a_load_stages_its_lines_and_stores_its_tables_compactly(
     }
     stored = chunks(tmp_path / "store", "product_key")
     assert [chunk.compression for chunk in stored] == ["ZSTD", "ZSTD"]
+
+
+def test_amounts_are_shuffled_as_differences_and_stored_exactly(spark, store, monkeypatch):
+    shuffled, number = {}, running.Slices.number
+
+    def record(slices, rows, name, *rest):
+        shuffled[name] = [amount for _, amount in rows_of(rows, "src_row", "total_amount")]
+        return number(slices, rows, name, *rest)
+
+    monkeypatch.setattr(running.Slices, "number", record)
+    rounded = {"quantity": "3", "unit_price": "1.005"}
+    bulk = {"quantity": "2147483647", "unit_price": "0.005"}
+    lines = raw_lines(spark, {}, rounded, bulk, rounded | {"stock_code": "D"})
+    release = refresh(store, lines).release
+    assert shuffled["sales_key"] == [0, Decimal("-0.01"), Decimal("-10737418.23")]
+    assert rows_of(release.read(FACT_SALES), "sales_key", "total_amount") == [
+        (1, 5),
+        (2, Decimal("3.02")),
+        (3, Decimal("10737418.24")),
+    ]
+    assert rows_of(release.read(FACT_FEES), "total_amount") == [(Decimal("-3.02"),)]
