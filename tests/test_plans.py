@@ -201,3 +201,9 @@ def test_only_lines_of_new_products_vote_on_descriptions(spark, store, monkeypat
     assert voters == [("A2",)] * 3
     described = rows_of(store.current().read(DIM_PRODUCT), "product_key", "description")
     assert described == [(1, "RED MUG"), (2, "TRAY")]
+
+
+def test_many_rows_shuffle_the_keys_that_they_look_up_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(running, "MAX_SLICE_ROWS", 10)
+    shuffled = SHUFFLED.findall(plan_of(numbered_with_labels(spark)))
+    assert sum("label" not in columns and "id#" not in columns for columns in shuffled) == 1
