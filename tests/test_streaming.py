@@ -2,6 +2,7 @@
 
 import hashlib
 import shutil
+from contextlib import ExitStack
 from dataclasses import replace
 from operator import methodcaller
 
@@ -12,16 +13,17 @@ from pyspark.sql import functions as F
 
 from tests.csv_model import deliveries_in, lines_in
 from tests.odd_data import write_table
-from tests.support import assert_same_rows, raw_lines, rows_of, sql_rows
+from tests.support import assert_same_rows, raw_lines, rows_of, settings, sql_rows
 from tillhouse import cli
 from tillhouse.crosscheck import sql_for
 from tillhouse.errors import TillhouseError
 from tillhouse.schema import DIM_CUSTOMER, Table
+from tillhouse.session import small_splits
 from tillhouse.sources import compaction
 from tillhouse.sources.store import Draft
 from tillhouse.star.cleaning import QUARANTINE, RAW_LINES
 from tillhouse.streaming import job as jobs
-from tillhouse.streaming import loading, queries, repeats, returns, totals
+from tillhouse.streaming import loading, queries, repeats, returns, totals, upserts
 from tillhouse.streaming.job import StreamJob, replay, watch_folder
 from tillhouse.streaming.upserts import UpsertTable
 
@@ -263,3 +265,77 @@ def test_only_lines_that_may_be_repeated_are_joined_to_their_counts(feed, monkey
     release = feed(repeats.REPEATED_LINE_ALERTS, *({"quantity": str(n % 9)} for n in range(10)))
     assert joined == [(0,), (0,)]
     assert rows_of(release.read(repeats.ALERTS), "quantity", "copy_no") == [(0, 2)]
+
+
+@pytest.fixture
+def task_sizes(spark):
+    """A job, and the list where it notes each task's lines when only the split size parts them.
+
+    Spark counts a file as 4 MB at least, so a split of 16 MB holds four tiny ones.
+    """
+    sizes = []
+
+    def note(draft, batch):
+        sizes.extend(row["count"] for row in batch.groupBy("task").count().collect())
+
+    def plan(raw):
+        return raw.withColumn("task", F.spark_partition_id())
+
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield StreamJob("tasks", RAW_LINES, plan, note), sizes
+
+
+@pytest.mark.parametrize("split, files", [(None, 4), ("1g", 4), ("8m", 2)])
+def test_each_task_of_a_replay_reads_a_small_split(
+    spark, store, monkeypatch, task_sizes, split, files
+):
+    monkeypatch.setattr(jobs, "MAX_FILE_ROWS", 1)
+    (job, sizes), name = task_sizes, "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {name: split} if split else {}):
+        replay(job, raw_lines(spark, *[{}] * 24), store, batches=2)
+        assert spark.conf.get(name, None) == split
+    assert sizes == [files] * (24 // files)
+
+
+def test_a_stream_from_the_command_line_reads_small_splits(
+    spark, store, tmp_path, monkeypatch, task_sizes
+):
+    (job, sizes), inbox = task_sizes, str(tmp_path / "inbox")
+    monkeypatch.setitem(cli.STREAM_JOBS, job.name, job)
+    raw_lines(spark, *[{}] * 12).write.option("maxRecordsPerFile", 1).parquet(inbox)
+    assert cli.main(["stream", store.root.path, job.name, inbox]) == 0
+    assert sizes == [4, 4, 4]
+
+
+def test_splits_stay_small_until_the_last_overlapping_stream_ends(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    with ExitStack() as later:
+        with small_splits(spark):
+            later.enter_context(small_splits(spark))
+        assert spark.conf.get(name) == "16m"
+    assert spark.conf.get(name, None) is None
+
+
+def test_more_revisions_are_read_and_merged_by_more_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_TASK_REVISIONS", 20, raising=False)
+    monkeypatch.setattr(compaction, "TIER_PARTS", 3)
+    latest = UpsertTable.of("latest", {"key": "bigint"}, {"text": "string"})
+    tasks, merged_by = spark.sparkContext.defaultParallelism + 8, []
+    keys = spark.range(20 * tasks).toDF("key")
+
+    def merge(draft, table, reduce):
+        def record(revisions):
+            rows = reduce(revisions)
+            merged_by.append(rows.rdd.getNumPartitions())
+            return rows
+
+        compaction.merge_tiers(draft, table, record)
+
+    monkeypatch.setattr(upserts, "merge_tiers", merge)
+    for text, folders in (("first", 1), ("second", 2), ("last", 1)):
+        draft = store.draft()
+        latest.upsert(draft, keys.withColumn("text", F.lit(text)))
+        rows = latest.read(draft.publish())
+        assert rows_of(rows) == [(key, text) for key in range(20 * tasks)]
+        assert rows.rdd.getNumPartitions() == folders * tasks
+    assert merged_by == [3 * tasks]

@@ -170,7 +170,7 @@ def _stream(store: Store, options: argparse.Namespace) -> None:
     job = STREAM_JOBS[options.job]
     trigger = {"processingTime": options.every} if options.every else {}
     arrivals = watch_folder(store.spark, options.inbox, job.source)
-    job.start(arrivals, store, **trigger).awaitTermination()
+    job.run(arrivals, store, **trigger)
 
 
 def _purge(store: Store, _options: argparse.Namespace) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Container
 from dataclasses import dataclass
 
@@ -9,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schema import Layout, Table
+from tillhouse.session import shuffle_width
 from tillhouse.sources.compaction import merge_tiers
 from tillhouse.sources.store import Draft, Release
 
+# To find the latest revisions, a task sorts all those that it is given.
+MAX_TASK_REVISIONS = 1_000_000
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -40,11 +45,20 @@ class UpsertTable:
         """The current row of every key."""
         return self.latest(release.read(self.table, months))
 
-    def latest(self, revisions: DataFrame) -> DataFrame:
-        """Reduce stored revisions to the latest of each key."""
-        return self._newest(revisions).drop("revision")
+    def latest(self, revisions: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+        """Reduce stored revisions to the latest of each key, in as many tasks as they need.
+
+        That follows from a count of `probe`, by default the revisions themselves; pass the scan
+        that they come from where they are costly to compute.
+        """
+        return self._newest(revisions, probe).drop("revision")
 
-    def _newest(self, revisions: DataFrame) -> DataFrame:
+    def _newest(self, revisions: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+        tasks = math.ceil((revisions if probe is None else probe).count() / MAX_TASK_REVISIONS)
+        if tasks > 1:
+            # A folder holds each key once, so reducing before the shuffle would save little.
+            tasks = max(tasks, shuffle_width(revisions.sparkSession))
+            revisions = revisions.repartition(tasks, *self.keys)
         values = [name for name in self.table.columns if name not in self.keys]
         newest = F.max_by(F.struct(*values), "revision").alias("row")
         return revisions.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
